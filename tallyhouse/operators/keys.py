@@ -71,14 +71,8 @@ def with_dense_keys(
 
     def expand(blocks: DataFrame) -> DataFrame:
         length = F.least(F.lit(chunk_rows), F.col(_COPIES) - F.col(_CHUNK) * chunk_rows)
-        return blocks.select(
-            *cols,
-            (
-                F.col(_FIRST)
-                + F.col(_CHUNK) * chunk_rows
-                + F.explode(F.sequence(F.lit(0).cast("bigint"), (length - 1).cast("bigint")))
-            ).alias(_INDEX),
-        )
+        first = (F.col(_FIRST) + F.col(_CHUNK) * chunk_rows).cast("bigint")
+        return blocks.select(*cols, F.explode(F.sequence(first, first + length - 1)).alias(_INDEX))
 
     def chunks(blocks: DataFrame) -> DataFrame:
         n_chunks = F.ceil(F.col(_COPIES) / F.lit(chunk_rows)).cast("bigint")
