@@ -119,3 +119,20 @@ def add_column(spark: SparkSession, table: str, name: str, type_ddl: str) -> Non
     """Add a nullable column; rows written before read NULL in it."""
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (`{name}` {type_ddl})")
     spark.sql(f"REFRESH TABLE {table}")
+
+
+def session_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a table visible to this session only, under the view ``name``.
+
+    The rows are written once to the workspace, so later changes to the
+    sources of ``df`` do not reach the session table.  Drop it with
+    :func:`drop_session_table`; it also ends with the session.
+    """
+    path = _version_folder(ws.path("session", name))
+    df.write.format("parquet").mode("errorifexists").save(path)
+    ws.spark.read.parquet(path).createOrReplaceTempView(name)
+    return ws.spark.table(name)
+
+
+def drop_session_table(spark: SparkSession, name: str) -> None:
+    spark.catalog.dropTempView(name)

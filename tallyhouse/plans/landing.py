@@ -23,7 +23,8 @@ from tallyhouse.functions.parse import (
     parse_timestamp,
 )
 from tallyhouse.session import open_workspace, read_table
-from tallyhouse.sources import loads
+from tallyhouse.sources import files, loads
+from tallyhouse.sources.tables import declare_external, typed_csv_view
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,3 +220,44 @@ def landing_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     failing column.  Returns the loaded rows.
     """
     return spark.table(quarantine_landing(spark, folder).loaded)
+
+
+# ------------------------------------------------------------ landing files
+
+LANDING_SESSION_VIEW = "sales_data"
+LANDING_GLOBAL_VIEW = "sales_data_per"
+LANDING_TABLE = "my_table2"
+
+
+def ingest_landing_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Read a headered landing CSV as text and publish it three ways.
+
+    Every column is read as a string; nothing is parsed, trimmed or
+    dropped.  The rows become the session view ``sales_data``, the
+    application-wide view ``global_temp.sales_data_per`` and the managed
+    table ``my_table2`` (replaced) of a fresh workspace, which is returned.
+    """
+    rows = files.read_headered_csv(spark, path, null_value=null_value)
+    rows.createOrReplaceTempView(LANDING_SESSION_VIEW)
+    rows.createOrReplaceGlobalTempView(LANDING_GLOBAL_VIEW)
+    ws = open_workspace(spark, "landing_ingest")
+    table = ws.table(LANDING_TABLE)
+    rows.write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
+STAGE_CSV_TYPES = {"ORDERNUMBER": "bigint", "QUANTITYORDERED": "bigint", "PRICEEACH": "double"}
+
+
+def declare_stage_csv(spark: SparkSession, root: str, relative_path: str) -> DataFrame:
+    """Declare an external table over a headered stage CSV and read its convertible rows.
+
+    The file's three columns bind by position.  The raw table holds text;
+    the typed view converts strictly and leaves out rows with a field that
+    does not convert (repeated header lines among them).
+    """
+    ws = open_workspace(spark, "external_stage")
+    raw = ws.table("stage_text")
+    columns = ", ".join(f"{c} string" for c in STAGE_CSV_TYPES)
+    declare_external(spark, raw, root, relative_path, "csv", columns, {"header": "true"})
+    return typed_csv_view(spark, raw, f"stage_typed_{ws.database}", STAGE_CSV_TYPES)

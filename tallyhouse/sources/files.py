@@ -56,3 +56,16 @@ def file_inventory(spark: SparkSession, root: str, partition_column: str | None
     raw = F.regexp_extract("path", f"/{partition_column}=([^/]*)/", 1)
     value = F.when(raw == F.lit(NULL_PARTITION), F.lit(None)).otherwise(F.url_decode(raw))
     return listing.withColumn("partition_value", value)
+
+
+def read_headered_csv(spark: SparkSession, path: str, sep: str = ",", null_value: str | None = None) -> DataFrame:
+    """Read delimited text with a header line; every column is a string, nothing is trimmed.
+
+    Only the first line is taken as the header; header lines repeated
+    inside the data stay as rows.  ``null_value`` is the file's marker for
+    a missing value, if it has one (otherwise an empty field is NULL).
+    """
+    reader = spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
