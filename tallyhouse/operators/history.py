@@ -34,10 +34,11 @@ within a version).  Every step is a join on ``(table, version)`` or
 ``(table, requested version, id)``, so no table's log is ever gathered into
 one task.
 
-Cost grows with the requested versions times the length of their paths;
-computing every version of every table (for the change history) is
-quadratic in the versions of one table.  Expiry bounds that by replacing
-the old versions with a stored base.
+Whole states cost the actions on their paths.  The change history avoids
+whole states except around restores: inserts are counted from their own
+actions, and deletes and updates look only at the ids they touch.  Expiry
+bounds the length of every path by replacing old versions with a stored
+base.
 """
 
 from __future__ import annotations
@@ -112,14 +113,15 @@ def _segments(versions: DataFrame) -> DataFrame:
     )
 
 
-def paths(history: History, targets: DataFrame) -> DataFrame:
-    """``(table_name, q, u)``: the versions ``u`` whose actions make up the state at ``q``.
+def path_intervals(history: History, targets: DataFrame) -> DataFrame:
+    """``(table_name, q, lo, hi)``: the version intervals whose actions make up the state at ``q``.
 
     ``targets`` has columns ``table_name`` and ``q``.  Restore jumps are
     followed one round at a time; each round's frontier is checkpointed so
     that the plan does not grow with the number of rounds.
     """
-    seg = _segments(history.versions)
+    # One row per version; materialised once so each round joins stored rows.
+    seg = _segments(history.versions).checkpoint(eager=True)
 
     def run_at(frontier: DataFrame, at: str) -> DataFrame:
         keyed = frontier.withColumn(VERSION, F.col(at)).drop(at) if at != VERSION else frontier
@@ -140,24 +142,59 @@ def paths(history: History, targets: DataFrame) -> DataFrame:
     intervals = pieces[0]
     for p in pieces[1:]:
         intervals = intervals.unionByName(p)
+    return intervals
+
+
+def paths(history: History, targets: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
+    """``(table_name, q, u)``: the versions ``u`` whose actions make up the state at ``q``.
+
+    ``intervals``, if given, are precomputed path intervals covering the
+    targets (possibly for more versions than requested).
+    """
+    if intervals is None:
+        intervals = path_intervals(history, targets)
+    else:
+        intervals = intervals.join(targets.select(TABLE, "q").distinct(), [TABLE, "q"], "left_semi")
     return intervals.select(TABLE, "q", F.explode(F.sequence("lo", "hi")).alias("u"))
 
 
-def states(history: History, targets: DataFrame) -> DataFrame:
+def states(
+    history: History,
+    targets: DataFrame,
+    ids: DataFrame | None = None,
+    intervals: DataFrame | None = None,
+) -> DataFrame:
     """The rows of each target table at its target version ``q``.
 
     Returns ``(table_name, q, row_key, id, name)``, one row per row of the
     state (repeated rows repeated); ``row_key`` is the action id that
-    inserted the row.
+    inserted the row.  With ``ids`` (``table_name, q, id``) only rows with
+    those ids are computed: actions are then found by ``(table, id)`` and
+    checked against the path intervals, so the cost follows the actions of
+    those ids rather than the length of the history.  ``intervals`` may
+    carry precomputed path intervals (see :func:`path_intervals`).
     """
-    path = paths(history, targets)
     acts = history.rows
 
-    def on_path(action: str) -> DataFrame:
-        a = acts.where(F.col("action") == action)
-        return a.join(path.withColumnRenamed("u", VERSION), [TABLE, VERSION]).select(
-            TABLE, "q", VERSION, "edit_id", "id", "name"
-        )
+    if ids is None:
+        path = paths(history, targets, intervals)
+
+        def on_path(action: str) -> DataFrame:
+            a = acts.where(F.col("action") == action)
+            return a.join(path.withColumnRenamed("u", VERSION), [TABLE, VERSION]).select(
+                TABLE, "q", VERSION, "edit_id", "id", "name"
+            )
+    else:
+        if intervals is None:
+            intervals = path_intervals(history, targets)
+        wanted = ids.select(TABLE, "q", "id").distinct()
+
+        def on_path(action: str) -> DataFrame:
+            a = acts.where(F.col("action") == action).join(wanted, [TABLE, "id"])
+            within = a.join(intervals, [TABLE, "q"]).where(
+                (F.col(VERSION) >= F.col("lo")) & (F.col(VERSION) <= F.col("hi"))
+            )
+            return within.select(TABLE, "q", VERSION, "edit_id", "id", "name")
 
     added = on_path("add").select(TABLE, "q", F.col(VERSION).alias("a"), F.col("edit_id").alias("row_key"), "id",
                                   "name")
@@ -210,31 +247,96 @@ def versions_at_or_before(history: History, version: int) -> DataFrame:
     )
 
 
-def change_counts(history: History) -> DataFrame:
-    """Per version: rows in its state but not the previous one, and the reverse, as bags."""
-    every = history.versions.select(TABLE, F.col(VERSION).alias("q"))
-    counts = states(history, every).groupBy(TABLE, "q", "id", "name").agg(F.count(F.lit(1)).alias("c"))
-    before = counts.select(
-        F.col(TABLE).alias("p_table"), (F.col("q") + 1).alias("p_q"), F.col("id").alias("p_id"),
+def _bag_diff(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Per ``(table_name, version)``: rows in ``now`` not in ``before`` and the reverse, as bags.
+
+    Both inputs hold ``(table_name, version, id, name, c)`` counts.
+    """
+    b = before.select(
+        F.col(TABLE).alias("p_table"), F.col(VERSION).alias("p_version"), F.col("id").alias("p_id"),
         F.col("name").alias("p_name"), F.col("c").alias("p"),
     ).alias("b")
-    now = counts.alias("k")
+    k = now.alias("k")
     cond = (
         (F.col(f"k.{TABLE}") == F.col("b.p_table"))
-        & (F.col("k.q") == F.col("b.p_q"))
+        & (F.col(f"k.{VERSION}") == F.col("b.p_version"))
         & F.col("k.id").eqNullSafe(F.col("b.p_id"))
         & F.col("k.name").eqNullSafe(F.col("b.p_name"))
     )
-    diff = now.join(before, cond, "full_outer").select(
+    diff = k.join(b, cond, "full_outer").select(
         F.coalesce(F.col(f"k.{TABLE}"), F.col("b.p_table")).alias(TABLE),
-        F.coalesce(F.col("k.q"), F.col("b.p_q")).alias(VERSION),
+        F.coalesce(F.col(f"k.{VERSION}"), F.col("b.p_version")).alias(VERSION),
         F.greatest(F.coalesce(F.col("k.c"), F.lit(0)) - F.coalesce(F.col("b.p"), F.lit(0)), F.lit(0)).alias("plus"),
         F.greatest(F.coalesce(F.col("b.p"), F.lit(0)) - F.coalesce(F.col("k.c"), F.lit(0)), F.lit(0)).alias("minus"),
     )
-    per_version = diff.groupBy(TABLE, VERSION).agg(
-        F.sum("plus").cast("bigint").alias("rows_added"), F.sum("minus").cast("bigint").alias("rows_removed")
+    return diff.groupBy(TABLE, VERSION).agg(
+        F.sum("plus").alias("rows_added"), F.sum("minus").alias("rows_removed")
+    )
+
+
+def change_counts(history: History) -> DataFrame:
+    """Per version: rows in its state but not the previous one, and the reverse, as bags.
+
+    Computed from each version's own actions wherever possible:
+
+    * an INSERT adds its rows and removes none;
+    * a DELETE removes the previous state's rows with its ids;
+    * an UPDATE changes the previous state's rows with its ids whose name
+      differs from the new one (each such row is one added and one removed);
+    * a RESTORE is the bag difference of the previous and the restored state,
+      the only case that needs whole states.
+    """
+    v, acts = history.versions, history.rows
+    # Path intervals of every version, found once and shared below.
+    intervals = path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))).checkpoint(eager=True)
+    inserted = (
+        acts.where(F.col("action") == "add")
+        .groupBy(TABLE, VERSION)
+        .agg(F.count(F.lit(1)).alias("rows_added"))
+        .withColumn("rows_removed", F.lit(0).cast("bigint"))
+    )
+
+    # Ids touched by each DELETE or UPDATE, with the name an UPDATE sets
+    # (the greater action id wins within a version).
+    touched = (
+        acts.where(F.col("action").isin("set", "remove") & F.col("id").isNotNull())
+        .groupBy(TABLE, VERSION, "id")
+        .agg(F.max_by("name", "edit_id").alias("new_name"), F.max("action").alias("action"))
+    )
+    previous = touched.select(TABLE, (F.col(VERSION) - 1).alias("q"), "id").distinct()
+    before = states(history, previous.select(TABLE, "q").distinct(), ids=previous, intervals=intervals)
+    hits = before.join(
+        touched.withColumn("q", F.col(VERSION) - 1), [TABLE, "q", "id"]
+    )
+    changed = hits.where((F.col("action") == "remove") | ~F.col("name").eqNullSafe(F.col("new_name")))
+    edited = changed.groupBy(TABLE, VERSION, "action").agg(F.count(F.lit(1)).alias("n")).select(
+        TABLE,
+        VERSION,
+        F.when(F.col("action") == "set", F.col("n")).otherwise(F.lit(0)).alias("rows_added"),
+        F.col("n").alias("rows_removed"),
+    )
+
+    restores = v.where(F.col("operation").eqNullSafe(F.lit(RESTORE)) & ~F.col("stored_state")).select(
+        TABLE, VERSION, "restore_version"
+    )
+    wanted = restores.select(TABLE, (F.col(VERSION) - 1).alias("q")).unionByName(
+        restores.select(TABLE, F.col("restore_version").alias("q"))
+    ).distinct()
+    full = states(history, wanted, intervals=intervals).groupBy(TABLE, "q", "id", "name").agg(F.count(F.lit(1)).alias("c"))
+    as_restored = full.join(restores.withColumnRenamed("restore_version", "q"), [TABLE, "q"]).select(
+        TABLE, VERSION, "id", "name", "c"
+    )
+    as_before = full.join(restores.withColumn("q", F.col(VERSION) - 1).drop("restore_version"), [TABLE, "q"]).select(
+        TABLE, VERSION, "id", "name", "c"
+    )
+    restored = _bag_diff(as_restored, as_before)
+
+    deltas = inserted.unionByName(edited).unionByName(restored)
+    per_version = deltas.groupBy(TABLE, VERSION).agg(
+        F.sum("rows_added").cast("bigint").alias("rows_added"),
+        F.sum("rows_removed").cast("bigint").alias("rows_removed"),
     )
-    headers = history.versions.select(TABLE, VERSION, "committed_at", "operation", "stored_state")
+    headers = v.select(TABLE, VERSION, "committed_at", "operation", "stored_state")
     joined = headers.join(per_version, [TABLE, VERSION], "left")
     first_kept = F.col("stored_state")
     return joined.select(
