@@ -91,10 +91,15 @@ SELECT * FROM order_lines WHERE SALES > (SELECT AVG(SALES) FROM order_lines)
 
 
 def sales_above_average(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines whose sales exceed the mean over all lines (an uncorrelated scalar subquery)."""
-    lines = order_lines(spark, folder)
-    mean = lines.select(F.avg("SALES")).scalar()
-    return lines.where(F.col("SALES") > mean)
+    """Lines whose sales exceed the mean over all lines.
+
+    The mean is an uncorrelated scalar subquery: Spark runs it once, as its
+    own small aggregation, when the query executes; building the DataFrame
+    runs nothing.
+    """
+    return spark.sql(
+        "SELECT * FROM {lines} WHERE SALES > (SELECT AVG(SALES) FROM {lines})", lines=order_lines(spark, folder)
+    )
 
 
 LARGE_SALES_SQL = "SELECT * FROM order_lines WHERE SALES > 200"
