@@ -58,22 +58,25 @@ def delete_and_update(
 
 
 def unique_by_key(source: DataFrame, key: str) -> DataFrame:
-    """``source`` with exact copies collapsed; fails at run time on conflicting rows per key.
+    """``source`` with one row per key; fails at run time on conflicting rows per key.
 
-    NULL keys are dropped because they can never match.
+    Exact copies count once.  One aggregation keeps the smallest and the
+    largest row of each key (both combine on the map side, so a key with
+    many copies is reduced before the shuffle); when they differ the key has
+    conflicting rows.  NULL keys are dropped because they can never match.
     """
     others = [c for c in source.columns if c != key]
+    row = F.struct(*others)
     grouped = (
         source.where(F.col(key).isNotNull())
-        .dropDuplicates()
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_th_versions"), F.any_value(F.struct(*others)).alias("_th_row"))
+        .agg(F.min(row).alias("_th_lo"), F.max(row).alias("_th_hi"))
     )
     guard = F.when(
-        F.col("_th_versions") > 1,
+        ~F.col("_th_lo").eqNullSafe(F.col("_th_hi")),
         F.raise_error(F.concat(F.lit("several different source rows for key "), F.col(key).cast("string"))),
     )
-    return grouped.select(key, *[F.coalesce(guard, F.col("_th_row")[c]).alias(c) for c in others])
+    return grouped.select(key, *[F.coalesce(guard, F.col("_th_lo")[c]).alias(c) for c in others])
 
 
 def changed_rows(
@@ -147,15 +150,22 @@ def merge_upsert(
 ) -> DataFrame:
     """MERGE: update matched target rows, insert unmatched source rows, keep the rest.
 
-    ``mapping`` maps every target column to a source column.  Done as one
-    full outer join, so each side is shuffled once.  Merging the same
-    source again changes nothing.
+    ``mapping`` maps every target column to a source column.  Matched and
+    kept rows come from a left join of the target to the source, inserts
+    from an anti join of the source to the target.  Both joins use the same
+    shuffles of the two sides (Spark reuses the exchanges), and unlike a
+    full outer join both let adaptive execution split a skewed key.
+    Merging the same source again changes nothing.
     """
     src = unique_by_key(source.select(*set(mapping.values()) | {source_key}), source_key)
     src = src.select(*[F.col(s).alias(f"_th_s_{t}") for t, s in mapping.items()], F.lit(True).alias(_MATCHED))
-    tgt = target.withColumn("_th_in_target", F.lit(True))
-    joined = tgt.join(src, tgt[target_key] == src[f"_th_s_{target_key}"], "full_outer")
+    key = f"_th_s_{target_key}"
+    joined = target.join(src, target[target_key] == src[key], "left")
     hit = F.col(_MATCHED).isNotNull()
-    return joined.select(
-        *[F.when(hit, F.col(f"_th_s_{c}")).otherwise(tgt[c]).alias(c) for c in target.columns]
+    kept = joined.select(
+        *[F.when(hit, F.col(f"_th_s_{c}")).otherwise(target[c]).alias(c) for c in target.columns]
+    )
+    new = src.join(target, src[key] == target[target_key], "left_anti").select(
+        *[F.col(f"_th_s_{c}").alias(c) for c in target.columns]
     )
+    return kept.unionByName(new)

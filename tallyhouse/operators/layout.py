@@ -36,26 +36,44 @@ def files_for(total_bytes: int, target_file_bytes: int) -> int:
     return max(1, math.ceil(total_bytes / max(1, target_file_bytes)))
 
 
-def clustered(df: DataFrame, column: str, files: int) -> DataFrame:
-    """Rows laid out in ``files`` files of non-overlapping ranges of ``column``, sorted within.
+def clustered(df: DataFrame, column: str, files: int, null_share: float = 0.0) -> DataFrame:
+    """Rows laid out in about ``files`` files of non-overlapping ranges of ``column``, sorted within.
 
     Rows with a NULL in ``column`` are kept apart, in their own files, so
-    they never widen the range of a file with values.  Range boundaries
-    come from Spark's sampling range partitioner.
+    they never widen the range of a file with values; they get a number of
+    files in proportion to ``null_share`` (their fraction of the rows).
+    Range boundaries come from Spark's sampling range partitioner.  One
+    value is never split across files, so a file holding a very common
+    value is as large as that value's rows.
     """
     c = F.col(column)
-    values = df.where(c.isNotNull()).repartitionByRange(files, c).sortWithinPartitions(c)
-    nulls = df.where(c.isNull()).coalesce(1)
+    null_files = max(1, math.ceil(files * null_share)) if null_share > 0 else 1
+    value_files = max(1, files - (null_files if null_share > 0 else 0))
+    values = df.where(c.isNotNull()).repartitionByRange(value_files, c).sortWithinPartitions(c)
+    nulls = df.where(c.isNull())
+    nulls = nulls.repartition(null_files) if null_files > 1 else nulls.coalesce(1)
     return values.unionByName(nulls)
 
 
 def cluster_table(
     spark: SparkSession, table: str, column: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite ``table`` clustered by ``column`` (see :func:`clustered`) and refresh its statistics."""
+    """Rewrite ``table`` clustered by ``column`` (see :func:`clustered`) and refresh its statistics.
+
+    The table's bytes and the share of NULLs in ``column`` come from one
+    pass that reads only that column and the files' metadata.
+    """
     current = spark.table(table)
-    files = files_for(stored_bytes(current), target_file_bytes)
-    out = catalog.replace_rows(spark, table, clustered(current, column, files))
+    c = F.col(column)
+    per_file = current.groupBy(F.col("_metadata.file_path")).agg(
+        F.max("_metadata.file_size").alias("size"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(c.isNull()).alias("nulls"),
+    )
+    sizes = per_file.agg(F.sum("size").alias("bytes"), F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls")).first()
+    files = files_for(int(sizes["bytes"] or 0), target_file_bytes)
+    share = (sizes["nulls"] or 0) / sizes["rows"] if sizes["rows"] else 0.0
+    out = catalog.replace_rows(spark, table, clustered(current, column, files, share))
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS `{column}`")
     return out
 
