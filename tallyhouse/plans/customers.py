@@ -111,13 +111,12 @@ def geography_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(ws.table("dim_geography"))
 
 
-def customer_dimension(customers: DataFrame, geography_dim: DataFrame, geography: DataFrame):
-    """(customer dimension rows, rejected latest extracts with ``reject_reason``).
+def customer_rows(customers: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(customer dimension rows without keys, rejected latest extracts with ``reject_reason``).
 
     Each customer's latest extract is taken; a NULL name or an over-long
     value rejects it.  The customer's code is matched to the geography
-    extract as an integer, which yields the stored (padded) code, and that
-    code's key is looked up in the geography dimension.
+    extract as an integer, which yields the stored (padded) code or NULL.
     """
     latest = dimensions.latest_per_key(customers, "CustomerAlternateKey", "extracted_at")
     accepted, rejected = dimensions.split_by_limits(latest, CUSTOMER_LIMITS, required=["CustomerName"])
@@ -125,24 +124,33 @@ def customer_dimension(customers: DataFrame, geography_dim: DataFrame, geography
         integer_code("GeographyAlternateKey").alias("_th_code"),
         F.col("GeographyAlternateKey").alias("_th_geo_code"),
     ).where(F.col("_th_code").isNotNull())
-    keys = geography_dim.select(
-        F.col("GeographyAlternateKey").alias("_th_geo_code"), F.col("GeographyKey")
-    )
     linked = (
         accepted.withColumn("_th_code", integer_code("GeographyAlternateKey"))
         .drop("GeographyAlternateKey")
         .join(bounded_broadcast(codes), "_th_code", "left")
-        .join(bounded_broadcast(keys), "_th_geo_code", "left")
     )
     rows = linked.select(
         "CustomerAlternateKey",
-        F.col("GeographyKey").cast("bigint").alias("GeographyKey"),
         F.col("_th_geo_code").alias("GeographyAlternateKey"),
         "CustomerName",
         "EmailAddress",
         "Phone",
     )
-    return dimensions.add_surrogate_key(rows, "CustomerKey"), rejected
+    return rows, rejected
+
+
+def customer_dimension(customers: DataFrame, geography_dim: DataFrame, geography: DataFrame):
+    """(customer dimension with keys, rejected latest extracts with ``reject_reason``).
+
+    The rows of :func:`customer_rows` get the geography dimension's key for
+    their code and a generated ``CustomerKey``.
+    """
+    rows, rejected = customer_rows(customers, geography)
+    keys = geography_dim.select(F.col("GeographyAlternateKey"), F.col("GeographyKey").cast("bigint"))
+    keyed = rows.join(bounded_broadcast(keys), "GeographyAlternateKey", "left").select(
+        "CustomerAlternateKey", "GeographyKey", "GeographyAlternateKey", "CustomerName", "EmailAddress", "Phone"
+    )
+    return dimensions.add_surrogate_key(keyed, "CustomerKey"), rejected
 
 
 def _dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -197,10 +205,16 @@ ORDER BY g.CountryRegion
 
 
 def _customers_with_geography(spark: SparkSession, folder: str) -> DataFrame:
-    customers, _ = _dimensions(spark, folder)
-    customers = customers.select("CustomerKey", "CustomerName", "GeographyAlternateKey")
-    geography = geography_stage(spark, folder).select("GeographyAlternateKey", "City", "CountryRegion")
-    return customers.join(bounded_broadcast(geography), "GeographyAlternateKey")
+    """Customer dimension rows (no keys needed) with their geography's city and country.
+
+    One lazy plan: the reports read the extracts directly and store nothing.
+    """
+    geography = geography_stage(spark, folder)
+    rows, _ = customer_rows(customer_stage(spark, folder), geography)
+    places = geography.select("GeographyAlternateKey", "City", "CountryRegion")
+    return rows.select("CustomerName", "GeographyAlternateKey").join(
+        bounded_broadcast(places), "GeographyAlternateKey"
+    )
 
 
 def customers_per_city_country(spark: SparkSession, folder: str) -> DataFrame:
