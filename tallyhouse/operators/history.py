@@ -90,21 +90,46 @@ def from_edit_log(edits: DataFrame) -> History:
     return History(versions, rows)
 
 
+# Versions per chunk when carrying the latest restore forward (see _segments).
+SEGMENT_CHUNK = 4096
+
+
 def _segments(versions: DataFrame) -> DataFrame:
     """Per version: where its straight run of versions starts, and where that run jumps.
 
     A run starts at the latest restore or stored state at or before the
     version (version 0 when there is none); a run starting at a restore
     continues below the restored version.
+
+    "Latest reset so far" is a running value per table.  It is computed per
+    chunk of ``SEGMENT_CHUNK`` versions, and each chunk then takes the last
+    reset of the chunks before it from a per-chunk summary (one row per
+    chunk), so a table with a huge number of versions is spread over many
+    tasks instead of one.
     """
     reset = F.col("operation").eqNullSafe(F.lit(RESTORE)) | F.col("stored_state")
-    upto = Window.partitionBy(TABLE).orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
-    last_reset = F.last(
-        F.when(reset, F.struct(F.col(VERSION).alias("at"), F.col("restore_version").alias("to"),
-                               F.col("stored_state").alias("stored"))),
-        ignorenulls=True,
-    ).over(upto)
-    marked = versions.withColumn("_th_reset", last_reset)
+    marker = F.when(
+        reset,
+        F.struct(
+            F.col(VERSION).alias("at"), F.col("restore_version").alias("to"), F.col("stored_state").alias("stored")
+        ),
+    )
+    chunked = versions.withColumn("_th_chunk", F.floor(F.col(VERSION) / F.lit(SEGMENT_CHUNK))).withColumn(
+        "_th_marker", marker
+    )
+    upto = Window.partitionBy(TABLE, "_th_chunk").orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
+    local = chunked.withColumn("_th_local", F.last("_th_marker", ignorenulls=True).over(upto))
+
+    per_chunk = chunked.groupBy(TABLE, "_th_chunk").agg(
+        F.max_by("_th_marker", F.when(F.col("_th_marker").isNotNull(), F.col(VERSION))).alias("_th_last")
+    )
+    earlier = Window.partitionBy(TABLE).orderBy("_th_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select(
+        TABLE, "_th_chunk", F.last("_th_last", ignorenulls=True).over(earlier).alias("_th_before")
+    )
+    marked = local.join(carried, [TABLE, "_th_chunk"]).withColumn(
+        "_th_reset", F.coalesce(F.col("_th_local"), F.col("_th_before"))
+    )
     return marked.select(
         TABLE,
         VERSION,

@@ -98,3 +98,26 @@ def test_expire_keeps_counts_and_refuses_old_versions(spark, log, hours_back):
             if v >= base:
                 want[(t, v)] = len(s[v])
     assert {(r["table_name"], r["version"]): r["row_count"] for r in out.collect()} == want
+
+
+def test_segments_carry_resets_across_chunks(spark, monkeypatch):
+    # made-up log of one table with restores far apart, checked with tiny chunks
+    monkeypatch.setattr(hist, "SEGMENT_CHUNK", 3)
+    t0 = datetime.datetime(2024, 1, 1)
+    rows = [(0, "t", 0, t0, "CREATE TABLE", None, None, None)]
+    edit = 1
+    for v in range(1, 14):
+        if v in (4, 11):
+            rows.append((edit, "t", v, t0, "RESTORE", None, None, v - 3))
+        else:
+            rows.append((edit, "t", v, t0, "INSERT", v, f"n{v}", None))
+        edit += 1
+    schema = ("edit_id bigint, table_name string, version bigint, committed_at timestamp_ntz, operation string, "
+              "id int, name string, restore_version bigint")
+    log = spark.createDataFrame(rows, schema)
+    states = replay([r.asDict() for r in log.collect()])["t"]
+    h = hist.from_edit_log(log)
+    every = h.versions.select("table_name", F.col("version").alias("q"))
+    got = Counter((r["q"], r["id"], r["name"]) for r in hist.states(h, every).collect())
+    want = Counter((v, i, n) for v, s in states.items() for i, n in s)
+    assert got == want
