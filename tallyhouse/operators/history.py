@@ -30,9 +30,9 @@ of versions.
 Given the path, a row inserted at version ``a`` is present at ``q`` when no
 ``remove`` of its id lies on the path after ``a``; its name is the one set
 by the latest ``set`` of its id after ``a`` (the greater action id wins
-within a version).  Every step is a join on ``(table, version)`` or
-``(table, requested version, id)``, so no table's log is ever gathered into
-one task.
+within a version).  Actions are matched to paths by a join on ``(table,
+version chunk)`` with a range check, or on ``(table, id)`` when only some
+ids are wanted, so no table's log is ever gathered into one task.
 
 Whole states cost the actions on their paths.  The change history avoids
 whole states except around restores: inserts are counted from their own
@@ -170,9 +170,12 @@ def path_intervals(history: History, targets: DataFrame) -> DataFrame:
     return intervals
 
 
-def paths(history: History, targets: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
-    """``(table_name, q, u)``: the versions ``u`` whose actions make up the state at ``q``.
+def chunked_intervals(history: History, targets: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
+    """``(table_name, q, chunk, lo, hi)``: path intervals cut at version-chunk boundaries.
 
+    Joining actions to these on ``(table_name, chunk)`` with a range check
+    finds the actions on each path without listing every version, and
+    spreads one long interval over as many join keys as it has chunks.
     ``intervals``, if given, are precomputed path intervals covering the
     targets (possibly for more versions than requested).
     """
@@ -180,7 +183,18 @@ def paths(history: History, targets: DataFrame, intervals: DataFrame | None = No
         intervals = path_intervals(history, targets)
     else:
         intervals = intervals.join(targets.select(TABLE, "q").distinct(), [TABLE, "q"], "left_semi")
-    return intervals.select(TABLE, "q", F.explode(F.sequence("lo", "hi")).alias("u"))
+    size = F.lit(SEGMENT_CHUNK)
+    cut = intervals.select(
+        TABLE, "q", "lo", "hi",
+        F.explode(F.sequence(F.floor(F.col("lo") / size), F.floor(F.col("hi") / size))).alias("chunk"),
+    )
+    return cut.select(
+        TABLE,
+        "q",
+        "chunk",
+        F.greatest(F.col("lo"), F.col("chunk") * size).alias("lo"),
+        F.least(F.col("hi"), F.col("chunk") * size + size - 1).alias("hi"),
+    )
 
 
 def states(
@@ -202,13 +216,16 @@ def states(
     acts = history.rows
 
     if ids is None:
-        path = paths(history, targets, intervals)
+        pieces = chunked_intervals(history, targets, intervals)
 
         def on_path(action: str) -> DataFrame:
-            a = acts.where(F.col("action") == action)
-            return a.join(path.withColumnRenamed("u", VERSION), [TABLE, VERSION]).select(
-                TABLE, "q", VERSION, "edit_id", "id", "name"
+            a = acts.where(F.col("action") == action).withColumn(
+                "chunk", F.floor(F.col(VERSION) / F.lit(SEGMENT_CHUNK))
             )
+            within = a.join(pieces, [TABLE, "chunk"]).where(
+                (F.col(VERSION) >= F.col("lo")) & (F.col(VERSION) <= F.col("hi"))
+            )
+            return within.select(TABLE, "q", VERSION, "edit_id", "id", "name")
     else:
         if intervals is None:
             intervals = path_intervals(history, targets)
