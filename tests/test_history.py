@@ -121,3 +121,61 @@ def test_segments_carry_resets_across_chunks(spark, monkeypatch):
     got = Counter((r["q"], r["id"], r["name"]) for r in hist.states(h, every).collect())
     want = Counter((v, i, n) for v, s in states.items() for i, n in s)
     assert got == want
+
+
+def _random_log(seed: int, tables: int):
+    """A made-up edit log: random inserts, updates, deletes and restores per table."""
+    import random
+
+    rng = random.Random(seed)
+    t0 = datetime.datetime(2024, 1, 1)
+    rows, edit = [], 0
+    for t in range(tables):
+        name = f"tbl_{t:03d}"
+        versions = rng.randint(1, 25)
+        clock = t0
+        for v in range(versions + 1):
+            clock = clock + datetime.timedelta(hours=rng.randint(1, 90))
+            if v == 0:
+                rows.append((edit, name, v, clock, "CREATE TABLE", None, None, None))
+                edit += 1
+                continue
+            op = rng.choice(["INSERT", "INSERT", "UPDATE", "DELETE", "RESTORE"])
+            if op == "RESTORE":
+                rows.append((edit, name, v, clock, op, None, None, rng.randint(0, v - 1)))
+                edit += 1
+                continue
+            for _ in range(rng.randint(1, 4)):
+                ident = rng.choice([None, 1, 2, 3, 4, 5])
+                label = rng.choice([None, "a", "b", "c"])
+                rows.append((edit, name, v, clock, op, ident, label if op != "DELETE" else None, None))
+                edit += 1
+    rng.shuffle(rows)
+    return rows
+
+
+def test_random_logs_match_replay(spark):
+    schema = ("edit_id bigint, table_name string, version bigint, committed_at timestamp_ntz, operation string, "
+              "id int, name string, restore_version bigint")
+    log = spark.createDataFrame(_random_log(7, 60), schema)
+    edits = [r.asDict() for r in log.collect()]
+    states = replay(edits)
+    h = hist.from_edit_log(log)
+
+    every = h.versions.select("table_name", F.col("version").alias("q"))
+    got = Counter((r["table_name"], r["q"], r["id"], r["name"]) for r in hist.states(h, every).collect())
+    want = Counter((t, v, i, n) for t, s in states.items() for v, rows in s.items() for i, n in rows)
+    assert got == want
+
+    changes = {(r["table_name"], r["version"]): (r["rows_added"], r["rows_removed"])
+               for r in hist.change_counts(h).collect()}
+    expected = {(t, v): (bag_diff(s[v], s[v - 1]) if v > 0 else (0, 0)) for t, s in states.items() for v in s}
+    assert changes == expected
+
+    cutoff = datetime.datetime(2024, 1, 20)
+    kept, bases = hist.expire(h, F.lit(cutoff).cast("timestamp_ntz"))
+    remaining = kept.versions.select("table_name", F.col("version").alias("q"))
+    counts = {(r["table_name"], r["q"]): r["row_count"] for r in hist.row_counts(kept, remaining).collect()}
+    assert counts == {key: len(states[key[0]][key[1]]) for key in counts}
+    with pytest.raises(hist.ExpiredVersionError):
+        hist.require_readable(bases, every)
