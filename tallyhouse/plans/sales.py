@@ -127,8 +127,10 @@ def small_sales_temp_view(spark: SparkSession, folder: str, bound: float = 2000)
 
 # ------------------------------------------------------------ scalar columns
 
+# Spark upper-cases a sharp s to "SS"; DuckDB to a capital sharp s, so the
+# statement spells out the "SS" reading.
 CUSTOMER_NAME_UPPER_LENGTH_SQL = """
-SELECT CUSTOMERNAME, upper(CUSTOMERNAME) AS uppername,
+SELECT CUSTOMERNAME, replace(upper(CUSTOMERNAME), 'ẞ', 'SS') AS uppername,
        CAST(length(CUSTOMERNAME) AS INTEGER) AS name_length
 FROM order_lines
 """
