@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.dimensions import bounded_broadcast, integer_code
+from tallyhouse.operators.neighbours import day_chunk, with_neighbour
 from tallyhouse.session import open_workspace, read_table
 
 # Declared text lengths of the geography dimension, in characters.
@@ -293,3 +294,77 @@ def order_fact_load(spark: SparkSession, folder: str, buckets: int = 16) -> Data
     table = ws.table("fact_sales")
     fact.write.bucketBy(buckets, "CustomerKey").sortBy("CustomerKey").saveAsTable(table)
     return spark.table(table)
+
+
+# ------------------------------------------------------- dimension history
+
+# Customer attributes whose change starts a new version of the customer.
+TRACKED = [
+    "CustomerName",
+    "EmailAddress",
+    "Phone",
+    "StreetAddress",
+    "City",
+    "PostalCode",
+    "CountryRegion",
+    "GeographyAlternateKey",
+]
+
+
+def customer_versions(customers: DataFrame) -> DataFrame:
+    """Type 2 history of customers: one row per version, with validity and a current flag.
+
+    Exact copies of an extract count once.  An extract starts a new version
+    when any tracked attribute differs (NULL-safe) from the customer's
+    previous extract; ``valid_from`` is its extract time and ``valid_to``
+    the start of the next version (NULL for the current one).  Neighbouring
+    extracts and versions are found per chunk of time, so a customer with a
+    very long history does not fall to one task.
+    """
+    key, ts = "CustomerAlternateKey", "extracted_at"
+    extracts = customers.dropDuplicates([key, ts])
+    with_prev = with_neighbour(extracts, key, ts, day_chunk(ts), TRACKED, "_th_prev")
+    differs = F.lit(False)
+    for c in TRACKED:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_th_prev.{c}"))
+    starts = with_prev.where(F.col("_th_prev").isNull() | differs).select(
+        key, *TRACKED, F.col(ts).alias("valid_from")
+    )
+    with_next = with_neighbour(starts, key, "valid_from", day_chunk("valid_from"), ["valid_from"], "_th_next", "next")
+    return with_next.select(
+        key,
+        *TRACKED,
+        "valid_from",
+        F.col("_th_next.valid_from").alias("valid_to"),
+        F.col("_th_next").isNull().alias("is_current"),
+    )
+
+
+CUSTOMER_VERSIONS_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerAlternateKey, extracted_at) AS k
+                          FROM customer_stage) WHERE k = 1),
+     p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerAlternateKey ORDER BY extracted_at) AS n,
+                  LAG(CustomerName) OVER w AS p1, LAG(EmailAddress) OVER w AS p2, LAG(Phone) OVER w AS p3,
+                  LAG(StreetAddress) OVER w AS p4, LAG(City) OVER w AS p5, LAG(PostalCode) OVER w AS p6,
+                  LAG(CountryRegion) OVER w AS p7, LAG(GeographyAlternateKey) OVER w AS p8
+           FROM e WINDOW w AS (PARTITION BY CustomerAlternateKey ORDER BY extracted_at)),
+     s AS (SELECT * FROM p WHERE n = 1 OR CustomerName IS DISTINCT FROM p1 OR EmailAddress IS DISTINCT FROM p2
+              OR Phone IS DISTINCT FROM p3 OR StreetAddress IS DISTINCT FROM p4 OR City IS DISTINCT FROM p5
+              OR PostalCode IS DISTINCT FROM p6 OR CountryRegion IS DISTINCT FROM p7
+              OR GeographyAlternateKey IS DISTINCT FROM p8)
+SELECT CustomerAlternateKey, CustomerName, EmailAddress, Phone, StreetAddress, City, PostalCode, CountryRegion,
+       GeographyAlternateKey, extracted_at AS valid_from,
+       LEAD(extracted_at) OVER (PARTITION BY CustomerAlternateKey ORDER BY extracted_at) AS valid_to,
+       LEAD(extracted_at) OVER (PARTITION BY CustomerAlternateKey ORDER BY extracted_at) IS NULL AS is_current
+FROM s
+"""
+
+
+def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the type 2 customer dimension: every version with a generated ``CustomerKey``."""
+    versions = customer_versions(customer_stage(spark, folder))
+    keyed = dimensions.add_surrogate_key(versions, "CustomerKey")
+    ws = open_workspace(spark, "customer_history")
+    table = ws.table("dim_customer_history")
+    keyed.write.saveAsTable(table)
+    return spark.table(table)

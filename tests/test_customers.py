@@ -77,3 +77,28 @@ def test_fact_keys_agree_with_dimension(spark, small):
     assert keyed.count() > 0
     pairs = keyed.select("CustomerKey", "CustomerAlternateKey").distinct()
     assert pairs.count() == pairs.select("CustomerKey").distinct().count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_customer_history_matches_duckdb(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    out = customers.customer_dimension_history(spark, folder)
+    assert out.select("CustomerKey").distinct().count() == out.count()
+    assert_same_rows(out.drop("CustomerKey"), duck(folder, customers.CUSTOMER_VERSIONS_SQL))
+
+
+def test_neighbours_across_chunks(spark):
+    from tallyhouse.operators.neighbours import with_neighbour
+
+    # made-up rows: one key with many rows spread over several chunks
+    rows = [("k", i, i * 10) for i in range(50)] + [("j", i, -i) for i in range(5)]
+    df = spark.createDataFrame(rows, "key string, t bigint, v bigint")
+    prev = with_neighbour(df, "key", "t", F.floor(F.col("t") / 7), ["v"], "p")
+    nxt = with_neighbour(df, "key", "t", F.floor(F.col("t") / 7), ["v"], "n", "next")
+    got_prev = {(r["key"], r["t"]): (r["p"]["v"] if r["p"] else None) for r in prev.collect()}
+    got_next = {(r["key"], r["t"]): (r["n"]["v"] if r["n"] else None) for r in nxt.collect()}
+    for key, t, _ in rows:
+        same = sorted(x for x in rows if x[0] == key)
+        i = [x[1] for x in same].index(t)
+        assert got_prev[(key, t)] == (same[i - 1][2] if i > 0 else None)
+        assert got_next[(key, t)] == (same[i + 1][2] if i + 1 < len(same) else None)
