@@ -214,3 +214,55 @@ def order_lines_delete_update(
         update_when=number == F.lit(update_order).cast("bigint"),
         assignments={"STATUS": F.lit("Shipped")},
     )
+
+
+# ------------------------------------------------------------------ reports
+
+MONTHLY_SALES_BY_PRODUCT_LINE_SQL = """
+SELECT YEAR_ID, MONTH_ID, PRODUCTLINE, DEALSIZE, SUM(SALES) AS total_sales,
+       SUM(QUANTITYORDERED) AS total_quantity, COUNT(DISTINCT ORDERNUMBER) AS orders
+FROM order_lines GROUP BY YEAR_ID, MONTH_ID, PRODUCTLINE, DEALSIZE
+"""
+
+
+def monthly_sales_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, quantity and distinct orders per year, month, product line and deal size.
+
+    Values are grouped as stored (a NULL product line or deal size is its
+    own group); repeated lines count each time in the sums and once in the
+    order count.
+    """
+    return order_lines(spark, folder).groupBy("YEAR_ID", "MONTH_ID", "PRODUCTLINE", "DEALSIZE").agg(
+        F.sum("SALES").alias("total_sales"),
+        F.sum("QUANTITYORDERED").alias("total_quantity"),
+        F.count_distinct("ORDERNUMBER").alias("orders"),
+    )
+
+
+LATE_FEED_DELIVERIES_SQL = """
+SELECT batch_id, COUNT(*) AS delivered_rows,
+       COUNT(*) FILTER (WHERE datediff('day', CAST(OrderDate AS DATE), CAST(arrived_at AS DATE)) > 1) AS late_rows,
+       COUNT(DISTINCT CASE WHEN datediff('day', CAST(OrderDate AS DATE), CAST(arrived_at AS DATE)) > 1
+                           THEN Orderid END) AS late_orders,
+       SUM(CASE WHEN datediff('day', CAST(OrderDate AS DATE), CAST(arrived_at AS DATE)) > 1
+                THEN CAST(SalesTotal AS DOUBLE) END) AS late_sales
+FROM order_feed GROUP BY batch_id
+"""
+
+
+def late_feed_deliveries(spark: SparkSession, folder: str, days: int = 1) -> DataFrame:
+    """Per delivery batch of the order feed: rows, and the rows, orders and amount arriving late.
+
+    A row is late when it arrives more than ``days`` calendar days after its
+    order date.  Redeliveries and repeats count as rows; late orders are
+    counted once per batch.
+    """
+    feed = read_table(spark, folder, "order_feed")
+    lag_days = F.datediff(F.to_date("arrived_at"), F.to_date("OrderDate"))
+    late = lag_days > F.lit(days)
+    return feed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("delivered_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.count_distinct(F.when(late, F.col("Orderid"))).alias("late_orders"),
+        F.sum(F.when(late, F.col("SalesTotal").cast("double"))).alias("late_sales"),
+    )

@@ -22,6 +22,8 @@ CASES = [
     (sales.order_date_key, sales.ORDER_DATE_KEY_SQL),
     (sales.yearly_sales_summary_view, sales.YEARLY_SALES_SQL),
     (sales.order_lines_delete_update, sales.ORDER_LINES_AFTER_DELETE_UPDATE_SQL),
+    (sales.monthly_sales_by_product_line, sales.MONTHLY_SALES_BY_PRODUCT_LINE_SQL),
+    (sales.late_feed_deliveries, sales.LATE_FEED_DELIVERIES_SQL),
 ]
 
 
@@ -58,3 +60,9 @@ def test_summary_view_follows_table_and_drops_repeatably(spark, small):
     spark.sql(f"DROP VIEW IF EXISTS {name}.sales_summary")
     spark.sql(f"DROP VIEW IF EXISTS {name}.sales_summary")
     assert spark.table(f"{name}.order_lines").count() > 0
+
+
+@pytest.mark.parametrize("job,sql", CASES[-2:], ids=["monthly_odd", "late_odd"])
+def test_reports_on_odd_rows(spark, data_root, job, sql):
+    folder = f"{data_root}/odd"
+    assert_same_rows(job(spark, folder), duck(folder, sql))
