@@ -131,7 +131,7 @@ def scd2_new_rows(
     source_value: str,
     mapping: Mapping[str, str],
 ) -> DataFrame:
-    """Type 2 change as the reference scripts run it: one new row per changed pair.
+    """Type 2 change in its plain form: one new row per changed pair.
 
     ``mapping`` maps each target column to the source column that fills
     it.  No validity dates or current flags are kept; new keys are not

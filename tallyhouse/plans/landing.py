@@ -32,7 +32,7 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Strict numeric reading of landing text, as DuckDB expressions for the
-# reference statements below: trim, then plain integers or decimal/exponent
+# statements below, which the tests run: trim, then plain integers or decimal/exponent
 # numbers only.
 _DUCK_DOUBLE = (
     "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "

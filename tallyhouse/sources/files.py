@@ -1,7 +1,7 @@
 """File sinks and file listings.
 
-CSV exports are written without a header line, as the reference
-notebooks do, so reading one back needs the schema.  Partitioned exports
+CSV exports are written without a header line, so reading one back needs
+the schema.  Partitioned exports
 use one folder per column value (``col=value``), with Spark's default
 folder for NULL values.
 """

@@ -1,4 +1,4 @@
-"""A plain-Python replay of an edit log, used as the reference in history tests."""
+"""A plain-Python replay of an edit log, used as the expected result in history tests."""
 
 from __future__ import annotations
 

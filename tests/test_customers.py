@@ -59,7 +59,7 @@ def test_geography_dimension_keys_and_rejects(spark, small):
     assert n + over == geo.count()
 
 
-def test_customer_dimension_matches_reference_rows(spark, data_root):
+def test_customer_dimension_matches_duckdb_rows(spark, data_root):
     folder = f"{data_root}/odd"
     dim = customers.customer_dimension_load(spark, folder)
     assert dim.select("CustomerKey").distinct().count() == dim.count()
