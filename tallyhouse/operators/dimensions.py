@@ -6,7 +6,7 @@ declared text limit are not loaded; they are returned separately with the
 first column that broke a limit.
 
 Lookups from a large table into a dimension broadcast the dimension only
-after counting it against a row bound (:func:`lookup_join`); a larger
+after checking it against a size bound (:func:`bounded_broadcast`); a larger
 dimension is joined by shuffle, where adaptive execution splits a skewed
 key (one customer holding a large share of the lines) across tasks.
 """
@@ -23,12 +23,39 @@ from tallyhouse.functions.parse import parse_long
 from tallyhouse.operators.keys import with_dense_keys
 from tallyhouse.sources.loads import first_failure
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a table that is broadcast to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
+# Bytes assumed per value when estimating a row; text gets a generous width.
+_TYPE_WIDTH = {
+    "string": 64,
+    "bigint": 8,
+    "int": 4,
+    "smallint": 2,
+    "tinyint": 1,
+    "double": 8,
+    "float": 4,
+    "boolean": 1,
+    "date": 4,
+    "timestamp": 8,
+    "timestamp_ntz": 8,
+}
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the schema (32 bytes for types not listed)."""
+    return max(1, sum(_TYPE_WIDTH.get(f.dataType.simpleString(), 32) for f in df.schema.fields))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it provably fits in ``max_bytes``, else unchanged.
+
+    The bound is checked by counting at most ``max_bytes / row width + 1``
+    rows, so an oversized table is never counted in full.  A table over the
+    bound is joined by shuffle instead.
+    """
+    max_rows = max(1, max_bytes // row_width(df))
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
 

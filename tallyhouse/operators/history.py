@@ -49,7 +49,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import with_dense_keys
 
 TABLE = "table_name"
 VERSION = "version"
@@ -401,11 +400,6 @@ def row_counts(history: History, targets: DataFrame) -> DataFrame:
     )
 
 
-def _next_edit_ids(history: History, headers: DataFrame) -> DataFrame:
-    top = history.rows.agg(F.max("edit_id")).first()[0] or 0
-    return with_dense_keys(headers, "edit_id", start=int(top) + 1)
-
-
 def record_restore(history: History, targets: DataFrame, clock: datetime.datetime) -> History:
     """Record, per target ``(table_name, q)``, a RESTORE to ``q`` as the table's next version.
 
