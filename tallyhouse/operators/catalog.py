@@ -136,3 +136,9 @@ def session_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
 
 def drop_session_table(spark: SparkSession, name: str) -> None:
     spark.catalog.dropTempView(name)
+
+
+def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
+    """``INSERT INTO table VALUES ...``: append literal rows, typed by the table's schema."""
+    schema = spark.table(table).schema
+    return append(spark, table, spark.createDataFrame(rows, schema))

@@ -109,6 +109,11 @@ def compact_table(
     return _replace_partitioned(spark, table, spread, parts)
 
 
+def rebalance_table(spark: SparkSession, table: str, files: int) -> DataFrame:
+    """Rewrite ``table`` as ``files`` files of nearly equal row counts (round-robin spreading)."""
+    return catalog.replace_rows(spark, table, spark.table(table).repartition(files))
+
+
 def _replace_partitioned(spark: SparkSession, table: str, df: DataFrame, parts: list[str]) -> DataFrame:
     target = spark.table(table)
     rows = catalog.conform(df, target.schema)

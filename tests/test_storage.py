@@ -160,3 +160,16 @@ def test_file_inventory_partition_values(spark, small):
     genres = {r[0] for r in read_table(spark, small, "shopper_profiles").select("Genre").distinct().collect()}
     assert {r[0] for r in inv.select("partition_value").distinct().collect()} == genres
     assert inv.where(F.col("size_bytes") <= 0).count() == 0
+
+
+def test_insert_values_and_rebalance(spark, small):
+    ws = open_workspace(spark, "values_test")
+    table = catalog.store(ws, "book", read_table(spark, small, "order_book"))
+    before = spark.table(table).count()
+    # made-up order book rows, one with missing values
+    catalog.insert_values(spark, table, [(1, 2, 3.5, 99_000_001), (7, None, None, 99_000_002)])
+    assert spark.table(table).count() == before + 2
+    out = layout.rebalance_table(spark, table, 4)
+    counts = [r["rows"] for r in layout.file_sizes(out).collect()]
+    assert len(counts) == 4 and max(counts) - min(counts) <= 1
+    assert out.count() == before + 2
