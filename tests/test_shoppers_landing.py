@@ -98,3 +98,9 @@ def test_global_view_visible_from_another_session(spark, small):
     landing.order_timestamp_parts(spark, small)
     other = spark.newSession()
     assert other.table(f"global_temp.{landing.ORDER_TIMESTAMP_PARTS_VIEW}").count() > 0
+
+
+@pytest.mark.parametrize("job,sql", CASES[:-5], ids=[c[0].__name__ for c in CASES[:-5]])
+def test_shopper_jobs_on_odd_rows(spark, data_root, job, sql):
+    folder = f"{data_root}/odd"
+    assert_same_rows(job(spark, folder), duck(folder, sql))
