@@ -70,6 +70,18 @@ def open_workspace(spark: SparkSession, job: str) -> Workspace:
     return Workspace(spark, root, database)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, asked of the cluster's file system."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(target) and fs.getFileStatus(target).isDirectory())
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the warehouse table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the warehouse table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a directory)."""
+    return spark.read.parquet(table_path(folder, name))
