@@ -36,11 +36,39 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+# Table property naming the folder that receives a table's new versions.
+VERSIONS_PROPERTY = "versions_root"
+
+
 def _table_root(location: str) -> str:
     head, _, tail = location.rstrip("/").rpartition("/")
     return head if tail.startswith("v-") else location.rstrip("/") + "_versions"
 
 
+def versions_root(spark: SparkSession, table: str) -> str:
+    """Where ``table``'s next version folder goes: its recorded versions root, else beside its data."""
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row["key"] == VERSIONS_PROPERTY:
+            return row["value"]
+    return _table_root(table_location(spark, table))
+
+
+def attach(ws: Workspace, name: str, path: str, schema: StructType) -> str:
+    """Declare table ``name`` over existing files at ``path`` without copying them.
+
+    ``schema`` may list a subset of the files' columns.  The files are only
+    read: every rewrite of the table writes its new version into the
+    workspace (recorded as the table's versions root), so the files at
+    ``path`` are never changed.  Appends need a table whose current version
+    the workspace owns; use :func:`store` for those.
+    """
+    table = ws.table(name)
+    create_over_files(ws.spark, table, path, schema)
+    root = ws.path("tables", name)
+    ws.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{VERSIONS_PROPERTY}' = '{root}')")
+    return table
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast ``df``'s columns, by name, to ``schema``."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -100,8 +128,7 @@ def replace_rows(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     """
     target = spark.table(table)
     rows = conform(df, target.schema)
-    location = table_location(spark, table)
-    fresh = _version_folder(_table_root(location))
+    fresh = _version_folder(versions_root(spark, table))
     rows.write.format("parquet").mode("errorifexists").save(fresh)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
     spark.sql(f"REFRESH TABLE {table}")

@@ -117,8 +117,7 @@ def rebalance_table(spark: SparkSession, table: str, files: int) -> DataFrame:
 def _replace_partitioned(spark: SparkSession, table: str, df: DataFrame, parts: list[str]) -> DataFrame:
     target = spark.table(table)
     rows = catalog.conform(df, target.schema)
-    location = catalog.table_location(spark, table)
-    fresh = catalog._version_folder(catalog._table_root(location))
+    fresh = catalog._version_folder(catalog.versions_root(spark, table))
     rows.write.format("parquet").mode("errorifexists").partitionBy(*parts).save(fresh)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")

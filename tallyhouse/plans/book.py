@@ -2,12 +2,14 @@
 
 ``order_book`` is the warehouse table (``ordernum, quan, price, surkey``)
 and ``order_stage`` the incoming extract (``ORDERNUMBER,
-QUANTITYORDERED, PRICEEACH, Surrogatekey``).  The jobs land the book as a
-stored table of their own workspace and change it the way the warehouse
-scripts do: plain appends by position, appends with generated identity
-keys, type 1 overwrites, type 2 appends of changed rows, a MERGE on the
-surrogate key and a MERGE on the order number that stamps updated rows.
-Each returns the stored table as read afterwards.
+QUANTITYORDERED, PRICEEACH, Surrogatekey``).  The jobs change the book
+the way the warehouse scripts do: plain appends by position, appends with
+generated identity keys, type 1 overwrites, type 2 appends of changed rows,
+a MERGE on the surrogate key and a MERGE on the order number that stamps
+updated rows.  Jobs that only rewrite the book declare it as a stored table
+over its files (no copy; the rewrite goes to the job's workspace); jobs
+that append to it first copy it into their workspace.  Each returns the
+stored table as read afterwards.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog, changes, constraints
 from tallyhouse.operators.keys import next_key, with_dense_keys
-from tallyhouse.session import open_workspace, read_table
+from tallyhouse.session import open_workspace, read_table, table_path
 
 BOOK_COLUMNS = ["ordernum", "quan", "price", "surkey"]
 # Stage column that fills each book column.
@@ -45,10 +47,17 @@ def stage_as_book(stage: DataFrame) -> DataFrame:
 
 
 def _stored_book(spark: SparkSession, folder: str, job: str) -> str:
+    """The order book copied into a job's workspace, for jobs that append to it."""
     ws = open_workspace(spark, job)
     return catalog.store(ws, "order_book", order_book(spark, folder))
 
 
+def _attached_book(spark: SparkSession, folder: str, job: str) -> str:
+    """The order book declared over its files, for jobs that only rewrite it."""
+    ws = open_workspace(spark, job)
+    return catalog.attach(ws, "order_book", table_path(folder, "order_book"), order_book(spark, folder).schema)
+
+
 TOTAL_BOOK_PRICE_SQL = "SELECT SUM(price) AS totalPrice FROM order_book"
 
 
@@ -120,7 +129,7 @@ def identity_backfill(spark: SparkSession, folder: str, seed: int = 1, step: int
     """
     ws = open_workspace(spark, "identity_backfill")
     values = order_stage(spark, folder).select("ORDERNUMBER", "QUANTITYORDERED", "PRICEEACH")
-    table = catalog.store(ws, "stage_orders", values)
+    table = catalog.attach(ws, "stage_orders", table_path(folder, "order_stage"), values.schema)
     catalog.add_column(spark, table, "Surrogatekey", "bigint")
     current = spark.table(table).drop("Surrogatekey")
     return catalog.replace_rows(spark, table, with_dense_keys(current, "Surrogatekey", seed, step))
@@ -165,7 +174,7 @@ LEFT JOIN (SELECT DISTINCT Surrogatekey AS k, QUANTITYORDERED AS q FROM order_st
 
 def scd1_update(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1: overwrite the book's quantity from the staged row with the same key."""
-    table = _stored_book(spark, folder, "scd1")
+    table = _attached_book(spark, folder, "scd1")
     updated = changes.scd1_update(
         spark.table(table), order_stage(spark, folder), "surkey", "Surrogatekey", {"quan": "QUANTITYORDERED"}
     )
@@ -209,7 +218,7 @@ WHERE Surrogatekey NOT IN (SELECT surkey FROM order_book)
 
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """MERGE the stage into the stored book on the surrogate key and write it back."""
-    table = _stored_book(spark, folder, "merge")
+    table = _attached_book(spark, folder, "merge")
     merged = changes.merge_upsert(
         spark.table(table), order_stage(spark, folder), "surkey", "Surrogatekey", STAGE_TO_BOOK
     )
@@ -229,7 +238,7 @@ def merge_with_audit_time(
     book gains the ``updated_at`` column before the merge is written back.
     """
     stamp = (clock or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
-    table = _stored_book(spark, folder, "merge_audit")
+    table = _attached_book(spark, folder, "merge_audit")
     catalog.add_column(spark, table, "updated_at", "timestamp_ntz")
     book = spark.table(table)
 
@@ -269,5 +278,5 @@ SELECT ordernum, COUNT(*) AS row_count FROM order_book GROUP BY ordernum HAVING
 
 def enforce_unique(spark: SparkSession, folder: str, column: str = "ordernum") -> DataFrame:
     """Repeated values of ``column``; the unique declaration is recorded only if there are none."""
-    table = _stored_book(spark, folder, "enforce_unique")
+    table = _attached_book(spark, folder, "enforce_unique")
     return constraints.declare_unique(spark, table, [column])

@@ -201,11 +201,13 @@ def order_lines_delete_update(
 ) -> DataFrame:
     """Deletes one order and marks another Shipped, writing the lines back in place.
 
-    The order lines are first landed as a stored table of the job's
-    workspace; both changes are then applied in a single rewrite of it.
+    The order lines are declared as a stored table over their files (no
+    copy); both changes are applied in a single rewrite, whose new version
+    the job's workspace receives.
     """
     ws = open_workspace(spark, "order_lines_edit")
-    table = catalog.store(ws, "order_lines", order_lines(spark, folder))
+    lines = order_lines(spark, folder)
+    table = catalog.attach(ws, "order_lines", f"{folder.rstrip('/')}/order_lines.parquet", lines.schema)
     number = F.col("ORDERNUMBER")
     return delete_and_update(
         spark,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators import catalog, constraints, layout, profile
-from tallyhouse.session import open_workspace, read_table
+from tallyhouse.session import open_workspace, read_table, table_path
 from tallyhouse.sources import files, loads
 from tallyhouse.sources.tables import declare_external, require_absolute
 
@@ -31,7 +31,8 @@ FROM order_book
 def column_statistics(spark: SparkSession, folder: str, column: str = "price") -> DataFrame:
     """Profile of one order book column; also refreshes the column's catalog statistics."""
     ws = open_workspace(spark, "column_statistics")
-    table = catalog.store(ws, "order_book", read_table(spark, folder, "order_book"))
+    book = read_table(spark, folder, "order_book")
+    table = catalog.attach(ws, "order_book", table_path(folder, "order_book"), book.schema)
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS `{column}`")
     return profile.column_statistics(spark.table(table), column)
 
@@ -60,7 +61,8 @@ def cluster_by_column(
 ) -> DataFrame:
     """Rewrite the stored order book in non-overlapping, sorted ranges of ``column``."""
     ws = open_workspace(spark, "cluster_book")
-    table = catalog.store(ws, "order_book", read_table(spark, folder, "order_book"))
+    book = read_table(spark, folder, "order_book")
+    table = catalog.attach(ws, "order_book", table_path(folder, "order_book"), book.schema)
     return layout.cluster_table(spark, table, column, target_file_bytes)
 
 
@@ -90,9 +92,10 @@ def bucket_by_key(spark: SparkSession, folder: str, buckets: int = 64) -> DataFr
 def compact_files(
     spark: SparkSession, folder: str, target_file_bytes: int = layout.DEFAULT_TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the order lines, then rewrite their files toward ``target_file_bytes`` each."""
+    """Declare the order lines over their files, then rewrite them toward ``target_file_bytes`` each."""
     ws = open_workspace(spark, "compact_lines")
-    table = catalog.store(ws, "order_lines", read_table(spark, folder, "order_lines"))
+    lines = read_table(spark, folder, "order_lines")
+    table = catalog.attach(ws, "order_lines", table_path(folder, "order_lines"), lines.schema)
     return layout.compact_table(spark, table, target_file_bytes)
 
 
