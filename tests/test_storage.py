@@ -173,3 +173,18 @@ def test_insert_values_and_rebalance(spark, small):
     counts = [r["rows"] for r in layout.file_sizes(out).collect()]
     assert len(counts) == 4 and max(counts) - min(counts) <= 1
     assert out.count() == before + 2
+
+
+def test_compaction_of_partitioned_table_reads_new_files(spark, medium):
+    ws = open_workspace(spark, "compaction_partitioned")
+    many = read_table(spark, medium, "order_lines").repartition(30)
+    table = catalog.store(ws, "lines", many, partition_by=["YEAR_ID"])
+    before = layout.file_sizes(spark.table(table)).count()
+    out = layout.compact_table(spark, table, target_file_bytes=10_000_000)
+    files = [r["file_path"] for r in layout.file_sizes(out).collect()]
+    years = out.select("YEAR_ID").distinct().count()
+    assert len(files) == years < before
+    location = catalog.table_location(spark, table)
+    assert all(location.rstrip("/").split(":")[-1] in f for f in files)
+    same_order = out.select(*many.columns)
+    assert same_order.exceptAll(many).isEmpty() and many.exceptAll(same_order).isEmpty()
