@@ -16,6 +16,7 @@ multi-writer transaction log.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,18 +120,41 @@ def create_over_files(
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _partition_spec(spec: str) -> str:
+    """``a=1/b=x`` (as listed by SHOW PARTITIONS) as a partition clause ``a = '1', b = 'x'``."""
+    pairs = [part.split("=", 1) for part in spec.split("/")]
+    quoted = [(k, unquote(v).replace("\\", "\\\\").replace("'", "\\'")) for k, v in pairs]
+    return ", ".join(f"`{k}` = '{v}'" for k, v in quoted)
+
+
 def replace_rows(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     """Make ``df`` (which may read ``table`` itself) the table's complete contents.
 
     The rows are written to a new version folder first; only after the
-    write succeeded does the catalog switch to it.  Returns the table as
-    read afterwards.
+    write succeeded does the catalog switch to it, in one statement.  For a
+    partitioned table the partitions are then re-registered from the new
+    version, one catalog statement each; between those statements a reader
+    may see some partitions of each version (never a mix within one
+    partition).  Returns the table as read afterwards.
     """
     target = spark.table(table)
     rows = conform(df, target.schema)
+    parts = partition_columns(spark, table)
     fresh = _version_folder(versions_root(spark, table))
-    rows.write.format("parquet").mode("errorifexists").save(fresh)
+    writer = rows.write.format("parquet").mode("errorifexists")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.save(fresh)
+    old_specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] if parts else []
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
+    if parts:
+        for spec in old_specs:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(spec)})")
+        spark.sql(f"MSCK REPAIR TABLE {table} ADD PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
 

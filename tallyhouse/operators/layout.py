@@ -10,7 +10,6 @@ Parquet files' own metadata (no data columns are read for it).
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +88,7 @@ def compact_table(
     near the target size.
     """
     current = spark.table(table)
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    parts = catalog.partition_columns(spark, table)
     sizes = file_sizes(current)
     if not parts:
         files = files_for(int(sizes.agg(F.sum("file_size")).first()[0] or 0), target_file_bytes)
@@ -107,7 +106,7 @@ def compact_table(
     )
     total = int(per_part.agg(F.sum("_th_files")).first()[0] or 1)
     spread = salted.repartition(total, *parts, "_th_slot").drop("_th_files", "_th_slot")
-    return _replace_partitioned(spark, table, spread, parts)
+    return catalog.replace_rows(spark, table, spread)
 
 
 def rebalance_table(spark: SparkSession, table: str, files: int) -> DataFrame:
@@ -115,34 +114,6 @@ def rebalance_table(spark: SparkSession, table: str, files: int) -> DataFrame:
     return catalog.replace_rows(spark, table, spark.table(table).repartition(files))
 
 
-def _partition_spec(spec: str) -> str:
-    """``a=1/b=x`` (as listed by SHOW PARTITIONS) as a partition clause ``a = '1', b = 'x'``."""
-    pairs = [part.split("=", 1) for part in spec.split("/")]
-    quoted = [(k, unquote(v).replace("\\", "\\\\").replace("'", "\\'")) for k, v in pairs]
-    return ", ".join(f"`{k}` = '{v}'" for k, v in quoted)
-
-
-def _replace_partitioned(spark: SparkSession, table: str, df: DataFrame, parts: list[str]) -> DataFrame:
-    """Write ``df`` as a new partitioned version of ``table`` and point the catalog at it.
-
-    The table location switches in one statement; its partitions are then
-    re-registered from the new version, one catalog statement each.
-    Between those statements a reader may see some partitions of each
-    version (never a mix within one partition).
-    """
-    target = spark.table(table)
-    rows = catalog.conform(df, target.schema)
-    fresh = catalog._version_folder(catalog.versions_root(spark, table))
-    rows.write.format("parquet").mode("errorifexists").partitionBy(*parts).save(fresh)
-    old_specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
-    for spec in old_specs:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(spec)})")
-    spark.sql(f"MSCK REPAIR TABLE {table} ADD PARTITIONS")
-    spark.sql(f"REFRESH TABLE {table}")
-    return spark.table(table)
-
-
 def bucketed_copy(spark: SparkSession, df: DataFrame, table: str, column: str, buckets: int) -> DataFrame:
     """Save ``df`` as ``table`` in ``buckets`` buckets by ``column``, sorted within buckets.
 
@@ -162,7 +133,7 @@ def table_detail(spark: SparkSession, table: str) -> DataFrame:
     Files, bytes and rows come from one pass over the files' metadata
     columns; no data column is read except the partition values.
     """
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    parts = catalog.partition_columns(spark, table)
     df = spark.table(table)
     part_value = F.to_json(F.struct(*[F.col(p) for p in parts])) if parts else F.lit("")
     per_file = df.groupBy(F.col("_metadata.file_path").alias("f")).agg(
