@@ -16,6 +16,7 @@ Two policies:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse.operators import catalog
 from tallyhouse.session import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -55,6 +58,7 @@ def strict_append(spark: SparkSession, table: str, rows: DataFrame, bad_flag: st
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad_flag).alias("bad")).first()
     read, failed = int(counts["n"]), int(counts["bad"])
     if failed:
+        log.warning("load into %s refused: %d of %d rows are bad; nothing was written", table, failed, read)
         return LoadReport(read, failed, 0)
     catalog.append(spark, table, rows.drop(bad_flag))
     return LoadReport(read, 0, read)
