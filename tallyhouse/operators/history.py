@@ -129,11 +129,18 @@ def _segments(versions: DataFrame) -> DataFrame:
     marked = local.join(carried, [TABLE, "_th_chunk"]).withColumn(
         "_th_reset", F.coalesce(F.col("_th_local"), F.col("_th_before"))
     )
+    at, to = F.col("_th_reset.at"), F.col("_th_reset.to")
+    # A restore must name an earlier version; otherwise following jumps would not end.
+    malformed = F.raise_error(
+        F.concat(F.lit("RESTORE at version "), at.cast("string"), F.lit(" of "), F.col(TABLE),
+                 F.lit(" does not name an earlier version"))
+    )
+    jump = F.when(~F.col("_th_reset.stored"), F.when(to.isNotNull() & (to < at), to).otherwise(malformed))
     return marked.select(
         TABLE,
         VERSION,
-        F.coalesce(F.col("_th_reset.at"), F.lit(0).cast("bigint")).alias("lo"),
-        F.when(~F.col("_th_reset.stored"), F.col("_th_reset.to")).alias("jump"),
+        F.coalesce(at, F.lit(0).cast("bigint")).alias("lo"),
+        jump.alias("jump"),
     )
 
 

@@ -179,3 +179,16 @@ def test_random_logs_match_replay(spark):
     assert counts == {key: len(states[key[0]][key[1]]) for key in counts}
     with pytest.raises(hist.ExpiredVersionError):
         hist.require_readable(bases, every)
+
+
+def test_malformed_restore_is_reported(spark):
+    # made-up log whose restore names a later version
+    t0 = datetime.datetime(2024, 1, 1)
+    log = spark.createDataFrame(
+        [(1, "t", 0, t0, "CREATE TABLE", None, None, None), (2, "t", 1, t0, "RESTORE", None, None, 5)],
+        "edit_id bigint, table_name string, version bigint, committed_at timestamp_ntz, operation string, "
+        "id int, name string, restore_version bigint",
+    )
+    h = hist.from_edit_log(log)
+    with pytest.raises(Exception, match="does not name an earlier version"):
+        hist.states(h, hist.last_versions(h)).collect()
