@@ -104,3 +104,18 @@ def test_global_view_visible_from_another_session(spark, small):
 def test_shopper_jobs_on_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+def test_quarantine_with_nothing_to_set_aside(spark):
+    from tallyhouse.session import open_workspace
+    from tallyhouse.sources import loads
+
+    # made-up landing rows that all convert
+    rows = spark.createDataFrame([("1", "2"), (" 3 ", "")], "a string, b string")
+    ws = open_workspace(spark, "quarantine_empty")
+    conv = {"a": parse_long("a"), "b": parse_long("b")}
+    reason = loads.first_failure([("a", conv["a"].isNull()), ("b", F.col("b").isNotNull() & conv["b"].isNull()
+                                                                & (F.trim("b") != ""))])
+    tables = loads.load_with_quarantine(ws, rows, conv, reason, name="clean")
+    assert spark.table(tables.loaded).count() == 2
+    assert spark.table(tables.quarantined).count() == 0

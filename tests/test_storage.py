@@ -188,3 +188,14 @@ def test_compaction_of_partitioned_table_reads_new_files(spark, medium):
     assert all(location.rstrip("/").split(":")[-1] in f for f in files)
     same_order = out.select(*many.columns)
     assert same_order.exceptAll(many).isEmpty() and many.exceptAll(same_order).isEmpty()
+
+
+def test_creating_an_existing_table_fails_and_keeps_it(spark, small):
+    ws = open_workspace(spark, "create_twice")
+    book = read_table(spark, small, "order_book")
+    table = catalog.store(ws, "book", book)
+    with pytest.raises(ValueError):
+        catalog.store(ws, "book", book.limit(1))
+    with pytest.raises(Exception):
+        spark.sql(f"CREATE TABLE {table} USING parquet AS SELECT 1 AS x")
+    assert spark.table(table).count() == book.count()
