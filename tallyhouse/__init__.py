@@ -12,7 +12,7 @@ an order feed table to table as a Structured Streaming query.
 Layout:
 
 * ``sources``   readers, loads and sinks (CSV, Parquet, external tables,
-  JDBC, file inventories)
+  file inventories)
 * ``functions`` column expressions (strict text-to-number and
   text-to-time parsing, date keys)
 * ``operators`` DataFrame-to-DataFrame building blocks (row changes,

@@ -1 +1 @@
-
+"""Named warehouse jobs, each a function of ``(spark, folder)`` returning a DataFrame."""
