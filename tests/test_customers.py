@@ -102,3 +102,23 @@ def test_neighbours_across_chunks(spark):
         i = [x[1] for x in same].index(t)
         assert got_prev[(key, t)] == (same[i - 1][2] if i > 0 else None)
         assert got_next[(key, t)] == (same[i + 1][2] if i + 1 < len(same) else None)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_fact_rows_match_duckdb(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    fact = customers.order_fact_load(spark, folder)
+    sql = f"""
+    WITH dim AS (SELECT DISTINCT * FROM ({customers._DUCK_CUSTOMER_DIMENSION})),
+         names AS (SELECT lower(trim(CustomerName)) AS nm, MIN(CustomerAlternateKey) AS ak,
+                          MIN(GeographyAlternateKey) AS gk
+                   FROM dim GROUP BY 1 HAVING COUNT(*) = 1),
+         lines AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY ORDERNUMBER, ORDERLINENUMBER) AS r
+                                  FROM order_lines) WHERE r = 1)
+    SELECT l.ORDERNUMBER, l.ORDERLINENUMBER, n.ak AS CustomerAlternateKey, n.gk AS GeographyAlternateKey,
+           CAST(strftime(l.ORDERDATE, '%Y%m%d') AS INTEGER) AS DateKey, l.QUANTITYORDERED, l.SALES
+    FROM lines l LEFT JOIN names n ON lower(trim(l.CUSTOMERNAME)) = n.nm
+    """
+    got = fact.select("ORDERNUMBER", "ORDERLINENUMBER", "CustomerAlternateKey", "GeographyAlternateKey", "DateKey",
+                      "QUANTITYORDERED", "SALES")
+    assert_same_rows(got, duck(folder, sql))
