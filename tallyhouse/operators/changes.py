@@ -152,10 +152,11 @@ def merge_upsert(
 
     ``mapping`` maps every target column to a source column.  Matched and
     kept rows come from a left join of the target to the source, inserts
-    from an anti join of the source to the target.  Both joins use the same
-    shuffles of the two sides (Spark reuses the exchanges), and unlike a
-    full outer join both let adaptive execution split a skewed key.
-    Merging the same source again changes nothing.
+    from an anti join of the source to the target.  The source's shuffle is
+    shared by both joins (Spark reuses the exchange), the anti join shuffles
+    only the target's key column, and unlike a full outer join both joins
+    let adaptive execution split a skewed key.  Merging the same source
+    again changes nothing.
     """
     src = unique_by_key(source.select(*set(mapping.values()) | {source_key}), source_key)
     src = src.select(*[F.col(s).alias(f"_th_s_{t}") for t, s in mapping.items()], F.lit(True).alias(_MATCHED))
