@@ -60,23 +60,34 @@ def delete_and_update(
 def unique_by_key(source: DataFrame, key: str) -> DataFrame:
     """``source`` with one row per key; fails at run time on conflicting rows per key.
 
-    Exact copies count once.  One aggregation keeps the smallest and the
-    largest row of each key (both combine on the map side, so a key with
-    many copies is reduced before the shuffle); when they differ the key has
-    conflicting rows.  NULL keys are dropped because they can never match.
+    Exact copies count once.  One aggregation keeps, per key and column, the
+    smallest and largest value and the number of NULLs: the rows of a key
+    agree exactly when every column has one value (or is NULL in all of
+    them).  These aggregates combine on the map side, so a key with many
+    copies is reduced before the shuffle, and for fixed-width columns Spark
+    runs them as a hash aggregation.  NULL keys are dropped because they can
+    never match.
     """
     others = [c for c in source.columns if c != key]
-    row = F.struct(*others)
-    grouped = (
-        source.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(row).alias("_th_lo"), F.max(row).alias("_th_hi"))
-    )
+    aggs = [F.count(F.lit(1)).alias("_th_n")]
+    for i, c in enumerate(others):
+        aggs += [
+            F.min(c).alias(f"_th_lo{i}"),
+            F.max(c).alias(f"_th_hi{i}"),
+            F.count_if(F.col(c).isNull()).alias(f"_th_nulls{i}"),
+        ]
+    grouped = source.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    conflict = F.lit(False)
+    for i in range(len(others)):
+        nulls = F.col(f"_th_nulls{i}")
+        conflict = conflict | (F.col(f"_th_lo{i}") != F.col(f"_th_hi{i}")) | (
+            (nulls > 0) & (nulls < F.col("_th_n"))
+        )
     guard = F.when(
-        ~F.col("_th_lo").eqNullSafe(F.col("_th_hi")),
+        conflict,
         F.raise_error(F.concat(F.lit("several different source rows for key "), F.col(key).cast("string"))),
     )
-    return grouped.select(key, *[F.coalesce(guard, F.col("_th_lo")[c]).alias(c) for c in others])
+    return grouped.select(key, *[F.coalesce(guard, F.col(f"_th_lo{i}")).alias(c) for i, c in enumerate(others)])
 
 
 def changed_rows(

@@ -123,3 +123,13 @@ def test_merge_with_audit_time(spark, small):
     assert inserted.count() == new_orders.count()
     assert inserted.where(F.col("updated_at").isNotNull()).count() == 0
     assert out.select("surkey").distinct().count() == out.count()
+
+
+def test_unique_by_key_detects_conflicts_with_nulls(spark):
+    # made-up source rows: copies agree, a NULL against a value conflicts
+    agree = spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, None, None), (2, None, None)],
+                                  "k bigint, v bigint, s string")
+    assert sorted(tuple(r) for r in changes.unique_by_key(agree, "k").collect()) == [(1, 10, "a"), (2, None, None)]
+    mixed = spark.createDataFrame([(1, None), (1, 5)], "k bigint, v bigint")
+    with pytest.raises(Exception, match="several different source rows"):
+        changes.unique_by_key(mixed, "k").collect()
