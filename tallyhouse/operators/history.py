@@ -487,3 +487,18 @@ def require_readable(bases: DataFrame, targets: DataFrame) -> None:
     expired = targets.join(bases, TABLE).where(F.col("q") < F.col("base")).limit(5).collect()
     if expired:
         raise ExpiredVersionError(f"versions expired: {[(r[TABLE], r['q']) for r in expired]}")
+
+
+def read_as_of(history: History, version: int, bases: DataFrame | None = None) -> DataFrame:
+    """Each table's rows at its greatest version not above ``version``.
+
+    With ``bases`` (the retained base per table written by :func:`expire`),
+    asking for a version before a table's base raises
+    :class:`ExpiredVersionError` instead of answering from a history that
+    no longer holds it.
+    """
+    targets = versions_at_or_before(history, version)
+    if bases is not None:
+        asked = bases.select(TABLE, F.lit(version).cast("bigint").alias("q"))
+        require_readable(bases, asked)
+    return states(history, targets)

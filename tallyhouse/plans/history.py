@@ -50,7 +50,7 @@ def read_as_of_version(spark: SparkSession, folder: str, as_of_version: int = 1)
     if as_of_version < 0:
         raise ValueError("as_of_version must be at least 0")
     h = edit_history(spark, folder)
-    return _rows(hist.states(h, hist.versions_at_or_before(h, as_of_version)))
+    return _rows(hist.read_as_of(h, as_of_version))
 
 
 def change_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,3 +192,14 @@ def test_malformed_restore_is_reported(spark):
     h = hist.from_edit_log(log)
     with pytest.raises(Exception, match="does not name an earlier version"):
         hist.states(h, hist.last_versions(h)).collect()
+
+
+def test_expired_versions_cannot_be_read(spark, log):
+    folder, edits, states = log
+    h = history.edit_history(spark, folder)
+    kept, bases = hist.expire(h, F.lit(datetime.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    with pytest.raises(hist.ExpiredVersionError):
+        hist.read_as_of(kept, 0, bases).collect()
+    latest = max(max(s) for s in states.values())
+    current = Counter((r["table_name"], r["id"], r["name"]) for r in hist.read_as_of(kept, latest, bases).collect())
+    assert current == Counter((t, i, n) for t, s in states.items() for i, n in s[max(s)])
