@@ -49,6 +49,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialise
+
 
 TABLE = "table_name"
 VERSION = "version"
@@ -152,7 +154,7 @@ def path_intervals(history: History, targets: DataFrame) -> DataFrame:
     that the plan does not grow with the number of rounds.
     """
     # One row per version; materialised once so each round joins stored rows.
-    seg = _segments(history.versions).checkpoint(eager=True)
+    seg = materialise(_segments(history.versions))
 
     def run_at(frontier: DataFrame, at: str) -> DataFrame:
         keyed = frontier.withColumn(VERSION, F.col(at)).drop(at) if at != VERSION else frontier
@@ -164,7 +166,7 @@ def path_intervals(history: History, targets: DataFrame) -> DataFrame:
     pieces = [first.select(TABLE, "q", "lo", "hi")]
     frontier = first.where(F.col("jump").isNotNull()).select(TABLE, "q", F.col("jump").alias("at"))
     while True:
-        frontier = frontier.checkpoint(eager=True)
+        frontier = materialise(frontier)
         if frontier.isEmpty():
             break
         step = run_at(frontier, "at")
@@ -336,7 +338,7 @@ def change_counts(history: History) -> DataFrame:
     """
     v, acts = history.versions, history.rows
     # Path intervals of every version, found once and shared below.
-    intervals = path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))).checkpoint(eager=True)
+    intervals = materialise(path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))))
     inserted = (
         acts.where(F.col("action") == "add")
         .groupBy(TABLE, VERSION)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialise
+
 RANGES = 256
 
 
@@ -85,7 +87,7 @@ def equal_depth_histogram(df: DataFrame, column: str, buckets: int = 200) -> Dat
     c = F.col(column)
     # One row per distinct value, materialised once; the bounds, the total and
     # the running totals all read it.
-    counts = df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counts = materialise(df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n")))
     summary = counts.agg(
         F.sum("n").alias("total"), F.percentile_approx("v", _fractions(RANGES), 10_000).alias("b")
     ).first()

@@ -38,6 +38,16 @@ def scratch_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, cutting its lineage.
+
+    Makes sure the session has a checkpoint folder first (see
+    :func:`scratch_root`).
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _slug(text: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", text.lower())
 
