@@ -172,7 +172,9 @@ def car_specs_strict_load(spark: SparkSession, folder: str) -> DataFrame:
     """All-or-nothing load of vehicle specs into the typed car stage (model up to 4000 characters)."""
     ws = open_workspace(spark, "car_stage")
     table = ws.table("stage_car")
-    spark.sql(f"CREATE TABLE {table} ({CAR_DECLARATION.replace('varchar(4000)', 'string')}) USING parquet")
+    # The declared varchar(4000) is also enforced by Spark on write; the check
+    # below refuses the load before any row is written.
+    spark.sql(f"CREATE TABLE {table} ({CAR_DECLARATION}) USING parquet")
     cars = read_table(spark, folder, "car_specs")
     flagged = cars.withColumn("_bad", F.coalesce(F.length("model") > F.lit(4000), F.lit(False)))
     return loads.strict_append(spark, table, flagged).frame(spark)
