@@ -114,15 +114,43 @@ def rebalance_table(spark: SparkSession, table: str, files: int) -> DataFrame:
     return catalog.replace_rows(spark, table, spark.table(table).repartition(files))
 
 
-def bucketed_copy(spark: SparkSession, df: DataFrame, table: str, column: str, buckets: int) -> DataFrame:
-    """Save ``df`` as ``table`` in ``buckets`` buckets by ``column``, sorted within buckets.
+def bucket_slots(df: DataFrame, column: str, buckets: int, files_per_bucket: int) -> DataFrame:
+    """``df`` laid out so each task holds one bucket's share, ``files_per_bucket`` shares per bucket.
+
+    A row's slot is its bucket (Spark's bucket id: Murmur3 hash of
+    ``column`` modulo ``buckets``) times ``files_per_bucket`` plus a hash of
+    the whole row modulo ``files_per_bucket``.  Rows are hash-partitioned by
+    slot, so a writer task writes about one file, every row of a key stays in
+    its bucket, and a key holding a large share of the rows is spread over
+    all files of its bucket.  The layout depends only on row values, so a
+    re-run task writes the same rows.
+    """
+    k = max(1, files_per_bucket)
+    bucket = F.pmod(F.hash(F.col(column)), F.lit(buckets))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(k)) if k > 1 else F.lit(0)
+    slotted = df.withColumn("_th_slot", bucket * F.lit(k) + share)
+    return slotted.repartition(buckets * k, "_th_slot").drop("_th_slot")
+
+
+def bucketed_copy(
+    spark: SparkSession,
+    df: DataFrame,
+    table: str,
+    column: str,
+    buckets: int,
+    target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+    input_bytes: int | None = None,
+) -> DataFrame:
+    """Save ``df`` as ``table`` in ``buckets`` buckets by ``column``, sorted within each file.
 
-    Rows are first hash-partitioned into exactly ``buckets`` partitions with
-    the bucketing hash, so every writer holds one bucket and writes one
-    file.  Joins and aggregations on ``column`` between tables bucketed the
-    same way then need no exchange.
+    Each bucket gets ``ceil(bytes / (buckets * target_file_bytes))`` files
+    (see :func:`bucket_slots`), where the bytes are ``input_bytes`` or, for
+    a file-based ``df``, its files' size.  Joins and aggregations on
+    ``column`` between tables bucketed the same way then need no exchange.
     """
-    laid_out = df.repartition(buckets, column)
+    size = stored_bytes(df) if input_bytes is None else input_bytes
+    per_bucket = max(1, math.ceil(size / (buckets * max(1, target_file_bytes))))
+    laid_out = bucket_slots(df, column, buckets, per_bucket)
     laid_out.write.bucketBy(buckets, column).sortBy(column).saveAsTable(table)
     return spark.table(table)
 

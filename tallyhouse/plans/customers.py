@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
-from tallyhouse.operators import dimensions
+from tallyhouse.operators import dimensions, layout
 from tallyhouse.operators.dimensions import bounded_broadcast, integer_code
 from tallyhouse.operators.neighbours import day_chunk, with_neighbour
 from tallyhouse.session import open_workspace, read_table
@@ -284,16 +284,17 @@ def order_fact(lines: DataFrame, customer_dim: DataFrame) -> DataFrame:
 def order_fact_load(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Loads the dimensions, then the sales fact bucketed on the customer key.
 
-    Rows are not repartitioned before the bucketed write, so a customer
-    holding a large share of the lines does not funnel into one writer
-    task; each task writes its share of every bucket.
+    Files per bucket follow the size of the order lines (see
+    :func:`tallyhouse.operators.layout.bucket_slots`), and a customer holding
+    a large share of the lines is spread over all files of its bucket rather
+    than funnelled into one writer task.
     """
     customers, _ = _dimensions(spark, folder)
-    fact = order_fact(read_table(spark, folder, "order_lines"), customers)
+    lines = read_table(spark, folder, "order_lines")
+    fact = order_fact(lines, customers)
     ws = open_workspace(spark, "order_fact")
     table = ws.table("fact_sales")
-    fact.write.bucketBy(buckets, "CustomerKey").sortBy("CustomerKey").saveAsTable(table)
-    return spark.table(table)
+    return layout.bucketed_copy(spark, fact, table, "CustomerKey", buckets, input_bytes=layout.stored_bytes(lines))
 
 
 # ------------------------------------------------------- dimension history

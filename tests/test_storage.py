@@ -199,3 +199,27 @@ def test_creating_an_existing_table_fails_and_keeps_it(spark, small):
     with pytest.raises(Exception):
         spark.sql(f"CREATE TABLE {table} USING parquet AS SELECT 1 AS x")
     assert spark.table(table).count() == book.count()
+
+
+def test_bucket_slots_keep_buckets_and_spread_hot_keys(spark):
+    # made-up rows: one key holds a third of them
+    rows = [(7, i) for i in range(600)] + [(k, k) for k in range(1200)]
+    df = spark.createDataFrame(rows, "key bigint, v bigint")
+    laid = layout.bucket_slots(df, "key", buckets=4, files_per_bucket=3)
+    per_task = laid.select(
+        F.spark_partition_id().alias("p"), F.pmod(F.hash("key"), F.lit(4)).alias("b"), "key"
+    )
+    buckets_per_task = per_task.groupBy("p").agg(F.count_distinct("b").alias("nb")).collect()
+    assert max(r["nb"] for r in buckets_per_task) <= 3
+    hot_tasks = per_task.where("key = 7").select("p").distinct().count()
+    assert hot_tasks > 1
+    assert laid.count() == len(rows)
+
+
+def test_bucketed_copy_spreads_files_when_large(spark, medium):
+    lines = read_table(spark, medium, "order_lines")
+    ws = open_workspace(spark, "bucket_files")
+    out = layout.bucketed_copy(spark, lines, ws.table("lines"), "ORDERNUMBER", 4, target_file_bytes=100_000)
+    files = out.select("_metadata.file_path").distinct().count()
+    assert files > 4
+    assert out.count() == lines.count()
