@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog
+from tallyhouse.operators.dimensions import bounded_broadcast
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -101,7 +102,7 @@ def compact_table(
         .agg(F.sum("_th_size").alias("_th_bytes"))
         .select(*parts, F.greatest(F.lit(1), F.ceil(F.col("_th_bytes") / F.lit(target_file_bytes))).alias("_th_files"))
     )
-    salted = current.join(F.broadcast(per_part), parts).withColumn(
+    salted = current.join(bounded_broadcast(per_part), parts).withColumn(
         "_th_slot", F.pmod(F.xxhash64(*current.columns), F.col("_th_files"))
     )
     total = int(per_part.agg(F.sum("_th_files")).first()[0] or 1)
