@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog
+from tallyhouse.operators.dimensions import checked_side
 
 _MATCHED = "_th_matched"
 
@@ -102,7 +103,7 @@ def changed_rows(
 
     A NULL on either side is never a change (``<>`` with NULL is unknown).
     """
-    t, s = target.alias("t"), source.alias("s")
+    t, s = target.alias("t"), checked_side(source).alias("s")
     cond = (F.col(f"t.{target_key}") == F.col(f"s.{source_key}")) & (
         F.col(f"t.{target_value}") != F.col(f"s.{source_value}")
     )
@@ -122,7 +123,7 @@ def scd1_update(
     in a matched source row overwrites.
     """
     src = unique_by_key(source.select(source_key, *set(assignments.values())), source_key)
-    src = src.withColumnRenamed(source_key, "_th_key").withColumn(_MATCHED, F.lit(True))
+    src = checked_side(src.withColumnRenamed(source_key, "_th_key").withColumn(_MATCHED, F.lit(True)))
     joined = target.join(src, target[target_key] == src["_th_key"], "left")
     hit = F.col(_MATCHED).isNotNull()
     return joined.select(
@@ -171,6 +172,7 @@ def merge_upsert(
     """
     src = unique_by_key(source.select(*set(mapping.values()) | {source_key}), source_key)
     src = src.select(*[F.col(s).alias(f"_th_s_{t}") for t, s in mapping.items()], F.lit(True).alias(_MATCHED))
+    src = checked_side(src)
     key = f"_th_s_{target_key}"
     joined = target.join(src, target[target_key] == src[key], "left")
     hit = F.col(_MATCHED).isNotNull()

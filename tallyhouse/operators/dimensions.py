@@ -60,6 +60,16 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> D
     return F.broadcast(df) if small else df
 
 
+def checked_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """A join side that is broadcast only when proven small, and joined by sort-merge otherwise.
+
+    The merge hint keeps the planner from broadcasting the side on the
+    strength of file-size estimates alone.
+    """
+    checked = bounded_broadcast(df, max_bytes)
+    return checked if checked is not df else df.hint("merge")
+
+
 def lookup_join(big: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left") -> DataFrame:
     """Join a large table to a dimension, broadcasting the dimension only when its size allows."""
     return big.join(bounded_broadcast(dim), on, how)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog, changes, constraints
+from tallyhouse.operators.dimensions import checked_side
 from tallyhouse.operators.keys import next_key, with_dense_keys
 from tallyhouse.session import open_workspace, read_table, table_path
 
@@ -251,7 +252,7 @@ def merge_with_audit_time(
         F.col("_th_src.PRICEEACH").alias("_th_price"),
         F.lit(True).alias("_th_matched"),
     )
-    joined = book.join(source, book["ordernum"] == source["_th_num"], "left")
+    joined = book.join(checked_side(source), book["ordernum"] == source["_th_num"], "left")
     hit = F.col("_th_matched").isNotNull()
     updated = joined.select(
         "ordernum",
