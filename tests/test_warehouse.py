@@ -39,3 +39,11 @@ def test_warehouse_run_end_to_end(spark, small):
     assert out.columns == ["ordernum", "quan", "price", "surkey"]
     assert out.count() > 0
     assert out.where(F.col("surkey").isNull()).count() == 0
+
+
+def test_warehouse_run_is_repeatable(spark, small):
+    from tests.compare import rows_of
+
+    first = warehouse.warehouse_stage_to_target_load(spark, small)
+    second = warehouse.warehouse_stage_to_target_load(spark, small)
+    assert rows_of(first) == rows_of(second)
