@@ -32,3 +32,14 @@ def test_small_sides_are_broadcast(spark, small):
 def test_scalar_subquery_stays_lazy(spark, small):
     df = sales.sales_above_average(spark, small)
     assert "Subquery" in _plan(df) or "subquery" in _plan(df)
+
+
+def test_checked_side_broadcasts_only_small_inputs(spark, small):
+    from tallyhouse.operators.dimensions import checked_side
+    from tallyhouse.plans import book
+
+    target, stage = book.order_book(spark, small), book.order_stage(spark, small)
+    roomy = target.join(checked_side(stage), target["surkey"] == stage["Surrogatekey"])
+    assert "BroadcastHashJoin" in _plan(roomy)
+    tight = target.join(checked_side(stage, max_bytes=64), target["surkey"] == stage["Surrogatekey"])
+    assert "SortMergeJoin" in _plan(tight) and "BroadcastHashJoin" not in _plan(tight)
