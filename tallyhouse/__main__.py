@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and show its rows."""
     parser = argparse.ArgumentParser(prog="python -m tallyhouse", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="dotted path of the job, e.g. plans.sales.yearly_sales")
     parser.add_argument("folder", help="folder holding the warehouse tables as <name>.parquet")

@@ -121,6 +121,7 @@ def create_over_files(
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The partition columns the catalog records for ``table``, in order."""
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
@@ -186,6 +187,7 @@ def session_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
 
 
 def drop_session_table(spark: SparkSession, name: str) -> None:
+    """Drop a session table made by :func:`session_table` (its files stay for lazy readers)."""
     spark.catalog.dropTempView(name)
 
 

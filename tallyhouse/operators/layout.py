@@ -34,6 +34,7 @@ def stored_bytes(df: DataFrame) -> int:
 
 
 def files_for(total_bytes: int, target_file_bytes: int) -> int:
+    """Number of files of about ``target_file_bytes`` for ``total_bytes`` (at least one)."""
     return max(1, math.ceil(total_bytes / max(1, target_file_bytes)))
 
 

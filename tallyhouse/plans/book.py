@@ -35,10 +35,12 @@ STAGE_TO_BOOK = {
 
 
 def order_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The order book table of ``folder``."""
     return read_table(spark, folder, "order_book")
 
 
 def order_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged orders table of ``folder``."""
     return read_table(spark, folder, "order_stage")
 
 
@@ -63,6 +65,7 @@ TOTAL_BOOK_PRICE_SQL = "SELECT SUM(price) AS totalPrice FROM order_book"
 
 
 def total_book_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of the order book's unit prices (NULL prices ignored; NULL when none is present)."""
     return order_book(spark, folder).agg(F.sum("price").alias("totalPrice"))
 
 

@@ -38,10 +38,12 @@ CUSTOMER_LIMITS = {
 
 
 def customer_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer extracts table of ``folder``."""
     return read_table(spark, folder, "customer_stage")
 
 
 def geography_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The geography extract table of ``folder``."""
     return read_table(spark, folder, "geography_stage")
 
 

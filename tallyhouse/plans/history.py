@@ -20,6 +20,7 @@ from tallyhouse.session import Workspace, open_workspace, read_table
 
 
 def edit_history(spark: SparkSession, folder: str) -> hist.History:
+    """The edit log of ``folder`` split into version headers and row actions."""
     return hist.from_edit_log(read_table(spark, folder, "table_edits"))
 
 

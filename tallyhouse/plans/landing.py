@@ -28,6 +28,7 @@ from tallyhouse.sources.tables import declare_external, typed_csv_view
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing lines table of ``folder`` (every column text)."""
     return read_table(spark, folder, "landing_lines")
 
 

@@ -22,6 +22,7 @@ from tallyhouse.session import open_workspace, read_table
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines table of ``folder``."""
     return read_table(spark, folder, "order_lines")
 
 
@@ -53,6 +54,7 @@ ORDER_LINE_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM order_lines"
 
 
 def count_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of order lines, repeated rows counted each time."""
     return order_lines(spark, folder).agg(F.count(F.lit(1)).alias("row_count"))
 
 

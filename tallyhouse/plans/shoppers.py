@@ -18,6 +18,7 @@ from tallyhouse.sources import files
 
 
 def shopper_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The shopper profiles table of ``folder``."""
     return read_table(spark, folder, "shopper_profiles")
 
 
@@ -34,6 +35,7 @@ SELECT_CUSTOMER_INCOME_SQL = "SELECT CustomerID, Annual_Income_k FROM shopper_pr
 
 
 def select_customer_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers projected to their id and income, column names as stored."""
     return shopper_profiles(spark, folder).select("CustomerID", F.col("Annual_Income_k"))
 
 
@@ -43,6 +45,7 @@ SELECT *, Annual_Income_k + 20 AS New_annual_income FROM shopper_profiles
 
 
 def income_plus_twenty(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shopper with ``New_annual_income`` = income + 20 (NULL stays NULL)."""
     return shopper_profiles(spark, folder).withColumn(
         "New_annual_income", F.col("Annual_Income_k") + F.lit(20)
     )
@@ -54,6 +57,7 @@ SELECT CustomerID, Genre, Age, Annual_Income_k AS Annual_Income, Spending_Score
 
 
 def rename_income_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers with ``Annual_Income_k`` renamed ``Annual_Income``, column order kept."""
     return shopper_profiles(spark, folder).withColumnRenamed("Annual_Income_k", "Annual_Income")
 
 
@@ -61,6 +65,7 @@ DROP_AGE_SQL = "SELECT CustomerID, Genre, Annual_Income_k, Spending_Score FROM s
 
 
 def drop_age_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers without the Age column; rows are not de-duplicated."""
     return shopper_profiles(spark, folder).drop("Age")
 
 
@@ -68,6 +73,7 @@ HIGH_INCOME_SQL = "SELECT * FROM shopper_profiles WHERE Annual_Income_k > 50"
 
 
 def high_income_shoppers(spark: SparkSession, folder: str, bound: int = 50) -> DataFrame:
+    """Shoppers with income strictly above ``bound`` thousand (NULL incomes left out)."""
     return shopper_profiles(spark, folder).where(F.col("Annual_Income_k") > F.lit(bound))
 
 
@@ -134,6 +140,7 @@ DISTINCT_SHOPPERS_SQL = "SELECT DISTINCT * FROM shopper_profiles"
 
 
 def distinct_shoppers(spark: SparkSession, folder: str) -> DataFrame:
+    """Shopper rows with exact repeats removed (NULLs equal, text compared exactly)."""
     return shopper_profiles(spark, folder).dropDuplicates()
 
 

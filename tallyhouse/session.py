@@ -89,6 +89,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the warehouse table ``name`` lives under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

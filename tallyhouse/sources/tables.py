@@ -24,6 +24,7 @@ def require_absolute(location: str) -> str:
 
 
 def join_location(root: str, relative: str) -> str:
+    """``root`` (absolute path or URI) joined with a relative path."""
     return require_absolute(root).rstrip("/") + "/" + relative.lstrip("/")
 
 
