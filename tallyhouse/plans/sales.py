@@ -270,3 +270,44 @@ def late_feed_deliveries(spark: SparkSession, folder: str, days: int = 1) -> Dat
         F.count_distinct(F.when(late, F.col("Orderid"))).alias("late_orders"),
         F.sum(F.when(late, F.col("SalesTotal").cast("double"))).alias("late_sales"),
     )
+
+
+FEED_LATENCY_COUNTS_SQL = """
+WITH firsts AS (SELECT Orderid, MIN(CAST(OrderDate AS DATE)) AS ordered, MIN(CAST(arrived_at AS DATE)) AS arrived
+                FROM order_feed GROUP BY Orderid)
+SELECT CAST(date_trunc('month', ordered) AS DATE) AS order_month, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE datediff('day', ordered, arrived) > 1) AS late_orders,
+       CAST(MAX(datediff('day', ordered, arrived)) AS INTEGER) AS max_days
+FROM firsts GROUP BY 1
+"""
+
+
+def feed_delivery_latency(spark: SparkSession, folder: str, late_days: int = 1) -> DataFrame:
+    """Per order month: orders, late orders and the spread of days to first arrival in the feed.
+
+    An order's latency is the number of calendar days from its order date to
+    its first arrival in the order feed (redeliveries do not count again).
+    The median, 90th and 99th percentiles come from an approximate quantile
+    sketch that merges partial results, so a busy month never gathers its
+    orders in one task; the maximum and the counts are exact.
+    """
+    feed = read_table(spark, folder, "order_feed")
+    firsts = feed.groupBy("Orderid").agg(
+        F.min(F.to_date("OrderDate")).alias("ordered"), F.min(F.to_date("arrived_at")).alias("arrived")
+    )
+    latency = F.datediff("arrived", "ordered")
+    per_month = firsts.groupBy(F.trunc("ordered", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(latency > F.lit(late_days)).alias("late_orders"),
+        F.max(latency).alias("max_days"),
+        F.percentile_approx(latency, [0.5, 0.9, 0.99], 10_000).alias("_th_q"),
+    )
+    return per_month.select(
+        "order_month",
+        "orders",
+        "late_orders",
+        "max_days",
+        F.col("_th_q")[0].alias("p50_days"),
+        F.col("_th_q")[1].alias("p90_days"),
+        F.col("_th_q")[2].alias("p99_days"),
+    )

@@ -72,3 +72,24 @@ def test_reports_on_odd_rows(spark, data_root, job, sql):
 def test_matches_duckdb_on_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_feed_latency_counts_and_quantile_ranks(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    out = sales.feed_delivery_latency(spark, folder)
+    assert_same_rows(out.select("order_month", "orders", "late_orders", "max_days"),
+                     duck(folder, sales.FEED_LATENCY_COUNTS_SQL))
+    exact = duck(folder, """
+        WITH firsts AS (SELECT Orderid, MIN(CAST(OrderDate AS DATE)) AS ordered,
+                               MIN(CAST(arrived_at AS DATE)) AS arrived FROM order_feed GROUP BY Orderid)
+        SELECT CAST(date_trunc('month', ordered) AS DATE) AS m, datediff('day', ordered, arrived) AS d FROM firsts
+    """)
+    months = exact["m"].map(lambda v: v.date() if hasattr(v, "date") else v)
+    for row in out.collect():
+        days = sorted(exact[months == row["order_month"]]["d"].tolist())
+        n = len(days)
+        for p, got in ((0.5, row["p50_days"]), (0.9, row["p90_days"]), (0.99, row["p99_days"])):
+            at_most = sum(1 for d in days if d <= got) / n
+            below = sum(1 for d in days if d < got) / n
+            assert below <= p + 1 / n and at_most >= p - 1 / n, (row["order_month"], p, got)
