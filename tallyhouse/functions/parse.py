@@ -22,8 +22,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Decimal or exponent notation: 12, 12., 12.5, .5, 1e2, -3.4E-5.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # yyyy-MM-dd, optionally followed by HH:mm:ss after a blank (or a T).
-DATE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-DATE_TIME_SPACE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TIME_SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,25 +62,15 @@ def parse_timestamp(c: Column | str, allow_t: bool = True) -> Column:
     """``timestamp_ntz`` from ``yyyy-MM-dd[ HH:mm:ss]`` text naming a real moment.
 
     A date alone means midnight.  With ``allow_t`` the ISO ``T`` separator is
-    also accepted.  Impossible dates (February 30) and times (25:00,
-    seconds 60) give NULL.  The result has no time zone, so it does not
-    depend on the session's zone.
+    also accepted.  The pattern check admits only these exact shapes; the
+    cast then rejects impossible dates (February 30) and times (24:00,
+    seconds 60) by giving NULL.  Year 0000 is refused.  The result has no
+    time zone, so it does not depend on the session's zone.
     """
     t = cleaned(c)
     pattern = DATE_TIME_PATTERN if allow_t else DATE_TIME_SPACE_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-
-    def clock(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
-
-    hours, minutes, seconds = clock(4), clock(5), clock(6)
-    valid_clock = (hours < 24) & (minutes < 60) & (seconds < 60)
-    stamp = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hours, minutes, seconds
-    )
-    return F.when(t.rlike(pattern) & valid_clock, stamp)
+    shaped = t.rlike(pattern) & (F.substring(t, 1, 4) != F.lit("0000"))
+    return F.when(shaped, t.try_cast("timestamp_ntz"))
 
 
 def fails(text: Column | str, parsed: Column) -> Column:

@@ -51,12 +51,13 @@ number_like = st.one_of(
 )
 time_like = st.one_of(
     st.from_regex(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?", fullmatch=True),
-    st.sampled_from(["2024-02-30 10:00:00", "11/07/2024 0:00", "2024-02-29", " 2023-01-01 00:00:00 "]),
+    st.sampled_from(["2024-02-30 10:00:00", "11/07/2024 0:00", "2024-02-29", " 2023-01-01 00:00:00 ",
+                     "0000-01-01", "0000-06-15 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60"]),
     st.none(),
 )
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(numbers=st.lists(number_like, min_size=1, max_size=200), times=st.lists(time_like, min_size=1, max_size=200))
 def test_parsers_follow_the_rules(spark, numbers, times):
     df = spark.createDataFrame([(n,) for n in numbers], "t string")
