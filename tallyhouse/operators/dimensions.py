@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.parse import parse_long
+from tallyhouse.functions.parse import parse_long, within_length
 from tallyhouse.operators.keys import with_dense_keys
 from tallyhouse.sources.loads import first_failure
 
@@ -95,7 +95,7 @@ def split_by_limits(df: DataFrame, limits: Mapping[str, int], required: list[str
     first failing column.
     """
     checks = [(c, F.col(c).isNull()) for c in (required or [])]
-    checks += [(c, F.coalesce(F.length(c) > F.lit(n), F.lit(False))) for c, n in limits.items()]
+    checks += [(c, ~within_length(c, n)) for c, n in limits.items()]
     flagged = df.withColumn("reject_reason", first_failure(checks))
     accepted = flagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = flagged.where(F.col("reject_reason").isNotNull())

@@ -223,3 +223,17 @@ def test_bucketed_copy_spreads_files_when_large(spark, medium):
     files = out.select("_metadata.file_path").distinct().count()
     assert files > 4
     assert out.count() == lines.count()
+
+
+def test_violation_reports_and_refusal(spark):
+    from tallyhouse.operators import constraints
+
+    # made-up extract rows with a NULL and an over-long value
+    df = spark.createDataFrame([("abc", None), ("abcdef", 1)], "name string, qty bigint")
+    nulls = {r["column_name"]: r["null_rows"] for r in constraints.null_counts(df, ["name", "qty"]).collect()}
+    assert nulls == {"name": 0, "qty": 1}
+    lengths = constraints.over_length_counts(df, {"name": 4})
+    assert [tuple(r) for r in lengths.collect()] == [("name", 4, 1)]
+    with pytest.raises(constraints.ConstraintViolation, match="name=1"):
+        constraints.require_no_violations(lengths, "over_limit_rows", "values too long")
+    constraints.require_no_violations(constraints.null_counts(df, ["name"]), "null_rows", "required values missing")
