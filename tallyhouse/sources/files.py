@@ -54,7 +54,10 @@ def file_inventory(spark: SparkSession, root: str, partition_column: str | None
     if partition_column is None:
         return listing.withColumn("partition_value", F.lit(None).cast("string"))
     raw = F.regexp_extract("path", f"/{partition_column}=([^/]*)/", 1)
-    value = F.when(raw == F.lit(NULL_PARTITION), F.lit(None)).otherwise(F.url_decode(raw))
+    # Folder names escape special characters as %XX but leave '+' alone, so
+    # '+' is protected from being decoded as a blank.
+    decoded = F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
+    value = F.when(raw == F.lit(NULL_PARTITION), F.lit(None)).otherwise(decoded)
     return listing.withColumn("partition_value", value)
 
 

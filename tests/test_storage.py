@@ -237,3 +237,15 @@ def test_violation_reports_and_refusal(spark):
     with pytest.raises(constraints.ConstraintViolation, match="name=1"):
         constraints.require_no_violations(lengths, "over_limit_rows", "values too long")
     constraints.require_no_violations(constraints.null_counts(df, ["name"]), "null_rows", "required values missing")
+
+
+def test_file_inventory_decodes_folder_names(spark):
+    from tallyhouse.sources import files
+
+    ws = open_workspace(spark, "inventory_names")
+    # made-up partition values with characters that folder names escape
+    rows = [(1, "a+b"), (2, "x/y"), (3, "50%"), (4, " Male "), (5, None)]
+    df = spark.createDataFrame(rows, "id bigint, g string")
+    files.write_csv(df, ws.path("out"), partition_by=["g"])
+    got = {r[0] for r in files.file_inventory(spark, ws.path("out"), "g").select("partition_value").collect()}
+    assert got == {"a+b", "x/y", "50%", " Male ", None}
