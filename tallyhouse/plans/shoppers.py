@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import open_workspace, read_table
+from tallyhouse.session import Workspace, open_workspace, read_table
 from tallyhouse.sources import files
 
 
@@ -181,23 +181,34 @@ FROM shopper_profiles
 """
 
 
-def shopper_profile_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean shoppers and publish them as a managed table, header-less CSV and Parquet.
+def publish_shoppers(spark: SparkSession, folder: str, ws: Workspace) -> dict[str, str]:
+    """Write the cleaned shoppers to a managed table, a header-less CSV and a Parquet folder.
 
     The cleaned rows are computed once into the managed table; the CSV and
-    Parquet copies are written from that table, so the cleaning shuffle
-    runs once.  Returns the managed table.
+    Parquet copies are written from that table, so the cleaning shuffle runs
+    once.  Returns the table name and the two folders.
     """
-    ws = open_workspace(spark, "shopper_publish")
     rows = cleaned_shoppers(shopper_profiles(spark, folder)).withColumnRenamed(
         "Annual_Income_k", "Annual_Income"
     )
-    table = ws.table("mall_customers")
-    rows.write.mode("overwrite").saveAsTable(table)
-    published = spark.table(table)
-    files.write_csv(published, ws.path("exports", "mall_customers_csv"))
-    files.write_parquet(published, ws.path("exports", "mall_customers_parquet"))
-    return published
+    out = {
+        "table": ws.table("mall_customers"),
+        "csv": ws.path("exports", "mall_customers_csv"),
+        "parquet": ws.path("exports", "mall_customers_parquet"),
+    }
+    rows.write.mode("overwrite").saveAsTable(out["table"])
+    published = spark.table(out["table"])
+    files.write_csv(published, out["csv"])
+    files.write_parquet(published, out["parquet"])
+    return out
+
+
+def shopper_profile_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean shoppers and publish them as a managed table, header-less CSV and Parquet.
+
+    Returns the managed table (see :func:`publish_shoppers`).
+    """
+    return spark.table(publish_shoppers(spark, folder, open_workspace(spark, "shopper_publish"))["table"])
 
 
 INLINE_PEOPLE = [("Alice", 34), ("Bob", 45), ("Cathy", 29)]

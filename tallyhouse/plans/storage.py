@@ -246,18 +246,28 @@ def export_shoppers_by_genre(spark: SparkSession, folder: str, path: str) -> Non
     files.write_csv(shoppers, path, partition_by=["Genre"])
 
 
+def write_exports(spark: SparkSession, folder: str, ws) -> dict[str, str]:
+    """Write the three exports into ``ws``; returns their folders by name."""
+    paths = {
+        "feed_csv": ws.path("feed_csv"),
+        "feed_parquet": ws.path("feed_parquet"),
+        "shoppers_by_genre": ws.path("shoppers_by_genre"),
+    }
+    feed = read_table(spark, folder, "order_feed")
+    files.write_csv(feed, paths["feed_csv"])
+    files.write_parquet(feed, paths["feed_parquet"])
+    export_shoppers_by_genre(spark, folder, paths["shoppers_by_genre"])
+    return paths
+
+
 def table_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Export the order feed as CSV and Parquet and the shoppers as CSV split by Genre.
 
     Returns the shopper export read back from its root, Genre recovered
     from the folder names.
     """
-    ws = open_workspace(spark, "exports")
-    feed = read_table(spark, folder, "order_feed")
-    files.write_csv(feed, ws.path("feed_csv"))
-    files.write_parquet(feed, ws.path("feed_parquet"))
-    export_shoppers_by_genre(spark, folder, ws.path("shoppers_by_genre"))
-    return files.read_csv(spark, ws.path("shoppers_by_genre"), StructType.fromDDL(SHOPPER_EXPORT_SCHEMA))
+    paths = write_exports(spark, folder, open_workspace(spark, "exports"))
+    return files.read_csv(spark, paths["shoppers_by_genre"], StructType.fromDDL(SHOPPER_EXPORT_SCHEMA))
 
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:

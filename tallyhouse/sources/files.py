@@ -14,11 +14,27 @@ from pyspark.sql.types import StructType
 
 # Spark's folder name for a NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Timestamp text in CSV exports keeps microseconds (Spark's default keeps
+# milliseconds only), so exports read back unchanged.
+CSV_TIMESTAMP_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the CSV folder at ``path`` with ``df``, without a header line."""
-    writer = df.write.mode("overwrite").option("header", "false")
+    """Replace the CSV folder at ``path`` with ``df``, without a header line.
+
+    Leading and trailing blanks of values are written as they are (Spark's
+    CSV writer trims them unless told not to).
+    """
+    writer = (
+        df.write.mode("overwrite")
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**CSV_TIMESTAMP_OPTIONS)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -26,7 +42,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a header-less CSV export with its schema."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return spark.read.schema(schema).option("header", "false").options(**CSV_TIMESTAMP_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -119,3 +119,15 @@ def test_quarantine_with_nothing_to_set_aside(spark):
     tables = loads.load_with_quarantine(ws, rows, conv, reason, name="clean")
     assert spark.table(tables.loaded).count() == 2
     assert spark.table(tables.quarantined).count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_published_copies_read_back_whole(spark, data_root, folder_name):
+    from tallyhouse.session import open_workspace
+    from tallyhouse.sources import files
+
+    folder = f"{data_root}/{folder_name}"
+    out = shoppers.publish_shoppers(spark, folder, open_workspace(spark, "publish_test"))
+    table = spark.table(out["table"])
+    for back in (files.read_csv(spark, out["csv"], table.schema), spark.read.parquet(out["parquet"])):
+        assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()

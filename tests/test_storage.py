@@ -249,3 +249,14 @@ def test_file_inventory_decodes_folder_names(spark):
     files.write_csv(df, ws.path("out"), partition_by=["g"])
     got = {r[0] for r in files.file_inventory(spark, ws.path("out"), "g").select("partition_value").collect()}
     assert got == {"a+b", "x/y", "50%", " Male ", None}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_feed_exports_read_back_whole(spark, data_root, folder_name):
+    from tallyhouse.sources import files
+
+    folder = f"{data_root}/{folder_name}"
+    feed = read_table(spark, folder, "order_feed")
+    paths = storage.write_exports(spark, folder, open_workspace(spark, "exports_test"))
+    for back in (files.read_csv(spark, paths["feed_csv"], feed.schema), spark.read.parquet(paths["feed_parquet"])):
+        assert back.exceptAll(feed).isEmpty() and feed.exceptAll(back).isEmpty()
