@@ -3,7 +3,7 @@
 ``order_book`` is the warehouse table (``ordernum, quan, price, surkey``)
 and ``order_stage`` the incoming extract (``ORDERNUMBER,
 QUANTITYORDERED, PRICEEACH, Surrogatekey``).  The jobs change the book
-the way the warehouse scripts do: plain appends by position, appends with
+the way a warehouse load does: plain appends by position, appends with
 generated identity keys, type 1 overwrites, type 2 appends of changed rows,
 a MERGE on the surrogate key and a MERGE on the order number that stamps
 updated rows.  Jobs that only rewrite the book declare it as a stored table
@@ -194,7 +194,7 @@ FROM order_book b JOIN order_stage s ON b.surkey = s.Surrogatekey AND b.quan <>
 
 
 def scd2_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Type 2 as scripted: append a staged row per changed book row; old rows stay."""
+    """Type 2 in its plain form: append a staged row per changed book row; old rows stay."""
     table = _stored_book(spark, folder, "scd2")
     new_rows = changes.scd2_new_rows(
         spark.table(table),

@@ -1,7 +1,7 @@
 """End-to-end warehouse runs: staging to target, and the date dimension.
 
-:func:`warehouse_stage_to_target_load` runs the whole warehouse script
-as one job over the stored tables of its workspace:
+:func:`warehouse_stage_to_target_load` runs a whole staging-to-target
+warehouse load as one job over the stored tables of its workspace:
 
 1. the landing text is converted and its convertible rows staged
    (rows that do not convert are quarantined, not loaded);
