@@ -333,14 +333,20 @@ def change_counts(history: History) -> DataFrame:
     * a DELETE removes the previous state's rows with its ids;
     * an UPDATE changes the previous state's rows with its ids whose name
       differs from the new one (each such row is one added and one removed);
-    * a RESTORE is the bag difference of the previous and the restored state,
-      the only case that needs whole states.
+    * a RESTORE, and a version stored in full after an expiry, is the bag
+      difference of its state and the previous one -- the only cases that
+      need whole states.
+
+    Each table's first version has no earlier state and counts 0 and 0.
     """
     v, acts = history.versions, history.rows
     # Path intervals of every version, found once and shared below.
     intervals = materialise(path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))))
+    first = v.groupBy(TABLE).agg(F.min(VERSION).alias("_th_first"))
+    stored = v.where(F.col("stored_state")).select(TABLE, VERSION)
     inserted = (
         acts.where(F.col("action") == "add")
+        .join(stored, [TABLE, VERSION], "left_anti")
         .groupBy(TABLE, VERSION)
         .agg(F.count(F.lit(1)).alias("rows_added"))
         .withColumn("rows_removed", F.lit(0).cast("bigint"))
@@ -366,36 +372,38 @@ def change_counts(history: History) -> DataFrame:
         F.col("n").alias("rows_removed"),
     )
 
-    restores = v.where(F.col("operation").eqNullSafe(F.lit(RESTORE)) & ~F.col("stored_state")).select(
-        TABLE, VERSION, "restore_version"
-    )
-    wanted = restores.select(TABLE, (F.col(VERSION) - 1).alias("q")).unionByName(
-        restores.select(TABLE, F.col("restore_version").alias("q"))
+    # Versions whose change needs whole states: restores, and stored states
+    # that have a readable previous version.
+    restore = F.col("operation").eqNullSafe(F.lit(RESTORE)) & ~F.col("stored_state")
+    later_stored = F.col("stored_state") & (F.col(VERSION) > F.col("_th_first"))
+    whole = v.join(first, TABLE).where(restore | later_stored).select(TABLE, VERSION)
+    wanted = whole.select(TABLE, F.col(VERSION).alias("q")).unionByName(
+        whole.select(TABLE, (F.col(VERSION) - 1).alias("q"))
     ).distinct()
-    full = states(history, wanted, intervals=intervals).groupBy(TABLE, "q", "id", "name").agg(F.count(F.lit(1)).alias("c"))
-    as_restored = full.join(restores.withColumnRenamed("restore_version", "q"), [TABLE, "q"]).select(
-        TABLE, VERSION, "id", "name", "c"
+    full = states(history, wanted, intervals=intervals).groupBy(TABLE, "q", "id", "name").agg(
+        F.count(F.lit(1)).alias("c")
     )
-    as_before = full.join(restores.withColumn("q", F.col(VERSION) - 1).drop("restore_version"), [TABLE, "q"]).select(
+    as_now = full.join(whole.withColumn("q", F.col(VERSION)), [TABLE, "q"]).select(TABLE, VERSION, "id", "name", "c")
+    as_before = full.join(whole.withColumn("q", F.col(VERSION) - 1), [TABLE, "q"]).select(
         TABLE, VERSION, "id", "name", "c"
     )
-    restored = _bag_diff(as_restored, as_before)
+    restored = _bag_diff(as_now, as_before)
 
     deltas = inserted.unionByName(edited).unionByName(restored)
     per_version = deltas.groupBy(TABLE, VERSION).agg(
         F.sum("rows_added").cast("bigint").alias("rows_added"),
         F.sum("rows_removed").cast("bigint").alias("rows_removed"),
     )
-    headers = v.select(TABLE, VERSION, "committed_at", "operation", "stored_state")
+    headers = v.select(TABLE, VERSION, "committed_at", "operation").join(first, TABLE)
     joined = headers.join(per_version, [TABLE, VERSION], "left")
-    first_kept = F.col("stored_state")
+    is_first = F.col(VERSION) == F.col("_th_first")
     return joined.select(
         TABLE,
         VERSION,
         "committed_at",
         "operation",
-        F.when(first_kept, F.lit(0)).otherwise(F.coalesce("rows_added", F.lit(0))).cast("bigint").alias("rows_added"),
-        F.when(first_kept, F.lit(0)).otherwise(F.coalesce("rows_removed", F.lit(0))).cast("bigint").alias(
+        F.when(is_first, F.lit(0)).otherwise(F.coalesce("rows_added", F.lit(0))).cast("bigint").alias("rows_added"),
+        F.when(is_first, F.lit(0)).otherwise(F.coalesce("rows_removed", F.lit(0))).cast("bigint").alias(
             "rows_removed"
         ),
     )

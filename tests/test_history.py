@@ -180,6 +180,13 @@ def test_random_logs_match_replay(spark):
     with pytest.raises(hist.ExpiredVersionError):
         hist.require_readable(bases, every)
 
+    kept_changes = {(r["table_name"], r["version"]): (r["rows_added"], r["rows_removed"])
+                    for r in hist.change_counts(kept).collect()}
+    base_of = {r["table_name"]: r["base"] for r in bases.collect()}
+    for (t, v), got_change in kept_changes.items():
+        want_change = (0, 0) if v == base_of[t] else expected[(t, v)]
+        assert got_change == want_change, (t, v)
+
 
 def test_malformed_restore_is_reported(spark):
     # made-up log whose restore names a later version
