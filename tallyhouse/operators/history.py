@@ -339,6 +339,8 @@ def change_counts(history: History) -> DataFrame:
 
     Each table's first version has no earlier state and counts 0 and 0.
     """
+    # The version headers feed every branch below; computed once.
+    history = History(materialise(history.versions), history.rows)
     v, acts = history.versions, history.rows
     # Path intervals of every version, found once and shared below.
     intervals = materialise(path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))))
