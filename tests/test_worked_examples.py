@@ -45,3 +45,29 @@ def test_age_flag(spark, folder):
     spark.createDataFrame(rows, SHOPPERS).write.parquet(f"{folder}/shopper_profiles.parquet")
     flags = {r["CustomerID"]: r["alias_name"] for r in shoppers.shopper_age_flag(spark, folder).collect()}
     assert flags == {1: 1, 2: None, 3: 0, 4: None}
+
+
+@pytest.fixture
+def book_folder(spark, folder):
+    # made-up book (1, 10), (2, 20), (3, 30) and stage (1, 11), (2, NULL), (4, 40), keyed by surrogate key
+    book = [(100 + k, q, 1.0, k) for k, q in [(1, 10), (2, 20), (3, 30)]]
+    stage = [(100 + k, q, 2.0, k) for k, q in [(1, 11), (2, None), (4, 40)]]
+    spark.createDataFrame(book, "ordernum bigint, quan bigint, price double, surkey bigint").write.parquet(
+        f"{folder}/order_book.parquet"
+    )
+    spark.createDataFrame(
+        stage, "ORDERNUMBER bigint, QUANTITYORDERED bigint, PRICEEACH double, Surrogatekey bigint"
+    ).write.parquet(f"{folder}/order_stage.parquet")
+    return folder
+
+
+def _key_quan(df):
+    return sorted(((r["surkey"], r["quan"]) for r in df.collect()), key=lambda t: (t[0], t[1] is not None, t[1]))
+
+
+def test_type1_type2_and_merge(spark, book_folder):
+    from tallyhouse.plans import book
+
+    assert _key_quan(book.scd1_update(spark, book_folder)) == [(1, 11), (2, None), (3, 30)]
+    assert _key_quan(book.scd2_insert(spark, book_folder)) == [(1, 10), (1, 11), (2, 20), (3, 30)]
+    assert _key_quan(book.merge_upsert(spark, book_folder)) == [(1, 11), (2, None), (3, 30), (4, 40)]
