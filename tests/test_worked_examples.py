@@ -94,3 +94,17 @@ def test_stream_picks_up_five_appended_batches(spark, folder):
     copied = spark.read.parquet(ws.path("sink"))
     assert copied.count() == 12
     assert copied.where("Name = 'joe'").count() == 5
+
+
+def test_date_dimension_spans_the_order_dates(spark, folder):
+    import datetime
+
+    from tallyhouse.plans import warehouse
+
+    # made-up order lines on the first and last day of a one-year span
+    schema = "ORDERNUMBER bigint, ORDERLINENUMBER int, ORDERDATE timestamp_ntz"
+    rows = [(1, 1, datetime.datetime(2024, 12, 2, 9, 0)), (2, 1, datetime.datetime(2025, 12, 2, 17, 30))]
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/order_lines.parquet")
+    days = warehouse.date_dimension(spark, folder)
+    keys = sorted(r["DateKey"] for r in days.select("DateKey").collect())
+    assert len(keys) == 366 and keys[0] == 20241202 and keys[-1] == 20251202
