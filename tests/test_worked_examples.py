@@ -108,3 +108,23 @@ def test_date_dimension_spans_the_order_dates(spark, folder):
     days = warehouse.date_dimension(spark, folder)
     keys = sorted(r["DateKey"] for r in days.select("DateKey").collect())
     assert len(keys) == 366 and keys[0] == 20241202 and keys[-1] == 20251202
+
+
+def test_unique_declaration_recorded_only_without_repeats(spark):
+    from tallyhouse.operators import catalog, constraints
+    from tallyhouse.session import open_workspace
+
+    ws = open_workspace(spark, "unique_test")
+    # made-up order numbers, one repeated
+    schema = "ordernum bigint, quan bigint"
+    clean = catalog.store(ws, "clean", spark.createDataFrame([(1, 1), (2, 1)], schema))
+    dirty = catalog.store(ws, "dirty", spark.createDataFrame([(1, 1), (1, 2), (None, 3), (None, 4)], schema))
+
+    def declared(table):
+        return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("unique_key")
+
+    assert constraints.declare_unique(spark, clean, ["ordernum"]).count() == 0
+    assert declared(clean) == "ordernum"
+    repeats = {r["ordernum"]: r["row_count"] for r in constraints.declare_unique(spark, dirty, ["ordernum"]).collect()}
+    assert repeats == {1: 2, None: 2}
+    assert declared(dirty) is None
