@@ -141,7 +141,7 @@ def _sharing_sets(sets: DataFrame) -> DataFrame:
     def keys_of(rows: pa.RecordBatch) -> np.ndarray:
         return _cells(*_shingle_sets(rows.column("text")))[0]
 
-    def use(rows: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+    def use(rows: pa.RecordBatch, counts: np.ndarray, _: int) -> pa.RecordBatch:
         hashes, first = _shingle_sets(rows.column("text"))
         cells, holders = _cells(hashes, first)
         cells, holders = cells[counts > 1], holders[counts > 1]
@@ -230,6 +230,23 @@ def _open_pairs(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFr
     return tasks.groupBy("task").applyInArrow(_search_cells, "a long, b long").distinct()
 
 
+def _components(texts: DataFrame) -> DataFrame:
+    """``(set_id, component)`` of the sets that link with another one."""
+    distinct = _with_sets(texts, "text").where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text").alias("text"))
+    sets = _sharing_sets(distinct)
+    members = sets.select("set_id", F.explode("cells").alias("cell"))
+    links = _linked(_first_pairs(members), sets)
+    more = _linked(_open_pairs(members, sets, links), sets)
+    return connected_components(links.union(more)).select(F.col("id").alias("set_id"), "component")
+
+
+def _grouped(docs: DataFrame, text: str) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``component`` of every row; NULL stands for a text without words."""
+    profile = stored(_with_sets(docs.select("doc_id", F.col(text).alias("text")), "text").drop("text"))
+    labels = _components(docs.select(F.col(text).alias("text")))
+    return profile.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -239,24 +256,33 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     with nothing; repeated rows link with each other; a NULL ``doc_id`` is
     never the smallest.  An empty table gives an empty table.
     """
-    profile = stored(_with_sets(docs.select("doc_id", F.col(text).alias("text")), "text").drop("text"))
-    labels = _components(docs.select(F.col(text).alias("text")))
-    named = profile.where("set_id IS NOT NULL").join(labels, "set_id", "left")
-    group = F.coalesce("component", "set_id").alias("component")
-    smallest = named.groupBy(group).agg(F.min("doc_id").alias("component_id"))
-    linked = named.select("doc_id", "n_shingles", group).join(smallest, "component")
-    alone = profile.where("set_id IS NULL").withColumn("component_id", F.col("doc_id"))
-    return linked.select("doc_id", "n_shingles", "component_id").union(alone.select("doc_id", "n_shingles", "component_id"))
+    grouped = _grouped(docs, text)
+    named = grouped.where("component IS NOT NULL")
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = named.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+    alone = grouped.where("component IS NULL")
+    return linked.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _components(texts: DataFrame) -> DataFrame:
-    """``(set_id, component)`` of the sets that link with another one."""
-    distinct = _with_sets(texts, "text").where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text").alias("text"))
-    sets = _sharing_sets(distinct)
-    members = sets.select("set_id", F.explode("cells").alias("cell"))
-    links = _linked(_first_pairs(members), sets)
-    more = _linked(_open_pairs(members, sets, links), sets)
-    return connected_components(links.union(more)).select(F.col("id").alias("set_id"), "component")
+def without_near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Of rows with that ``doc_id`` one is kept.  Texts without words are all
+    kept, as they are no duplicates of anything.  Columns stay as they are.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "set_id")
+    chosen = _grouped(docs, text).where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first"))
+    chosen = chosen.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.set_id").alias("_set_id"))
+    wordless = ~F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # The table's own columns travel in a struct, so that none can clash with those added here.
+    rows = docs.where(~wordless).select(
+        "doc_id", F.col(text).alias("text"), F.struct(*[c for c in docs.columns if c != text]).alias("row")
+    )
+    sets = _with_sets(rows, "text")
+    matches = (sets["set_id"] == chosen["_set_id"]) & sets["doc_id"].eqNullSafe(chosen["_doc_id"])
+    kept = sets.join(chosen, matches, "left_semi").dropDuplicates(["set_id", "doc_id"])
+    columns = [F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns]
+    return kept.select(columns).union(docs.where(wordless))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,10 +100,10 @@ def _views(column: pa.Array) -> Iterator[pa.Buffer]:
 def map_with_counts(
     packs: DataFrame,
     keys_of: Callable[[pa.RecordBatch], np.ndarray],
-    use: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    use: Callable[[pa.RecordBatch, np.ndarray, int], pa.RecordBatch],
     schema: T.StructType | str,
 ) -> DataFrame:
-    """Apply ``use(rows, counts)`` to each pack, where ``counts`` belongs to the keys of its rows.
+    """Apply ``use(rows, counts, pack)`` to each pack, where ``counts`` belongs to the keys of its rows.
 
     ``keys_of(rows)`` derives the 64-bit keys of a pack's rows, repeats
     included; ``counts`` tells for each of them how often the key occurs
@@ -141,7 +141,7 @@ def map_with_counts(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, answer in zip(batch.column("rows"), batch.column("answers"), strict=True):
+            for pack_id, rows, answer in zip(*map(batch.column, ("pack", "rows", "answers")), strict=True):
                 rows = unpacked(rows.as_buffer())
                 keys, where = np.unique(keys_of(rows), return_inverse=True)
                 counts = np.zeros(len(keys), np.uint8)
@@ -149,6 +149,6 @@ def map_with_counts(
                     counts[_asked(keys, buckets)[0]] = np.frombuffer(
                         b"".join(x["counts"] for x in answer.as_py()), np.uint8
                     )
-                yield use(rows, counts[where])
+                yield use(rows, counts[where], pack_id.as_py())
 
-    return packs.select("pack", "rows").join(answers, "pack", "left").drop("pack").mapInArrow(apply, schema)
+    return packs.select("pack", "rows").join(answers, "pack", "left").mapInArrow(apply, schema)

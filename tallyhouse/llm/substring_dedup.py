@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
         words = find_words(data, bounds)
         return window_hashes(span_hashes(data, words.starts, words.ends), window)[whole_windows(words, window)]
 
-    def cut(rows: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+    def cut(rows: pa.RecordBatch, counts: np.ndarray, _: int) -> pa.RecordBatch:
         column = rows.column(text)
         data, bounds = text_bytes(column)
         words = find_words(data, bounds)

@@ -174,6 +174,31 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def byte_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit value for each byte, to build hashes of byte runs from."""
+    return _BYTE_VALUES[data]
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each of ``starts`` to ``ends``; ``starts`` ascend, runs may overlap.
+
+    Runs hold at most 65536 bytes.
+    """
+    out = np.empty(len(starts), np.uint64)
+    blocks = np.searchsorted(starts, np.arange(0, len(data) + _BLOCK, _BLOCK))
+    for k, (low, high) in enumerate(zip(blocks[:-1], blocks[1:], strict=True)):
+        if low == high:
+            continue
+        begin = k * _BLOCK
+        part = _BYTE_VALUES[data[begin : int(ends[low:high].max())]]
+        part *= _POWERS[: len(part)]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part, out=total[1:])
+        first = starts[low:high] - begin
+        out[low:high] = (total[ends[low:high] - begin] - total[first]) * _INVERSES[first]
+    return mix(out + (ends - starts).astype(np.uint64))
+
+
 def whole_windows(words: Words, width: int) -> np.ndarray:
     """Indexes of the words at which a window of ``width`` words of one row starts."""
     last = np.repeat(words.first[1:], words.counts)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.count_tree import CountTree
-from tallyhouse.llm.jaccard_join import document_near_duplicates, near_duplicates
+from tallyhouse.llm.jaccard_join import document_near_duplicates, near_duplicates, without_near_duplicates
 
 
 @pytest.mark.parametrize("which", ["odd_folder", "small", "medium"])
@@ -74,3 +74,14 @@ def test_tree_finds_every_pair_within_the_bound(size, seed):
         if 1.8 * np.minimum(points[a], points[b]).sum() >= 0.8 * (total[a] + total[b]) - 1e-6
     }
     assert got == want and len(one) == len(got)
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame(
+        [(5, text, 1), (4, text, 2), (4, text, 2), (None, text, 3), (None, None, 4), (None, "", 5), (9, "other", 6), (8, "OTHER", 7)],
+        "doc_id int, text string, set_id int",
+    )
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["set_id"] for r in kept.collect()) == [2, 4, 5, 7]
