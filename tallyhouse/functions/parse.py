@@ -18,12 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain integer: optional sign, then digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal or exponent notation: 12, 12., 12.5, .5, 1e2, -3.4E-5.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # yyyy-MM-dd, optionally followed by HH:mm:ss after a blank (or a T).
-DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-DATE_TIME_SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+DATE_TIME_SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +55,8 @@ def parse_double(c: Column | str) -> Column:
     convert.
     """
     t = cleaned(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_timestamp(c: Column | str, allow_t: bool = True) -> Column:

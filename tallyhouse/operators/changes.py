@@ -182,4 +182,6 @@ def merge_upsert(
     new = src.join(target, src[key] == target[target_key], "left_anti").select(
         *[F.col(f"_th_s_{c}").alias(c) for c in target.columns]
     )
-    return kept.unionByName(new)
+    # A NULL key matches nothing, so its source rows are inserted as they are.
+    unkeyed = source.where(F.col(source_key).isNull()).select(*[F.col(mapping[c]).alias(c) for c in target.columns])
+    return kept.unionByName(new).unionByName(unkeyed)

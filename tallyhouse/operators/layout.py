@@ -52,8 +52,7 @@ def clustered(df: DataFrame, column: str, files: int, null_share: float = 0.0) -
     null_files = max(1, math.ceil(files * null_share)) if null_share > 0 else 1
     value_files = max(1, files - (null_files if null_share > 0 else 0))
     values = df.where(c.isNotNull()).repartitionByRange(value_files, c).sortWithinPartitions(c)
-    nulls = df.where(c.isNull())
-    nulls = nulls.repartition(null_files) if null_files > 1 else nulls.coalesce(1)
+    nulls = df.where(c.isNull()).repartition(null_files)
     return values.unionByName(nulls)
 
 

@@ -241,7 +241,7 @@ def merge_with_audit_time(
     with new keys above the book's largest and a NULL ``updated_at``.  The
     book gains the ``updated_at`` column before the merge is written back.
     """
-    stamp = (clock or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
+    stamp = clock or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None, microsecond=0)
     table = _attached_book(spark, folder, "merge_audit")
     catalog.add_column(spark, table, "updated_at", "timestamp_ntz")
     book = spark.table(table)

@@ -192,14 +192,14 @@ UNION ALL SELECT 'SalesTotal', COUNT(*) FILTER (WHERE SalesTotal IS NULL) FROM o
 
 
 def enforce_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """Null counts of the feed's required columns; the feed is written only if all are zero."""
+    """Null counts of the feed's required columns; fails, and writes nothing, unless all are zero."""
     feed = read_table(spark, folder, "order_feed")
     report = constraints.null_counts(feed, FEED_REQUIRED)
-    if report.where("null_rows > 0").isEmpty():
-        ws = open_workspace(spark, "feed_not_null")
-        table = ws.table("orders_feed")
-        spark.sql(f"CREATE TABLE {table} ({FEED_DECLARATION}) USING parquet")
-        catalog.append(spark, table, feed.select("Orderid", "OrderDate", "CustomerName", "SalesTotal"))
+    constraints.require_no_violations(report, "null_rows", "NULL in required columns")
+    ws = open_workspace(spark, "feed_not_null")
+    table = ws.table("orders_feed")
+    spark.sql(f"CREATE TABLE {table} ({FEED_DECLARATION}) USING parquet")
+    catalog.append(spark, table, feed.select("Orderid", "OrderDate", "CustomerName", "SalesTotal"))
     return report
 
 
