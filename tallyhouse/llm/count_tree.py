@@ -14,7 +14,7 @@ import numpy as np
 #: Points or boxes in a box.
 FANOUT = 16
 #: Searches that descend together.
-_TOGETHER = 512
+_TOGETHER = 32
 
 
 def _tiled(points: np.ndarray) -> np.ndarray:

@@ -8,9 +8,10 @@ expanded into all its pairs:
 2. The shingles of a set are dealt to groups by a hash, more groups than
    the shingles in which two linked sets of that size can differ.  Two
    linked sets therefore have a group in common that is exactly equal.
-   Sets that share such a group form a cell.
-3. Each set is compared with one other set of its cells.  That settles
-   most groups of near copies.
+   Sets that share such a group form a cell.  A set that shares fewer
+   groups than a link leaves equal links with nothing.
+3. In a few turns each set is compared with one set of its cells that it
+   is not connected to yet.  That settles most groups of near copies.
 4. In cells whose sets are not yet connected, the group counts are indexed
    in an R-tree (see :mod:`tallyhouse.llm.count_tree`), which bounds the
    overlap of sets and of whole boxes of sets.  Surviving pairs are
@@ -41,7 +42,9 @@ LEAST_SHARED = 80
 #: Coordinates of a count vector.
 DIMENSIONS = 64
 #: Sets of a cell that are indexed together; larger cells are searched in pairs of blocks.
-CELL_BLOCK = 4096
+CELL_BLOCK = 1024
+#: Turns of comparing with one other set, before whole cells are searched.
+TURNS = 4
 
 _SMALL = 64
 
@@ -90,10 +93,11 @@ def _groups(band: np.ndarray) -> np.ndarray:
 
 
 def _cells(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of each set, one for every filled group, and the number of the set.
+    """The cells of each set, one for every filled group, and their holders.
 
     A set near the top of its size band also joins cells of the next band,
-    where larger sets that may link with it are.
+    where larger sets that may link with it are.  Set ``k`` holds cells of
+    its own band as ``2 * k`` and cells of the next one as ``2 * k + 1``.
     """
     sizes = np.diff(first)
     own = np.searchsorted(_BANDS, sizes, side="right") - 1
@@ -111,10 +115,27 @@ def _cells(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
         holder = np.searchsorted(offset, filled, side="right") - 1
         name = mix((filled - offset[holder]).astype(np.uint64) << np.uint64(8) | band[holder].astype(np.uint64))
         cells.append(mix(_sums(spread, place, int(offset[-1]))[filled] ^ name))
-        holders.append(holder)
+        holders.append(2 * holder + step)
     return np.concatenate(cells), np.concatenate(holders)
 
 
+def _may_link(sizes: np.ndarray, holders: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Which holders share enough of their cells for a link in that band."""
+    filled = np.bincount(holders, minlength=2 * len(sizes))
+    common = np.bincount(holders[shared], minlength=2 * len(sizes))
+    top = _BANDS[np.searchsorted(_BANDS, np.maximum(sizes, 1), side="right")] - 1
+    largest = 100 * sizes // LEAST_SHARED
+    # Linked sets differ in at most a ninth of both sizes, and each difference changes one group.
+    differ = np.stack([sizes + np.minimum(largest, top), sizes + largest], axis=1).ravel() // 9
+    return common >= np.maximum(1, filled - differ)
+
+
+def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    sizes = np.diff(first)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    return mix(_sums(mix(hashes), rows, len(sizes)) + sizes.astype(np.uint64))
+
+
 def _with_sets(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``set_id``, a hash of the text's set of shingles (NULL for an empty set)."""
 
@@ -122,51 +143,55 @@ def _with_sets(docs: DataFrame, text: str) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch, text):
                 hashes, first = _shingle_sets(piece.column(text))
-                sizes = np.diff(first)
-                rows = np.repeat(np.arange(len(sizes)), sizes)
-                ids = mix(_sums(mix(hashes), rows, len(sizes)) + sizes.astype(np.uint64)).view(np.int64)
+                sizes, ids = np.diff(first), _set_ids(hashes, first).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns, pa.array(sizes), pa.array(ids, mask=sizes == 0)],
                     names=[*piece.schema.names, "n_shingles", "set_id"],
                 )
 
     added = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())]
-    schema = T.StructType([*docs.schema.fields, *added])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
-def _sharing_sets(sets: DataFrame) -> DataFrame:
-    """Of ``sets (set_id, text)``, those that share a cell: ``set_id``, ``cells``, ``counts`` and ``shingles``."""
+def _sharing_sets(texts: DataFrame) -> DataFrame:
+    """The sets of ``texts`` that may link with another one: ``set_id``, ``cells``, ``counts`` and ``shingles``."""
 
     def keys_of(rows: pa.RecordBatch) -> np.ndarray:
-        return _cells(*_shingle_sets(rows.column("text")))[0]
+        hashes, first = _shingle_sets(rows.column("text"))
+        return np.concatenate([_cells(hashes, first)[0], _set_ids(hashes, first)])
 
     def use(rows: pa.RecordBatch, counts: np.ndarray, _: int) -> pa.RecordBatch:
         hashes, first = _shingle_sets(rows.column("text"))
         cells, holders = _cells(hashes, first)
-        cells, holders = cells[counts > 1], holders[counts > 1]
+        # A cell that only copies of the set hold leads nowhere; counts beyond their bound may hide others.
+        counts, copies = counts[: len(cells)], counts[len(cells) :]
+        shared = (counts > copies[holders // 2]) | (counts == packs.MOST)
+        shared &= _may_link(np.diff(first), holders, shared)[holders]
+        cells, holders = cells[shared], holders[shared] // 2
         order = np.argsort(holders, kind="stable")
         cells, holders = cells[order].view(np.int64), holders[order]
         found = np.unique(holders)
         bounds = np.searchsorted(holders, np.append(found, len(first)))
         own = [hashes[first[k] : first[k + 1]] for k in found]
         vectors = [np.bincount((x % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS) for x in own]
-        return pa.RecordBatch.from_arrays(
+        out = pa.RecordBatch.from_arrays(
             [
-                rows.column("set_id").take(pa.array(found)),
+                pa.array(_set_ids(hashes, first)[found].view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(cells)),
                 pa.array([v.astype(np.int32).tobytes() for v in vectors], pa.binary()),
                 pa.array([x.tobytes() for x in own], pa.binary()),
             ],
             names=["set_id", "cells", "counts", "shingles"],
         )
+        return out.take(pa.array(np.unique(out.column("set_id"), return_index=True)[1]))
 
     schema = "set_id long, cells array<long>, counts binary, shingles binary"
-    return stored(packs.map_with_counts(packs.pack(sets, "text"), keys_of, use, schema))
+    found = packs.map_with_counts(packs.pack(texts, "text"), keys_of, use, schema)
+    return stored(found.dropDuplicates(["set_id"]))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs (a, b)`` of sets whose similarity reaches the bound."""
+    """The ``pairs (a, b, part)`` of sets whose similarity reaches the bound."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,18 +201,43 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 merged = np.sort(np.concatenate([one, other]))
                 both = int((merged[1:] == merged[:-1]).sum())
                 link[k] = 100 * both >= LEAST_SHARED * (len(merged) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(link))
+            yield batch.select(["a", "b", "part"]).filter(pa.array(link))
 
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
-    return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(run, "a long, b long"))
+    rows = pairs.join(one, "a").join(other, "b").select("a", "b", "part", "one", "other")
+    return stored(rows.mapInArrow(run, "a long, b long, part long"))
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members (cell, set_id)`` with ``part``, the component that ``links`` put the set in."""
+    label = connected_components(links).select(F.col("id").alias("set_id"), F.col("component").alias("part"))
+    return stored(members.join(label, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")))
 
 
-def _first_pairs(members: DataFrame) -> DataFrame:
-    """Each set of ``members (cell, set_id)`` with the set that is the smallest one in most of its cells."""
-    first = members.groupBy("cell").agg(F.min("set_id").alias("b"))
-    shared = members.join(first, "cell").where("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").count()
-    return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+def _proposed(rows: DataFrame, turn: int) -> DataFrame:
+    """For each set one with a smaller ``part``, the one picked this turn in most of its cells."""
+    pick = F.min_by(F.struct("set_id", "part"), F.xxhash64("set_id", F.lit(turn))).alias("other")
+    cells = rows.groupBy("cell").agg(pick, F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    shared = rows.join(cells, "cell").where("other.part < part")
+    shared = shared.groupBy(F.col("set_id").alias("a"), F.col("other").alias("b")).count()
+    return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select("a", "b.set_id", "b.part").toDF("a", "b", "part")
+
+
+def _settled(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect most sets of each group, one for a set and turn.
+
+    Sets with equal ``part`` are connected.  A linked set takes the smaller
+    part of its partner, so a group gathers in the part of one of its sets.
+    """
+    rows, links = members.withColumn("part", F.xxhash64("set_id", F.lit(0))), None
+    for turn in range(TURNS):
+        more = _linked(_proposed(rows, turn), sets)
+        links = more if links is None else links.union(more)
+        if turn + 1 < TURNS:
+            moved = more.select(F.col("a").alias("set_id"), F.col("part").alias("moved"))
+            rows = stored(rows.join(moved, "set_id", "left").select("cell", "set_id", F.coalesce("moved", "part").alias("part")))
+    return links
 
 
 def _search_cells(rows: pa.Table) -> pa.Table:
@@ -207,11 +257,8 @@ def _search_cells(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that may link, from the cells in which ``links`` leaves more than one component."""
-    label = connected_components(links).select(F.col("id").alias("set_id"), F.col("component").alias("part"))
-    rows = members.join(label, "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
-    rows = stored(rows)
+def _open_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that may link, from the cells of ``rows (cell, set_id, part)`` that hold more than one component."""
     open_cells = (
         rows.groupBy("cell")
         .agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size"))
@@ -227,17 +274,16 @@ def _open_pairs(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFr
         .join(sets.select("set_id", "counts"), "set_id")
     )
     tasks = placed.withColumn("task", F.pmod(F.xxhash64("cell", "block"), F.lit(1024)))
-    return tasks.groupBy("task").applyInArrow(_search_cells, "a long, b long").distinct()
+    return tasks.groupBy("task").applyInArrow(_search_cells, "a long, b long").distinct().withColumn("part", F.lit(0).cast("long"))
 
 
 def _components(texts: DataFrame) -> DataFrame:
     """``(set_id, component)`` of the sets that link with another one."""
-    distinct = _with_sets(texts, "text").where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("text").alias("text"))
-    sets = _sharing_sets(distinct)
+    sets = _sharing_sets(texts)
     members = sets.select("set_id", F.explode("cells").alias("cell"))
-    links = _linked(_first_pairs(members), sets)
-    more = _linked(_open_pairs(members, sets, links), sets)
-    return connected_components(links.union(more)).select(F.col("id").alias("set_id"), "component")
+    links = _settled(members, sets)
+    links = links.union(_linked(_open_pairs(_labelled(members, links), sets), sets))
+    return connected_components(links).select(F.col("id").alias("set_id"), "component")
 
 
 def _grouped(docs: DataFrame, text: str) -> DataFrame:
