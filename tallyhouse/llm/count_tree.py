@@ -13,8 +13,8 @@ import numpy as np
 
 #: Points or boxes in a box.
 FANOUT = 16
-#: Searches that descend together.
-_TOGETHER = 32
+#: Coordinates of the searches that descend together.
+_TOGETHER = 2048
 
 
 def _tiled(points: np.ndarray) -> np.ndarray:
@@ -40,13 +40,18 @@ class CountTree:
             corner, least = np.maximum.reduceat(corner, cuts), np.minimum.reduceat(least, cuts)
             self.levels.append((corner, least))
 
-    def pairs(self, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of points (by number, each once) whose sets may have a Jaccard similarity of ``share``."""
+    def pairs(self, share: float, parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of points (by number, each once) whose sets may have a Jaccard similarity of ``share``.
+
+        Pairs of points with equal ``parts`` are known to belong together and are left out.
+        """
         points, sizes = self.levels[0]
+        parts = self.order if parts is None else parts[self.order]
+        together = max(1, _TOGETHER // points.shape[1])
         firsts, seconds = [], []
-        for begin in range(0, len(points), _TOGETHER):
+        for begin in range(0, len(points), together):
             top = len(self.levels[-1][0])
-            query = np.repeat(np.arange(begin, min(begin + _TOGETHER, len(points))), top)
+            query = np.repeat(np.arange(begin, min(begin + together, len(points))), top)
             node = np.tile(np.arange(top), len(query) // top)
             for depth in reversed(range(len(self.levels))):
                 corner, least = self.levels[depth]
@@ -59,7 +64,7 @@ class CountTree:
                     query = np.repeat(query, FANOUT)
                     node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                     query, node = query[node < below], node[node < below]
-            once = query < node
+            once = (query < node) & (parts[query] != parts[node])
             firsts.append(self.order[query[once]])
             seconds.append(self.order[node[once]])
         return np.concatenate(firsts), np.concatenate(seconds)

@@ -39,10 +39,15 @@ from tallyhouse.session import read_table
 SHINGLE = 5
 #: Percentage of the union of two sets that their intersection must reach.
 LEAST_SHARED = 80
-#: Coordinates of a count vector.
+#: Least coordinates of a count vector; they double until one has at most ``MEAN_COUNT`` shingles on average.
 DIMENSIONS = 64
+MEAN_COUNT = 8
+#: Most coordinates that a search compares.
+SEARCHED = 1024
 #: Sets of a cell that are indexed together; larger cells are searched in pairs of blocks.
 CELL_BLOCK = 1024
+#: Sets that one search task holds, about.
+TASK_SETS = 20_000
 #: Turns of comparing with one other set, before whole cells are searched.
 TURNS = 4
 
@@ -153,6 +158,24 @@ def _with_sets(docs: DataFrame, text: str) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
+def _count_vector(shingles: np.ndarray) -> bytes:
+    """The number of shingles in each group, one byte each; larger sets are dealt to more groups.
+
+    Unrelated large sets would look alike in few groups.  As the numbers of
+    groups are multiples of each other, a vector folds to any shorter one.
+    """
+    groups = DIMENSIONS
+    while len(shingles) > MEAN_COUNT * groups:
+        groups *= 2
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
+
+
+def _points(vectors: list[bytes]) -> np.ndarray:
+    """Count vectors as rows of one length, that of the shortest or ``SEARCHED``."""
+    size = min(SEARCHED, *map(len, vectors))
+    return np.stack([np.frombuffer(v, np.uint8).reshape(-1, size).sum(axis=0, dtype=np.int32) for v in vectors])
+
+
 def _sharing_sets(texts: DataFrame) -> DataFrame:
     """The sets of ``texts`` that may link with another one: ``set_id``, ``cells``, ``counts`` and ``shingles``."""
 
@@ -173,12 +196,11 @@ def _sharing_sets(texts: DataFrame) -> DataFrame:
         found = np.unique(holders)
         bounds = np.searchsorted(holders, np.append(found, len(first)))
         own = [hashes[first[k] : first[k + 1]] for k in found]
-        vectors = [np.bincount((x % np.uint64(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS) for x in own]
         out = pa.RecordBatch.from_arrays(
             [
                 pa.array(_set_ids(hashes, first)[found].view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(cells)),
-                pa.array([v.astype(np.int32).tobytes() for v in vectors], pa.binary()),
+                pa.array([_count_vector(x) for x in own], pa.binary()),
                 pa.array([x.tobytes() for x in own], pa.binary()),
             ],
             names=["set_id", "cells", "counts", "shingles"],
@@ -190,6 +212,19 @@ def _sharing_sets(texts: DataFrame) -> DataFrame:
     return stored(found.dropDuplicates(["set_id"]))
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """``(cell, set_id, weight)`` of the cells that several sets hold.
+
+    Texts that share a passage share many cells.  Of the cells that the
+    same sets hold one is enough; its ``weight`` tells how many there were.
+    """
+    rows = sets.select("set_id", F.explode("cells").alias("cell"))
+    holders = [F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"holders_{k}") for k in (0, 1)]
+    cells = rows.groupBy("cell").agg(F.count("*").alias("size"), *holders).where("size > 1")
+    distinct = cells.groupBy("size", "holders_0", "holders_1").agg(F.min("cell").alias("cell"), F.count("*").alias("weight"))
+    return stored(rows.join(distinct.select("cell", "weight"), "cell"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs (a, b, part)`` of sets whose similarity reaches the bound."""
 
@@ -220,7 +255,7 @@ def _proposed(rows: DataFrame, turn: int) -> DataFrame:
     pick = F.min_by(F.struct("set_id", "part"), F.xxhash64("set_id", F.lit(turn))).alias("other")
     cells = rows.groupBy("cell").agg(pick, F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
     shared = rows.join(cells, "cell").where("other.part < part")
-    shared = shared.groupBy(F.col("set_id").alias("a"), F.col("other").alias("b")).count()
+    shared = shared.groupBy(F.col("set_id").alias("a"), F.col("other").alias("b")).agg(F.sum("weight").alias("count"))
     return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select("a", "b.set_id", "b.part").toDF("a", "b", "part")
 
 
@@ -236,23 +271,21 @@ def _settled(members: DataFrame, sets: DataFrame) -> DataFrame:
         links = more if links is None else links.union(more)
         if turn + 1 < TURNS:
             moved = more.select(F.col("a").alias("set_id"), F.col("part").alias("moved"))
-            rows = stored(rows.join(moved, "set_id", "left").select("cell", "set_id", F.coalesce("moved", "part").alias("part")))
+            rows = stored(rows.join(moved, "set_id", "left").withColumn("part", F.coalesce("moved", "part")).drop("moved"))
     return links
 
 
 def _search_cells(rows: pa.Table) -> pa.Table:
     """Pairs of sets of one cell and pair of blocks that may link and are not in one component yet."""
-    counts = np.frombuffer(b"".join(x.as_buffer() for x in rows.column("counts")), np.int32).reshape(-1, DIMENSIONS)
+    counts = rows.column("counts").to_pylist()
     ids, parts = rows.column("set_id").to_numpy(), rows.column("part").to_numpy()
     blocks, cells = rows.column("block").to_numpy(), rows.column("cell").to_numpy()
     order = np.lexsort((blocks, cells))
     cuts = np.flatnonzero(np.append(True, (np.diff(cells[order]) != 0) | (np.diff(blocks[order]) != 0)))
     found = []
     for at in np.split(order, cuts[1:]):
-        one, other = CountTree(counts[at]).pairs(LEAST_SHARED / 100)
-        one, other = at[one], at[other]
-        apart = parts[one] != parts[other]
-        found.append(np.sort(np.stack([ids[one[apart]], ids[other[apart]]], axis=1), axis=1))
+        one, other = CountTree(_points([counts[k] for k in at])).pairs(LEAST_SHARED / 100, parts[at])
+        found.append(np.sort(np.stack([ids[at[one]], ids[at[other]]], axis=1), axis=1))
     pairs = np.unique(np.concatenate(found), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -263,8 +296,9 @@ def _open_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
         rows.groupBy("cell")
         .agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size"))
         .where("least < most")
-        .select("cell", F.ceil(F.col("size") / CELL_BLOCK).cast("int").alias("blocks"))
+        .select("cell", "size", F.ceil(F.col("size") / CELL_BLOCK).cast("int").alias("blocks"))
     )
+    searched = open_cells.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = (
@@ -273,14 +307,14 @@ def _open_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
         .select("cell", "set_id", "part", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("block"))
         .join(sets.select("set_id", "counts"), "set_id")
     )
-    tasks = placed.withColumn("task", F.pmod(F.xxhash64("cell", "block"), F.lit(1024)))
+    tasks = placed.withColumn("task", F.pmod(F.xxhash64("cell", "block"), F.lit(1 + searched // TASK_SETS)))
     return tasks.groupBy("task").applyInArrow(_search_cells, "a long, b long").distinct().withColumn("part", F.lit(0).cast("long"))
 
 
 def _components(texts: DataFrame) -> DataFrame:
     """``(set_id, component)`` of the sets that link with another one."""
     sets = _sharing_sets(texts)
-    members = sets.select("set_id", F.explode("cells").alias("cell"))
+    members = _members(sets)
     links = _settled(members, sets)
     links = links.union(_linked(_open_pairs(_labelled(members, links), sets), sets))
     return connected_components(links).select(F.col("id").alias("set_id"), "component")
