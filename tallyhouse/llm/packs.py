@@ -31,11 +31,25 @@ BUCKET_BYTES = 24 << 20
 MOST = 255
 
 
+#: Spark's setting that removes the shuffle files of a query once it has ended.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet to the shared checkpoint folder and read back, which cuts its lineage."""
-    path = f"{scratch_root(df.sparkSession)}/tallyhouse/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written as Parquet to the shared checkpoint folder and read back, which cuts its lineage.
+
+    Nothing reads the shuffles behind a stored table again, so their files
+    go at once instead of when the driver next collects garbage.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/tallyhouse/{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
