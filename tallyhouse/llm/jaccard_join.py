@@ -39,10 +39,12 @@ from tallyhouse.session import read_table
 SHINGLE = 5
 #: Percentage of the union of two sets that their intersection must reach.
 LEAST_SHARED = 80
-#: Least coordinates of a count vector; they double until one has at most ``MEAN_COUNT`` shingles on average.
+#: Least coordinates of a count vector; they double until one has at most one shingle on average, or, beyond
+#: ``FINE`` coordinates, at most ``MEAN_COUNT``.
 DIMENSIONS = 64
+FINE = 1024
 MEAN_COUNT = 8
-#: Most coordinates that a search compares.
+#: Most coordinates that the tree compares, and most shingles that it adds up in one on average.
 SEARCHED = 1024
 #: Sets of a cell that are indexed together; larger cells are searched in pairs of blocks.
 CELL_BLOCK = 1024
@@ -52,6 +54,10 @@ TASK_SETS = 20_000
 TURNS = 4
 
 _SMALL = 64
+#: Cells of a set that tell whether a pair is also found in another cell.
+_FIRST = 32
+#: Coordinates compared in one array operation.
+_TOGETHER = 1 << 20
 
 
 def _shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,15 +171,36 @@ def _count_vector(shingles: np.ndarray) -> bytes:
     groups are multiples of each other, a vector folds to any shorter one.
     """
     groups = DIMENSIONS
-    while len(shingles) > MEAN_COUNT * groups:
+    while len(shingles) > (1 if groups < FINE else MEAN_COUNT) * groups:
         groups *= 2
     return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8).tobytes()
 
 
-def _points(vectors: list[bytes]) -> np.ndarray:
-    """Count vectors as rows of one length, that of the shortest or ``SEARCHED``."""
-    size = min(SEARCHED, *map(len, vectors))
-    return np.stack([np.frombuffer(v, np.uint8).reshape(-1, size).sum(axis=0, dtype=np.int32) for v in vectors])
+def _folded(vectors: list[bytes], size: int) -> np.ndarray:
+    """Count vectors as rows of ``size`` coordinates."""
+    return np.stack([np.frombuffer(v, np.uint8).reshape(-1, size).sum(axis=0, dtype=np.uint16) for v in vectors])
+
+
+def _similar(vectors: list[bytes], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of vectors with different ``parts`` whose sets may link.
+
+    The tree searches coarse points, as its cost follows their length; the
+    pairs that it finds are then bounded with all coordinates they share.
+    """
+    shortest, coarse = min(map(len, vectors)), DIMENSIONS
+    points = _folded(vectors, shortest)
+    sizes = points.sum(axis=1, dtype=np.int64)
+    while coarse < min(SEARCHED, shortest) and sizes.mean() > MEAN_COUNT * coarse:
+        coarse *= 2
+    tree = CountTree(points.reshape(len(points), -1, coarse).sum(axis=1, dtype=np.int32))
+    one, other = tree.pairs(LEAST_SHARED / 100, parts)
+    fits = np.zeros(len(one), bool)
+    step = max(1, _TOGETHER // shortest)
+    for at in range(0, len(one), step):
+        a, b = one[at : at + step], other[at : at + step]
+        most = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64)
+        fits[at : at + step] = 100 * most >= LEAST_SHARED * (sizes[a] + sizes[b] - most)
+    return one[fits], other[fits]
 
 
 def _sharing_sets(texts: DataFrame) -> DataFrame:
@@ -275,16 +302,39 @@ def _settled(members: DataFrame, sets: DataFrame) -> DataFrame:
     return links
 
 
+def _found_before(one: np.ndarray, other: np.ndarray, cell: int) -> np.ndarray:
+    """Which pairs also share a cell smaller than ``cell``, by the first cells of both sets."""
+    before = np.zeros(len(one), bool)
+    for at in range(0, len(one), _SMALL * 16):
+        a, b = one[at : at + _SMALL * 16, :, None], other[at : at + _SMALL * 16, None, :]
+        before[at : at + _SMALL * 16] = ((a == b) & (a < cell)).any(axis=(1, 2))
+    return before
+
+
 def _search_cells(rows: pa.Table) -> pa.Table:
-    """Pairs of sets of one cell and pair of blocks that may link and are not in one component yet."""
+    """Pairs of sets of one cell and pair of blocks that may link and are not in one component yet.
+
+    A pair that shares many cells is reported by the smallest of them, which
+    always reports it, and by others only if that one is not among the first
+    cells of both sets.
+    """
     counts = rows.column("counts").to_pylist()
+    own = rows.column("own").to_numpy()
+    first = np.full((len(own), _FIRST), np.iinfo(np.int64).max)
+    for k, values in enumerate(rows.column("first").to_pylist()):
+        first[k, : len(values)] = values
     ids, parts = rows.column("set_id").to_numpy(), rows.column("part").to_numpy()
     blocks, cells = rows.column("block").to_numpy(), rows.column("cell").to_numpy()
     order = np.lexsort((blocks, cells))
     cuts = np.flatnonzero(np.append(True, (np.diff(cells[order]) != 0) | (np.diff(blocks[order]) != 0)))
     found = []
     for at in np.split(order, cuts[1:]):
-        one, other = CountTree(_points([counts[k] for k in at])).pairs(LEAST_SHARED / 100, parts[at])
+        one, other = _similar([counts[k] for k in at], parts[at])
+        if own[at].min() < own[at].max():  # pairs within one block are found where it meets itself
+            across = own[at[one]] != own[at[other]]
+            one, other = one[across], other[across]
+        new = ~_found_before(first[at[one]], first[at[other]], cells[at[0]])
+        one, other = one[new], other[new]
         found.append(np.sort(np.stack([ids[at[one]], ids[at[other]]], axis=1), axis=1))
     pairs = np.unique(np.concatenate(found), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -301,11 +351,13 @@ def _open_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
     searched = open_cells.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    block = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+    held = stored(rows.join(open_cells, "cell"))
+    first = held.groupBy("set_id").agg(F.slice(F.sort_array(F.collect_set("cell")), 1, _FIRST).alias("first"))
     placed = (
-        rows.join(open_cells, "cell")
-        .select("cell", "set_id", "part", "blocks", own.alias("own"), other.alias("other"))
-        .select("cell", "set_id", "part", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("block"))
-        .join(sets.select("set_id", "counts"), "set_id")
+        held.select("cell", "set_id", "part", "blocks", own.alias("own"), other.alias("other"))
+        .select("cell", "set_id", "part", "own", block.alias("block"))
+        .join(sets.select("set_id", "counts").join(first, "set_id"), "set_id")
     )
     tasks = placed.withColumn("task", F.pmod(F.xxhash64("cell", "block"), F.lit(1 + searched // TASK_SETS)))
     return tasks.groupBy("task").applyInArrow(_search_cells, "a long, b long").distinct().withColumn("part", F.lit(0).cast("long"))
