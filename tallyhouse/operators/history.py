@@ -68,10 +68,13 @@ class History:
     restore_version, stored_state (true when the version's rows are its
     complete state).
     ``rows``: table_name, version, edit_id, action, id, name.
+    ``bases``: table_name, base, the oldest version that an expiry left
+    readable; None if nothing has expired.
     """
 
     versions: DataFrame
     rows: DataFrame
+    bases: DataFrame | None = None
 
 
 def from_edit_log(edits: DataFrame) -> History:
@@ -340,7 +343,7 @@ def change_counts(history: History) -> DataFrame:
     Each table's first version has no earlier state and counts 0 and 0.
     """
     # The version headers feed every branch below; computed once.
-    history = History(materialise(history.versions), history.rows)
+    history = History(materialise(history.versions), history.rows, history.bases)
     v, acts = history.versions, history.rows
     # Path intervals of every version, found once and shared below.
     intervals = materialise(path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))))
@@ -441,14 +444,14 @@ def record_restore(history: History, targets: DataFrame, clock: datetime.datetim
         F.col("q").cast("bigint").alias("restore_version"),
         F.lit(False).alias("stored_state"),
     )
-    return History(history.versions.unionByName(headers), history.rows)
+    return History(history.versions.unionByName(headers), history.rows, history.bases)
 
 
 def expire(history: History, cutoff: Column) -> tuple[History, DataFrame]:
     """Drop versions before each table's base, keeping every later version readable.
 
     The base of a table is its last version committed at or before
-    ``cutoff`` (version 0 when none is).  The base version becomes a stored
+    ``cutoff`` (its oldest version when none is).  The base version becomes a stored
     state holding its rows in full; a later restore to a version before the
     base becomes a stored state of the restored rows.  Returns the new
     history and ``(table_name, base)``.
@@ -456,8 +459,8 @@ def expire(history: History, cutoff: Column) -> tuple[History, DataFrame]:
     v = history.versions
     bases = (
         v.groupBy(TABLE)
-        .agg(F.max(F.when(F.col("committed_at") <= cutoff, F.col(VERSION))).alias("b"))
-        .select(TABLE, F.coalesce("b", F.lit(0)).cast("bigint").alias("base"))
+        .agg(F.max(F.when(F.col("committed_at") <= cutoff, F.col(VERSION))).alias("b"), F.min(VERSION).alias("oldest"))
+        .select(TABLE, F.coalesce("b", "oldest").cast("bigint").alias("base"))
     )
     kept = v.join(bases, TABLE).where(F.col(VERSION) >= F.col("base"))
     frozen = (F.col(VERSION) == F.col("base")) | (
@@ -487,7 +490,7 @@ def expire(history: History, cutoff: Column) -> tuple[History, DataFrame]:
     later_rows = history.rows.join(bases, TABLE).where(F.col(VERSION) > F.col("base")).select(
         *history.rows.columns
     )
-    return History(new_versions, later_rows.unionByName(frozen_rows)), bases
+    return History(new_versions, later_rows.unionByName(frozen_rows), bases), bases
 
 
 class ExpiredVersionError(ValueError):
@@ -501,16 +504,12 @@ def require_readable(bases: DataFrame, targets: DataFrame) -> None:
         raise ExpiredVersionError(f"versions expired: {[(r[TABLE], r['q']) for r in expired]}")
 
 
-def read_as_of(history: History, version: int, bases: DataFrame | None = None) -> DataFrame:
+def read_as_of(history: History, version: int) -> DataFrame:
     """Each table's rows at its greatest version not above ``version``.
 
-    With ``bases`` (the retained base per table written by :func:`expire`),
-    asking for a version before a table's base raises
-    :class:`ExpiredVersionError` instead of answering from a history that
-    no longer holds it.
+    Asking for a version that has expired for any table raises
+    :class:`ExpiredVersionError`, as the history no longer holds it.
     """
-    targets = versions_at_or_before(history, version)
-    if bases is not None:
-        asked = bases.select(TABLE, F.lit(version).cast("bigint").alias("q"))
-        require_readable(bases, asked)
-    return states(history, targets)
+    if history.bases is not None:
+        require_readable(history.bases, history.bases.select(TABLE, F.lit(version).cast("bigint").alias("q")))
+    return states(history, versions_at_or_before(history, version))

@@ -29,11 +29,17 @@ def _now() -> datetime.datetime:
 
 
 def store_history(ws: Workspace, h: hist.History) -> hist.History:
-    """Write a history's headers and row actions as workspace tables and read them back."""
+    """Write a history's headers, row actions and oldest readable versions as workspace tables and read them back."""
     h.versions.write.saveAsTable(ws.table("history_versions"))
     h.rows.write.saveAsTable(ws.table("history_rows"))
+    if h.bases is not None:
+        h.bases.write.saveAsTable(ws.table("history_bases"))
     spark = ws.spark
-    return hist.History(spark.table(ws.table("history_versions")), spark.table(ws.table("history_rows")))
+    return hist.History(
+        spark.table(ws.table("history_versions")),
+        spark.table(ws.table("history_rows")),
+        None if h.bases is None else spark.table(ws.table("history_bases")),
+    )
 
 
 def _rows(states: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def restore_version(
     version: int = 1,
     clock: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Restore a table (every table holding ``version`` when none is named) as a new version.
+    """Restore a table (every table when none is named) as a new version; fails if one lacks ``version``.
 
     The restore is recorded as the table's next version, with operation
     RESTORE; earlier versions, including those after the restored one, stay
@@ -78,9 +84,7 @@ def restore_version(
     """
     h = edit_history(spark, folder)
     if table_name is None:
-        targets = h.versions.where(F.col(hist.VERSION) == F.lit(version)).select(
-            hist.TABLE, F.col(hist.VERSION).alias("q")
-        )
+        targets = h.versions.select(hist.TABLE, F.lit(version).cast("bigint").alias("q")).distinct()
     else:
         targets = spark.createDataFrame([(table_name, version)], f"{hist.TABLE} string, q bigint")
     restored = hist.record_restore(h, targets, clock or _now())
@@ -105,10 +109,8 @@ def expire_history(
     """
     cutoff = (clock or _now()) - datetime.timedelta(hours=retention_hours)
     h = edit_history(spark, folder)
-    expired, bases = hist.expire(h, F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
-    ws = open_workspace(spark, "expire_history")
-    stored = store_history(ws, expired)
-    bases.write.saveAsTable(ws.table("history_bases"))
+    expired, _ = hist.expire(h, F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
+    stored = store_history(open_workspace(spark, "expire_history"), expired)
     remaining = stored.versions.select(hist.TABLE, F.col(hist.VERSION).alias("q"))
     counts = hist.row_counts(stored, remaining)
     return counts.join(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import history as hist
 from tallyhouse.plans import history
+from tallyhouse.session import open_workspace
 from tests.history_replay import bag_diff, replay
 
 
@@ -59,6 +60,8 @@ def test_restore_version_records_new_version(spark, log):
     assert _bag(out) == Counter((table, i, n) for i, n in states[table][1])
     with pytest.raises(ValueError):
         history.restore_version(spark, folder, table_name=table, version=10_000)
+    with pytest.raises(ValueError, match="do not exist"):
+        history.restore_version(spark, folder, version=max(max(s) for s in log[2].values()))
 
 
 def test_restore_worked_example(spark):
@@ -204,9 +207,12 @@ def test_malformed_restore_is_reported(spark):
 def test_expired_versions_cannot_be_read(spark, log):
     folder, edits, states = log
     h = history.edit_history(spark, folder)
-    kept, bases = hist.expire(h, F.lit(datetime.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    kept, _ = hist.expire(h, F.lit(datetime.datetime(2030, 1, 1)).cast("timestamp_ntz"))
     with pytest.raises(hist.ExpiredVersionError):
-        hist.read_as_of(kept, 0, bases).collect()
+        hist.read_as_of(kept, 0).collect()
     latest = max(max(s) for s in states.values())
-    current = Counter((r["table_name"], r["id"], r["name"]) for r in hist.read_as_of(kept, latest, bases).collect())
+    current = Counter((r["table_name"], r["id"], r["name"]) for r in hist.read_as_of(kept, latest).collect())
     assert current == Counter((t, i, n) for t, s in states.items() for i, n in s[max(s)])
+    stored = history.store_history(open_workspace(spark, "expired"), kept)
+    with pytest.raises(hist.ExpiredVersionError):
+        hist.read_as_of(stored, 0)
