@@ -35,6 +35,26 @@ def test_main_text(html, want):
     assert main_text(html) == "\n\n".join(want)
 
 
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        ('<article class="post tag-social-media no-sidebar"><p>Kept</p></article>', ["Kept"]),
+        ('<article class="post promo"><p>Kept</p></article>', ["Kept"]),
+        ('<div class="has-sidebar"><article><p>Kept</p></article></div>', ["Kept"]),
+        ('<div class="sidebar"><article><p>Kept</p></article></div>', ["Kept"]),
+        (f'<article><h2 id="search">Search</h2><section id="sharing-data"><p>{LONG}</p></section></article>', ["Search", LONG.strip()]),
+        (f'<article><p>Lead</p><div class="widget"><p>{LONG}</p></div></article>', ["Lead", LONG.strip()]),
+        ('<article><p>Kept <span class="share">Share</span> whole <span class="ad">Buy</p></article>', ["Kept whole"]),
+        (f'<article><p>{LONG}</p><div class="share-buttons">Send</div><p class="related-posts">More</p></article>', [LONG.strip()]),
+        (f'<article><p>Short</p><article class="comment"><p>{LONG}</p></article></article>', ["Short"]),
+        (f'<article><p>Short</p></article><div id="comments"><article class="comment-body"><p>{LONG}</p></article></div>', ["Short"]),
+        (f'<div><p>{LONG}</p></div><div id="comments"><article><p>{LONG * 2}</p></article></div>', [LONG.strip()]),
+    ],
+)
+def test_names_do_not_rule_out_the_article(html, want):
+    assert main_text(page(html)) == "\n\n".join(want)
+
+
 def test_very_long_and_deep_pages():
     assert len(main_text(page("<article>" + f"<p>{LONG}</p>" * 5000 + "</article>")).split("\n\n")) == 5000
     assert main_text("<div>" * 20_000 + "deep") == "deep"
