@@ -3,8 +3,9 @@
 A streaming parser turns a page into lines, one for each block of text,
 and counts the tags in each.  Articles have much text for few tags, and
 menus the reverse, so the text-to-tag ratios are smoothed with a Gaussian
-and lines above a threshold mark the content region.  The region grows to
-the element that holds it, so short paragraphs of the article stay.
+and lines above a threshold mark the content region.  The region is the
+smallest element that holds all of them and the headings over them, so
+short paragraphs of the article stay.
 Elements that say what they are (navigation, adverts, forms, reader
 comments, ...) are never part of it.  Class names and ids only hint at
 that, so they count as whole names, and not against the article itself.
@@ -63,8 +64,6 @@ ENDS_OWN_KIND = {
 
 _CUT_OFF_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 _GAUSSIAN = np.exp(-np.arange(-2, 3) ** 2 / 2)
-#: Share of the marked text that an element must hold to stand for the region.
-_MOST = 0.8
 
 
 def _around_words(name: str) -> set[str]:
@@ -262,28 +261,28 @@ def _region(page: _Lines) -> list[str]:
     if not own:
         return []
     ratio = np.array([len(text) / max(1, line.tags) for text, line in zip(texts, lines, strict=True)])
-    smooth = np.convolve(ratio, _GAUSSIAN, "same") if len(ratio) >= len(_GAUSSIAN) else ratio
+    smooth = np.convolve(ratio, _GAUSSIAN)[2:-2]
     marked = smooth >= smooth.std()
-    weight = np.zeros(len(page.parents))
-    headed = np.zeros(len(page.parents), bool)
-    chosen = [k for k in own if marked[k]] or own
-    for k in chosen:
-        weight[lines[k].container] += len(texts[k])
+    menu = [2 * sum(len(x.text) for x in line.parts if x.linked) > sum(len(x.text) for x in line.parts) for line in lines]
+    weight, headed = np.zeros(len(page.parents)), np.zeros(len(page.parents))
     for k in own:
-        headed[lines[k].container] |= lines[k].heading == "h1"
-    # Containers are numbered from the outside in, so sums run from the last to the first.
-    for k in reversed(range(1, len(weight))):
-        weight[page.parents[k]] += weight[k]
-        headed[page.parents[k]] |= headed[k]
-    articles = [k for k, kind in enumerate(page.kinds) if kind in ("article", "main") and weight[k]]
-    region = 0
-    for k in range(1, len(weight)):
-        if page.parents[k] == region and page.kinds[region] not in ("article", "main"):
-            holds_articles = articles and weight[k] > 0 and all(_inside(page, a, k) for a in articles)
-            if holds_articles or (not articles and weight[k] >= _MOST * weight[region]):
-                region = k
+        weight[lines[k].container] += 1
+        headed[lines[k].container] += lines[k].heading == "h1"
+    weight, headed = _outward(weight, page.parents), _outward(headed, page.parents)
+    needed = [k for k in page.articles if weight[k]]
+    if not needed:
+        # The heading of a menu is followed by links, any other one by text or a further heading.
+        chosen, text_follows = [], False
+        for k in reversed(own):
+            heading = lines[k].heading
+            text_follows = text_follows if heading else not menu[k]
+            if heading == "h1" or (text_follows if heading else marked[k] and not menu[k]):
+                chosen.append(k)
+        needed = [lines[k].container for k in chosen or own]
+    held = _outward(np.bincount(needed, minlength=len(page.parents)), page.parents)
+    region = int(np.flatnonzero(held == len(needed))[-1])
     outer = region
-    while not headed[outer] and page.kinds[page.parents[outer]] not in ("", "html", "body"):
+    while page.articles and not headed[outer] and page.kinds[page.parents[outer]] not in ("", "html", "body"):
         outer = page.parents[outer]
     region = outer if headed[outer] else region
     inside = [k == region for k in range(len(weight))]
@@ -292,12 +291,6 @@ def _region(page: _Lines) -> list[str]:
     return [texts[k] for k in own if inside[lines[k].container]]
 
 
-def _inside(page: _Lines, container: int, outer: int) -> bool:
-    while container > outer:
-        container = page.parents[container]
-    return container == outer
-
-
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text in page order, joined by an empty line; empty if there is none."""
     page = _Lines()

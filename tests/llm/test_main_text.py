@@ -55,6 +55,20 @@ def test_names_do_not_rule_out_the_article(html, want):
     assert main_text(page(html)) == "\n\n".join(want)
 
 
+@pytest.mark.parametrize(
+    ("html", "want"),
+    [
+        (f"<div id=content><h2>Title</h2><div>Lead</div><div><p>{LONG * 4}</p></div></div>", ["Title", "Lead", (LONG * 4).strip()]),
+        (f"<header><h1>Site</h1></header><div><div><h2>Title</h2></div><div><p>{LONG}</p></div></div>", ["Title", LONG.strip()]),
+        (f"<div><div>{LONG}</div><div><div>{LONG * 5}</div><div>{LONG}</div></div></div>", [LONG.strip(), (LONG * 5).strip(), LONG.strip()]),
+        (f"<h1>Title</h1><div><p>{LONG}</p></div>", ["Title", LONG.strip()]),
+        (f"<div><h3>Archive</h3><a href=/>May</a></div><div><h2>Title</h2><p>{LONG}</p></div>", ["Title", LONG.strip()]),
+    ],
+)
+def test_pages_without_an_article(html, want):
+    assert main_text(page(html)) == "\n\n".join(want)
+
+
 def test_very_long_and_deep_pages():
     assert len(main_text(page("<article>" + f"<p>{LONG}</p>" * 5000 + "</article>")).split("\n\n")) == 5000
     assert main_text("<div>" * 20_000 + "deep") == "deep"
