@@ -1,7 +1,8 @@
 """Turning raw documents into training batches, one stage after the other.
 
 Every stage reads what the one before it kept, as a stored table.  All but
-the last return the columns of ``documents``; the last returns the batches.
+the last return the columns of ``documents``; the last returns the batches
+with their text.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Batches of sequences of similar length."""
-    return pack(docs)
+    """Batches of sequences of similar length, with the text that the stages before left of each."""
+    return pack(docs, texts=True)
 
 
 STAGES = [

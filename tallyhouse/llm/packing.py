@@ -54,12 +54,24 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKE
     return bounds[::-1]
 
 
+def _cut(text: str, begins: Column, context: int) -> Column:
+    """``text`` in parts of ``context`` tokens; white space stays with the token before it, or the first one."""
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?:\A\s+)?(?:{TOKEN})\s*"), F.lit(0))
+
+    def parts(found: Column) -> Column:
+        return F.transform(begins, lambda at: F.array_join(F.slice(found, at.cast("int") + 1, context), ""))
+
+    # As the argument of a function, the tokens are found once and not again for each part.
+    return F.transform(F.array(tokens), parts)[0]
+
+
 def pack(
     docs: DataFrame,
     tokens: Column | None = None,
     context: int = CONTEXT,
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
+    texts: bool = False,
 ) -> DataFrame:
     """Sequences of all documents, each with its bucket and batch.
 
@@ -68,20 +80,28 @@ def pack(
     several sequences, none is dropped.  Returns ``doc_id``, ``first_token``
     (where in the document a sequence begins), ``n_tokens``,
     ``bucket_length``, ``batch`` (a name unique in the result) and
-    ``place`` within the batch.
+    ``place`` within the batch.  With ``texts``, ``text`` is what each
+    sequence holds of its document, white space included, so the sequences
+    of a document add up to it; this needs tokens counted in ``text``.
 
     Documents without tokens (NULL or empty text) give no sequence;
     repeated rows and NULL ids give sequences like any other; equal
     lengths share a bucket; an empty table gives an empty result.
     """
+    if texts and tokens is not None:
+        raise ValueError("texts can only be cut at tokens that are counted in them")
     count = F.regexp_count("text", F.lit(TOKEN)) if tokens is None else tokens
-    begins = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(context).cast("long")))
-    counted = docs.select("doc_id", count.cast("long").alias("n")).where("n > 0")
-    sequences = stored(
-        counted.select("doc_id", "n", begins.alias("first_token")).select(
-            "doc_id", "first_token", F.least(F.col("n") - F.col("first_token"), F.lit(context)).cast("int").alias("n_tokens")
-        )
-    )
+    begins = F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(context).cast("long"))
+    text = ["text"] if texts else []
+    counted = docs.select("doc_id", count.cast("long").alias("n"), *text).where("n > 0")
+    if texts:
+        parts = F.when(F.col("n") <= context, F.array("text")).otherwise(_cut("text", begins, context))
+        begun = counted.select("doc_id", "n", F.posexplode(parts).alias("part", "text"))
+        begun = begun.withColumn("first_token", F.col("part").cast("long") * context)
+    else:
+        begun = counted.select("doc_id", "n", F.explode(begins).alias("first_token"))
+    size = F.least(F.col("n") - F.col("first_token"), F.lit(context)).cast("int")
+    sequences = stored(begun.select("doc_id", "first_token", size.alias("n_tokens"), *text))
     histogram = sequences.groupBy("n_tokens").count().orderBy("n_tokens").collect()
     lengths, counts = np.array([r[0] for r in histogram], int), np.array([r[1] for r in histogram], int)
     bounds = bucket_lengths(lengths, counts, buckets)
@@ -102,9 +122,8 @@ def pack(
         .withColumn("number", F.row_number().over(Window.partitionBy("bucket_length", "run").orderBy("row")) - 1)
     )
     name = F.format_string("%d-%d-%d", "bucket_length", "run", F.floor(F.col("number") / F.col("capacity")))
-    return placed.select(
-        "doc_id", "first_token", "n_tokens", "bucket_length", name.alias("batch"), (F.col("number") % F.col("capacity")).alias("place")
-    )
+    place = (F.col("number") % F.col("capacity")).alias("place")
+    return placed.select("doc_id", "first_token", "n_tokens", "bucket_length", name.alias("batch"), place, *text)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_every_token_is_packed_once(spark, odd_folder, odd_corpus):
         assert sorted(r["place"] for r in rows) == list(range(len(rows)))
 
 
+def test_sequences_hold_the_text_of_their_tokens(spark, odd_corpus):
+    docs = spark.createDataFrame([*odd_corpus, (-1, " \n a1234 b  c, d\t")], "doc_id long, text string")
+    for context in (3, CONTEXT):
+        parts = defaultdict(list)
+        for r in pack(docs, context=context, texts=True).collect():
+            assert r["n_tokens"] == len(regex.findall(TOKEN.replace(r"\s", r" \t\n\x0B\f\r"), r["text"]))
+            parts[r["doc_id"]].append((r["first_token"], r["text"]))
+        for doc_id, text in docs.collect():
+            assert "".join(t for _, t in sorted(parts[doc_id])) == (text if text and text.strip() else "")
+
+
 def test_repeated_ids_own_lengths_and_empty_tables(spark, empty_folder):
     docs = spark.createDataFrame([(1, 5, 0)] * 7 + [(None, 5, 0), (2, 0, 0), (3, None, 0)], "doc_id int, size int, batch int")
     rows = pack(docs, docs["size"], context=4, batch_tokens=8).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import corpus_pipeline
 from tallyhouse.llm.packs import stored
 
@@ -16,6 +18,10 @@ def test_stages_pass_documents_on(spark, small):
         before = docs.count()
     batches = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert batches.select("doc_id").distinct().count() == docs.where("length(trim(text)) > 0").count()
+    texts = defaultdict(str)
+    for r in batches.orderBy("first_token").collect():
+        texts[r["doc_id"]] += r["text"]
+    assert texts == {r["doc_id"]: r["text"] for r in docs.where("length(trim(text)) > 0").collect()}
 
 
 def test_odd_and_empty_tables(spark, odd_folder, empty_folder):
