@@ -11,7 +11,10 @@ anchor follow each other; the text that they cover is its context.
 2. Contexts whose anchor also occurs in other contexts are brought
    together by anchor, and their suffixes are sorted
    (:mod:`tallyhouse.llm.suffix_sort`) to find the windows that are equal.
-3. Repeated windows merge into maximal runs of bytes, which are cut.
+3. An anchor with very many occurrences would bring too much together.
+   The windows of its contexts are counted by their hashes instead, where
+   the middle that neighbouring windows share is found twice.
+4. Repeated windows merge into maximal runs of bytes, which are cut.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ GRAM = 16
 #: Bytes of contexts that are sorted together, about.
 SORTED_BYTES = 3 << 20
 
+#: Distances from the anchor whose windows are first looked up together, by the bytes that all of them hold.
+NEAR = 64
+
 _PART = 1 << 20
 
 
@@ -84,7 +90,8 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)] if len(ends) else ends
 
 
-_FOUND = "pack long, start long, end long, anchor long, context long, bytes binary"
+_RUNS = "pack long, start long, end long"
+_FOUND = f"{_RUNS}, anchor long, context long, place long, common boolean, bytes binary"
 
 
 def _found(pack: np.ndarray | int, start: np.ndarray, end: np.ndarray) -> dict[str, pa.Array]:
@@ -108,8 +115,60 @@ def _compared(rows: pa.Table) -> pa.Table:
     return pa.table(_found(pack[new], start[new], start[last] + WINDOW))
 
 
-def _repeated_runs(stored_packs: DataFrame, text: str) -> DataFrame:
-    """``(pack, start, end)`` of repeated runs of bytes in the texts of each pack."""
+def _near_windows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of windows at similar distances from their anchor.
+
+    Returns the row of each group, the first and last window in the row's
+    bytes, and the hash of the bytes that all windows at such distances
+    hold.
+    """
+    data, bounds = text_bytes(rows.column("bytes"))
+    place, last = rows.column("place").to_numpy(), np.diff(bounds) - WINDOW
+    nearest, groups = (place - last) // NEAR, place // NEAR - (place - last) // NEAR + 1
+    row = np.repeat(np.arange(len(place)), groups)
+    group = nearest[row] + np.arange(len(row)) - np.repeat(np.cumsum(groups) - groups, groups)
+    middle = place[row] - group * NEAR
+    shared = window_hashes(byte_hashes(data), WINDOW - NEAR + 1)[bounds[row] + middle]
+    return row, np.maximum(middle - NEAR + 1, 0), np.minimum(middle, last[row]), mix(shared + group.astype(np.uint64))
+
+
+def _counted(contexts: DataFrame) -> DataFrame:
+    """The repeated runs of bytes in contexts of common anchors, however many there are of one anchor."""
+
+    def likely(rows: pa.RecordBatch, counts: np.ndarray, _: int) -> pa.RecordBatch:
+        row, first, last, _ = _near_windows(rows)
+        row, first, end = row[counts > 1], first[counts > 1], last[counts > 1] + WINDOW
+        data, bounds = text_bytes(rows.column("bytes"))
+        texts = [data[a:b].tobytes() for a, b in zip(bounds[row] + first, bounds[row] + end, strict=True)]
+        start = rows.column("start").to_numpy()[row]
+        columns = _found(rows.column("pack").to_numpy()[row], start + first, start + end)
+        return pa.RecordBatch.from_pydict(columns | {"bytes": pa.array(texts, pa.binary())})
+
+    def windows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, bounds = text_bytes(rows.column("bytes"))
+        count = np.diff(bounds) - WINDOW + 1
+        row = np.repeat(np.arange(len(count)), count)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        return row, at, window_hashes(byte_hashes(data), WINDOW)[bounds[row] + at]
+
+    def repeated(rows: pa.RecordBatch, counts: np.ndarray, _: int) -> pa.RecordBatch:
+        row, at, _ = windows(rows)
+        row, at = row[counts > 1], at[counts > 1]
+        new = np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))[: len(at)]
+        last = np.append(new[1:], True)[: len(at)]
+        start, pack = rows.column("start").to_numpy()[row] + at, rows.column("pack").to_numpy()[row]
+        return pa.RecordBatch.from_pydict(_found(pack[new], start[new], start[last] + WINDOW))
+
+    rows = packs.pack(contexts.select("pack", "start", "place", "bytes"), "bytes")
+    near = packs.map_with_counts(rows, lambda x: _near_windows(x)[3], likely, f"{_RUNS}, bytes binary")
+    return packs.map_with_counts(packs.pack(near, "bytes"), lambda x: windows(x)[2], repeated, _RUNS)
+
+
+def _contexts(stored_packs: DataFrame, text: str) -> DataFrame:
+    """Runs of bytes that are repeated as a whole (without an anchor), and contexts that may hold repeated windows.
+
+    Contexts are ``common`` if their anchor has so many occurrences that they are not counted exactly.
+    """
 
     def keys_of(rows: pa.RecordBatch) -> np.ndarray:
         gram, context, *_ = _keys(*text_bytes(rows.column(text)))
@@ -117,7 +176,7 @@ def _repeated_runs(stored_packs: DataFrame, text: str) -> DataFrame:
 
     def use(rows: pa.RecordBatch, counts: np.ndarray, pack: int) -> pa.RecordBatch:
         data, bounds = text_bytes(rows.column(text))
-        gram, context, first, end, _ = _keys(data, bounds)
+        gram, context, first, end, place = _keys(data, bounds)
         anchors, contexts = counts[: len(gram)], counts[len(gram) :]
         start, stop = _merged(first[contexts > 1], end[contexts > 1])
         # Counts are exact up to a bound; beyond it there may be other contexts.
@@ -127,16 +186,24 @@ def _repeated_runs(stored_packs: DataFrame, text: str) -> DataFrame:
         columns = _found(pack, np.concatenate([start, first[mixed]]), np.concatenate([stop, end[mixed]]))
         columns["anchor"] = pa.concat_arrays([none, pa.array(gram[mixed].view(np.int64))])
         columns["context"] = pa.concat_arrays([none, pa.array(context[mixed].view(np.int64))])
+        columns["place"] = pa.concat_arrays([none, pa.array(place[mixed])])
+        columns["common"] = pa.concat_arrays([pa.nulls(len(start), pa.bool_()), pa.array(anchors[mixed] == MOST)])
         texts = [data[a:b].tobytes() for a, b in zip(first[mixed], end[mixed], strict=True)]
         columns["bytes"] = pa.concat_arrays([pa.nulls(len(start), pa.binary()), pa.array(texts, pa.binary())])
         return pa.RecordBatch.from_pydict(columns)
 
-    found = stored(packs.map_with_counts(stored_packs, keys_of, use, _FOUND))
-    mixed = found.where("anchor IS NOT NULL")
-    size = mixed.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    return stored(packs.map_with_counts(stored_packs, keys_of, use, _FOUND))
+
+
+def _repeated_runs(stored_packs: DataFrame, text: str) -> DataFrame:
+    """``(pack, start, end)`` of repeated runs of bytes in the texts of each pack."""
+    found = _contexts(stored_packs, text)
+    sizes = dict(found.where("anchor IS NOT NULL").groupBy("common").agg(F.sum(F.octet_length("bytes"))).collect())
+    mixed, size = found.where("NOT common"), sizes.get(False, 0)
     task = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // SORTED_BYTES) or 1))
-    compared = mixed.groupBy(task.alias("task")).applyInArrow(_compared, "pack long, start long, end long")
-    return found.where("anchor IS NULL").select("pack", "start", "end").union(compared)
+    compared = mixed.groupBy(task.alias("task")).applyInArrow(_compared, _RUNS)
+    runs = found.where("anchor IS NULL").select("pack", "start", "end").union(compared)
+    return runs.union(_counted(found.where("common"))) if sizes.get(True) else runs
 
 
 def remove_repeated_bytes(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -61,10 +61,13 @@ _INVERSES = _powers(pow(_MULTIPLIER, -1, 1 << 64), 2 * _BLOCK)
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The column's UTF-8 bytes in one array, and the bounds of its rows (one more than rows)."""
+    """The bytes of a string (as UTF-8) or binary column in one array, and the bounds of its rows (one more than rows)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks() if column.num_chunks != 1 else column.chunk(0)
-    column = column.fill_null("").cast(pa.large_string())
+    if pa.types.is_binary(column.type):
+        column = column.fill_null(b"").cast(pa.large_binary())
+    else:
+        column = column.fill_null("").cast(pa.large_string())
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(bounds):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
-from brute import repeated_bytes_removed
+from brute import digest, repeated_bytes_removed
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.suffix_dedup import documents_without_repeated_bytes, remove_repeated_bytes
+from tallyhouse.llm import packs
+from tallyhouse.llm.suffix_dedup import _contexts, documents_without_repeated_bytes, remove_repeated_bytes
 from tallyhouse.llm.suffix_sort import equal_windows
 
 
@@ -33,6 +35,20 @@ def test_documents(spark, request, which):
     assert {r[0]: tuple(r[1:]) for r in documents_without_repeated_bytes(spark, folder).collect()} == want
 
 
+def test_a_passage_in_very_many_documents(spark):
+    def letters(seed: int, size: int) -> str:
+        return "".join(random.Random(seed).choices("abcdefgh é", k=size))
+
+    shared = letters(0, 600)
+    texts = [letters(100 + k, 250) + shared[k % 3 :] + letters(900 + k % 290, 250) for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    sorted_together = _contexts(packs.pack(docs, "text"), "text").where("NOT common").groupBy("anchor").count()
+    assert (sorted_together.agg({"count": "max"}).first()[0] or 0) < packs.MOST
+    rows = remove_repeated_bytes(docs).orderBy("doc_id").collect()
+    found = [(r["n_bytes"], r["n_removed"], r["n_spans"], digest(bytes(r["kept"]))) for r in rows]
+    assert found == [tuple(x) for x in repeated_bytes_removed(texts)]
+
+
 def test_empty_and_clashing_columns(spark, empty_folder):
     assert documents_without_repeated_bytes(spark, empty_folder).count() == 0
     docs = spark.createDataFrame([(1, "ab", "x", 0), (2, None, "y", 0)], "pack int, text string, start string, n_bytes int")
