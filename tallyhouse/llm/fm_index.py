@@ -10,7 +10,7 @@ import numpy as np
 _SAMPLE = 8
 
 
-def _suffix_order(text: np.ndarray) -> np.ndarray:
+def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start positions of the suffixes of ``text`` in order, by doubling the compared length.
 
     Every 0 is a separator of its own, so no comparison runs past one.
@@ -37,7 +37,7 @@ class FmIndex:
     """An index of ``text``, an array of word numbers in which 0 separates pieces."""
 
     def __init__(self, text: np.ndarray) -> None:
-        order = _suffix_order(text)
+        order = suffix_order(text)
         before = np.where(order > 0, text[order - 1], 0)
         self.last = before
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))])
