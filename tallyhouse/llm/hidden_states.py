@@ -15,7 +15,7 @@ import numpy as np
 #: Symbols in a run, when training and when scoring.
 TRAINED_RUN, SCORED_RUN = 512, 4096
 #: Symbols handled together, about.
-_TOGETHER = 1 << 19
+_TOGETHER = 1 << 17
 
 
 @dataclass(frozen=True)

@@ -79,18 +79,22 @@ def _packs(docs: DataFrame) -> DataFrame:
 
 
 class _Pack:
-    """One row of :func:`_packs` as arrays."""
+    """The tokens of one row of :func:`_packs` as arrays."""
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, k: int) -> None:
         value = lambda name: rows.column(name)[k]
-        self.words = np.frombuffer(value("words").as_buffer(), np.uint64)
-        self.endings = np.frombuffer(value("endings").as_buffer(), np.uint16)
         sizes = value("n_tokens").values.to_numpy()
         self.learn = value("learn").values.to_numpy(zero_copy_only=False).astype(bool)
         self.bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         size = int(self.bounds[-1]) * 4
         self.tokens = np.frombuffer(pa.decompress(value("tokens").as_buffer(), size, "zstd"), np.uint32)
-        self.learnt = np.repeat(self.learn, sizes)
+        self.learnt = self.tokens[np.repeat(self.learn, sizes)]
+
+
+def _words(rows: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a pack, in the order of their numbers, and their endings."""
+    words, endings = rows.column("words")[k].as_buffer(), rows.column("endings")[k].as_buffer()
+    return np.frombuffer(words, np.int64), np.frombuffer(endings, np.uint16).astype(np.int32)
 
 
 def _counted(packs: DataFrame) -> DataFrame:
@@ -98,10 +102,11 @@ def _counted(packs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pack in (_Pack(batch, k) for k in range(batch.num_rows)):
-                counts = np.bincount(pack.tokens[pack.learnt], minlength=len(pack.words))
+            for k in range(batch.num_rows):
+                words, endings = _words(batch, k)
+                counts = np.bincount(_Pack(batch, k).learnt, minlength=len(words))
                 seen = counts > 0
-                columns = [pack.words[seen].view(np.int64), pack.endings[seen].astype(np.int32), counts[seen]]
+                columns = words[seen], endings[seen], counts[seen]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "ending", "n"])
 
     rows = packs.drop("doc_id", "pack").mapInArrow(run, "word long, ending int, n long")
@@ -113,26 +118,22 @@ class _Symbols:
 
     def __init__(self, counts: DataFrame) -> None:
         common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().sort_by("word")
-        self.words, self.counts = common.column("word").to_numpy(), common.column("n").to_numpy()
+        self.words = common.column("word").to_numpy()
         self.weights = np.zeros(SYMBOLS)
         shared = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
-        own, place = self.counts + ADDED, shared.column("ending").to_numpy()
+        own, place = common.column("n").to_numpy() + ADDED, shared.column("ending").to_numpy()
         self.n_tokens, self.n_words = (int(shared.column(c).to_numpy().sum()) for c in ("n", "words"))
         self.weights[COMMON + place] = shared.column("n").to_numpy() + ADDED * shared.column("words").to_numpy()
         self.weights[COMMON:UNKNOWN] -= np.bincount(common.column("ending").to_numpy(), own, ENDINGS)
         self.weights[: len(own)] = own
         self.weights[UNKNOWN] = ADDED
 
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of ``words`` among the common ones, and which are there."""
-        words = words.view(np.int64)
-        place = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        return place, self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
-
     def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         """The symbols of learnt words."""
-        place, common = self.find(words)
-        return np.where(common, place, COMMON + endings.astype(np.int64))
+        if not len(self.words):
+            return COMMON + endings
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[place] == words, place, COMMON + endings)
 
 
 def _model(counts: Counts, weights: np.ndarray) -> HiddenStates:
@@ -160,10 +161,10 @@ def _round(packs: DataFrame, symbols: _Symbols, model: HiddenStates) -> Counts:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counts.zero(STATES, SYMBOLS)
         for batch in batches:
-            for pack in (_Pack(batch, k) for k in range(batch.num_rows)):
-                symbol = symbols.of(pack.words, pack.endings)[pack.tokens[pack.learnt]]
+            for k in range(batch.num_rows):
+                pack = _Pack(batch, k)
                 bounds = np.concatenate([[0], np.cumsum(np.diff(pack.bounds)[pack.learn])])
-                add_counts(model, symbol, bounds, total)
+                add_counts(model, symbols.of(*_words(batch, k))[pack.learnt], bounds, total)
         rows = np.concatenate([total.emit, total.move, total.first[None]])
         used = np.flatnonzero(rows.any(axis=1))
         columns = [pa.array(used.astype(np.int32)), *(pa.array(x) for x in rows[used].T)]
@@ -177,27 +178,25 @@ def _round(packs: DataFrame, symbols: _Symbols, model: HiddenStates) -> Counts:
 
 
 def _scored(packs: DataFrame, counts: DataFrame, symbols: _Symbols, model: HiddenStates) -> DataFrame:
-    """Scores of all texts; counts of words beyond the common ones are joined to the packs that hold them."""
+    """Scores of all texts; the counts of learnt words are joined to the packs that hold them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, pack in zip(batch.column("words"), batch.column("pack"), strict=True):
-                words = np.frombuffer(words.as_buffer(), np.uint64)
-                words = words[~symbols.find(words)[1]].view(np.int64)
-                columns = [pa.array(np.full(len(words), pack.as_py(), np.int64)), pa.array(words)]
-                yield pa.RecordBatch.from_arrays(columns, names=["pack", "word"])
-
-    asked = packs.select("words", "pack").mapInArrow(ask, "pack long, word long")
-    told = asked.join(counts.select("word", "n"), "word").select("pack", "word", "n")
+            for k, pack in enumerate(batch.column("pack").to_pylist()):
+                words, endings = _words(batch, k)
+                numbers = np.arange(len(words), dtype=np.int32)
+                columns = np.full(len(words), pack), words, numbers, symbols.of(words, endings).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pack", "word", "number", "symbol"])
+
+    asked = packs.select("words", "endings", "pack").mapInArrow(ask, "pack long, word long, number int, symbol int")
+    told = asked.join(counts.select("word", "n"), "word").select("pack", "number", "symbol", "n")
     unit = np.log10(symbols.n_tokens + ADDED * (symbols.n_words + 1))
 
     def score(rows: pa.Table, told: pa.Table) -> pa.Table:
-        pack = _Pack(rows, 0)
-        place, common = symbols.find(pack.words)
-        count = np.zeros(len(pack.words), np.int64)
-        count[common] = symbols.counts[place[common]]
-        count[np.searchsorted(pack.words, told.column("word").to_numpy().view(np.uint64))] = told.column("n").to_numpy()
-        symbol = np.where(count > 0, symbols.of(pack.words, pack.endings), UNKNOWN)
+        pack, number = _Pack(rows, 0), told.column("number").to_numpy()
+        size = int(pack.tokens.max()) + 1
+        count, symbol = np.zeros(size, np.int64), np.full(size, UNKNOWN)
+        count[number], symbol[number] = told.column("n").to_numpy(), told.column("symbol").to_numpy()
         weight = np.log10(count + ADDED)
         row = np.repeat(np.arange(len(pack.learn)), np.diff(pack.bounds))
         added = lambda values: np.bincount(row, values[pack.tokens], len(pack.learn))
@@ -218,7 +217,8 @@ def _scored(packs: DataFrame, counts: DataFrame, symbols: _Symbols, model: Hidde
     for name, kind in (("held_out", "boolean"), ("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long")):
         schema.add(name, kind)
     schema.add("base_score", "double").add("score", "double")
-    return packs.groupBy("pack").cogroup(told.groupBy("pack")).applyInArrow(score, schema)
+    texts = packs.select("pack", "tokens", "n_tokens", "learn", "doc_id")
+    return texts.groupBy("pack").cogroup(told.groupBy("pack")).applyInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
