@@ -189,7 +189,7 @@ def _scored(packs: DataFrame, counts: DataFrame, symbols: _Symbols, model: Hidde
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pack", "word", "number", "symbol"])
 
     asked = packs.select("words", "endings", "pack").mapInArrow(ask, "pack long, word long, number int, symbol int")
-    told = asked.join(counts.select("word", "n"), "word").select("pack", "number", "symbol", "n")
+    told = stored(asked.join(counts.select("word", "n"), "word").select("pack", "number", "symbol", "n"))
     unit = np.log10(symbols.n_tokens + ADDED * (symbols.n_words + 1))
 
     def score(rows: pa.Table, told: pa.Table) -> pa.Table:
