@@ -122,10 +122,10 @@ def _cells(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
         part, row = hashes[inside], np.repeat(np.arange(len(sizes)), sizes)[inside]
         spread = mix(part ^ np.uint64(0xA5A5A5A5A5A5A5A5))
         place = offset[row] + ((spread >> np.uint64(32)) * groups[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        filled = np.flatnonzero(np.bincount(place, minlength=offset[-1]))
+        filled, place = np.unique(place, return_inverse=True)
         holder = np.searchsorted(offset, filled, side="right") - 1
         name = mix((filled - offset[holder]).astype(np.uint64) << np.uint64(8) | band[holder].astype(np.uint64))
-        cells.append(mix(_sums(spread, place, int(offset[-1]))[filled] ^ name))
+        cells.append(mix(_sums(spread, place, len(filled)) ^ name))
         holders.append(2 * holder + step)
     return np.concatenate(cells), np.concatenate(holders)
 

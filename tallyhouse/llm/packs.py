@@ -25,14 +25,18 @@ from tallyhouse.llm.text import PIECE_BYTES, mix, pieces
 from tallyhouse.session import scratch_root
 
 #: Text bytes whose keys share a bucket, about; a bucket is counted by one task at a time.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 
 #: Counts above this are reported as this.
 MOST = 255
 
 
-#: Spark's setting that removes the shuffle files of a query once it has ended.
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Session settings while a table is stored: the shuffle files of a query go once it has ended, and
+#: Python gets a few packs at a time.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -43,12 +47,14 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/tallyhouse/{uuid.uuid4().hex}"
-    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
-    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
+    for name, value in _WHILE_STORING.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

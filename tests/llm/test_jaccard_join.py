@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.count_tree import CountTree
-from tallyhouse.llm.jaccard_join import document_near_duplicates, near_duplicates, without_near_duplicates
+from tallyhouse.llm.jaccard_join import _cells, document_near_duplicates, near_duplicates, without_near_duplicates
 
 
 @pytest.mark.parametrize("which", ["odd_folder", "small", "medium"])
@@ -85,3 +86,13 @@ def test_one_row_of_each_group_is_kept(spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r["set_id"] for r in kept.collect()) == [2, 4, 5, 7]
+
+
+def test_short_texts_take_little_memory():
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, 60_000).astype(np.uint64)
+    tracemalloc.start()
+    cells, holders = _cells(hashes, np.arange(60_001))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(cells) == len(holders) >= 60_000
+    assert peak < 50 << 20
