@@ -27,10 +27,11 @@ join of a small frontier (one row per requested version still jumping),
 so the number of rounds is the longest chain of restores, not the number
 of versions.
 
-Given the path, a row inserted at version ``a`` is present at ``q`` when no
-``remove`` of its id lies on the path after ``a``; its name is the one set
-by the latest ``set`` of its id after ``a`` (the greater action id wins
-within a version).  Actions are matched to paths by a join on ``(table,
+Given the path, a row inserted at version ``a`` is present at ``q`` when the
+last ``remove`` of its id on the path lies before ``a``; its name is the one
+given by the last ``set`` of its id, if that lies after ``a`` (the greater
+action id wins within a version).  One removal and one renaming for each id
+are all that a state needs, however often the id was edited.  Actions are matched to paths by a join on ``(table,
 version chunk)`` with a range check, or on ``(table, id)`` when only some
 ids are wanted, so no table's log is ever gathered into one task.
 
@@ -249,40 +250,17 @@ def states(
             )
             return within.select(TABLE, "q", VERSION, "edit_id", "id", "name")
 
-    added = on_path("add").select(TABLE, "q", F.col(VERSION).alias("a"), F.col("edit_id").alias("row_key"), "id",
-                                  "name")
-    removed = on_path("remove").select(TABLE, "q", F.col(VERSION).alias("d"), F.col("id").alias("rid"))
-    renamed = on_path("set").select(
-        TABLE, "q", F.col(VERSION).alias("s"), F.col("edit_id").alias("e"), F.col("id").alias("sid"),
-        F.col("name").alias("new_name"),
-    )
-
-    alive = added.alias("x").join(
-        removed.alias("r"),
-        (F.col(f"x.{TABLE}") == F.col(f"r.{TABLE}"))
-        & (F.col("x.q") == F.col("r.q"))
-        & (F.col("x.id") == F.col("r.rid"))
-        & (F.col("r.d") > F.col("x.a")),
-        "left_anti",
-    )
-    named = alive.alias("x").join(
-        renamed.alias("n"),
-        (F.col(f"x.{TABLE}") == F.col(f"n.{TABLE}"))
-        & (F.col("x.q") == F.col("n.q"))
-        & (F.col("x.id") == F.col("n.sid"))
-        & (F.col("n.s") > F.col("x.a")),
-        "left",
-    )
-    latest = named.groupBy(F.col(f"x.{TABLE}").alias(TABLE), F.col("x.q").alias("q"), "x.row_key", "x.id",
-                           "x.name").agg(
-        F.max_by(F.struct("n.new_name"), F.when(F.col("n.s").isNotNull(), F.struct("n.s", "n.e"))).alias("_th_set")
-    )
-    return latest.select(
-        TABLE,
-        "q",
-        "row_key",
-        "id",
-        F.when(F.col("_th_set").isNotNull(), F.col("_th_set.new_name")).otherwise(F.col("name")).alias("name"),
+    added = on_path("add").withColumnRenamed(VERSION, "a")
+    key = [TABLE, "q", "id"]
+    # Later edits of an id reach all its rows, so only the last removal and the last renaming matter.
+    removed = on_path("remove").groupBy(key).agg(F.max(VERSION).alias("_th_removed"))
+    renamed = on_path("set").groupBy(key).agg(
+        F.max(F.struct(F.col(VERSION).alias("at"), "edit_id", F.col("name").alias("to"))).alias("_th_set")
+    )
+    alive = added.join(removed, key, "left").where("_th_removed IS NULL OR a > _th_removed")
+    name = F.when(F.col("_th_set.at") > F.col("a"), F.col("_th_set.to")).otherwise(F.col("name"))
+    return alive.join(renamed, key, "left").select(
+        TABLE, "q", F.col("edit_id").alias("row_key"), "id", name.alias("name")
     )
 
 
@@ -300,6 +278,23 @@ def versions_at_or_before(history: History, version: int) -> DataFrame:
     )
 
 
+def differences(history: History, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two states of each table hold in different numbers.
+
+    ``before`` and ``after`` name a version ``q`` for each ``table_name``.
+    Returns ``table_name``, ``id``, ``name`` and the number of such rows in
+    either state, ``copies_before`` and ``copies_after``.  NULLs are equal.
+    """
+    asked = before.select(TABLE, F.col("q").alias("old")).join(after.select(TABLE, F.col("q").alias("new")), TABLE)
+    asked = materialise(asked.where("old <> new"))
+    versions = asked.select(TABLE, F.col("old").alias("q")).union(asked.select(TABLE, "new"))
+    rows = states(history, versions).join(asked, TABLE)
+    copies = [
+        F.count_if(F.col("q") == F.col(side)).alias(name) for side, name in (("old", "copies_before"), ("new", "copies_after"))
+    ]
+    return rows.groupBy(TABLE, "id", "name").agg(*copies).where("copies_before <> copies_after")
+
+
 def _bag_diff(now: DataFrame, before: DataFrame) -> DataFrame:
     """Per ``(table_name, version)``: rows in ``now`` not in ``before`` and the reverse, as bags.
 

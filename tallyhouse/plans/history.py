@@ -60,6 +60,22 @@ def read_as_of_version(spark: SparkSession, folder: str, as_of_version: int = 1)
     return _rows(hist.read_as_of(h, as_of_version))
 
 
+def changes_between_versions(
+    spark: SparkSession, folder: str, from_version: int = 1, to_version: int | None = None
+) -> DataFrame:
+    """Rows that each table gained or lost between two versions, with their number in either.
+
+    A table's state at a version is the one that :func:`read_as_of_version`
+    returns; without ``to_version`` it is compared with its latest.  A
+    renamed row shows as a copy less under its old name and one more under
+    its new name.
+    """
+    h = edit_history(spark, folder)
+    after = hist.last_versions(h) if to_version is None else hist.versions_at_or_before(h, to_version)
+    changed = hist.differences(h, hist.versions_at_or_before(h, from_version), after)
+    return changed.select(hist.TABLE, F.col("id").cast("int").alias("id"), "name", "copies_before", "copies_after")
+
+
 def change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every table, newest first, with rows added and removed."""
     h = edit_history(spark, folder)
