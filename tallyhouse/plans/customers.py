@@ -11,6 +11,8 @@ its customer, geography and date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,11 @@ def customer_geography_join(spark: SparkSession, folder: str) -> DataFrame:
 
 _DUCK_CODE = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) END"
 
+def code_sql(column: str) -> str:
+    """SQL for a geography code read as an integer."""
+    return _DUCK_CODE.format(c=column)
+
+
 CUSTOMER_GEOGRAPHY_COERCED_JOIN_SQL = f"""
 SELECT c.CustomerAlternateKey, c.CustomerName, g.GeographyAlternateKey, g.City, g.CountryRegion
 FROM customer_stage c JOIN geography_stage g
@@ -142,6 +149,14 @@ def customer_rows(customers: DataFrame, geography: DataFrame) -> tuple[DataFrame
     return rows, rejected
 
 
+def with_geography_key(rows: DataFrame, geography_dim: DataFrame) -> DataFrame:
+    """The rows of :func:`customer_rows` with the geography dimension's key for their code."""
+    keys = geography_dim.select(F.col("GeographyAlternateKey"), F.col("GeographyKey").cast("bigint"))
+    return rows.join(bounded_broadcast(keys), "GeographyAlternateKey", "left").select(
+        "CustomerAlternateKey", "GeographyKey", "GeographyAlternateKey", "CustomerName", "EmailAddress", "Phone"
+    )
+
+
 def customer_dimension(customers: DataFrame, geography_dim: DataFrame, geography: DataFrame):
     """(customer dimension with keys, rejected latest extracts with ``reject_reason``).
 
@@ -149,10 +164,7 @@ def customer_dimension(customers: DataFrame, geography_dim: DataFrame, geography
     their code and a generated ``CustomerKey``.
     """
     rows, rejected = customer_rows(customers, geography)
-    keys = geography_dim.select(F.col("GeographyAlternateKey"), F.col("GeographyKey").cast("bigint"))
-    keyed = rows.join(bounded_broadcast(keys), "GeographyAlternateKey", "left").select(
-        "CustomerAlternateKey", "GeographyKey", "GeographyAlternateKey", "CustomerName", "EmailAddress", "Phone"
-    )
+    keyed = with_geography_key(rows, geography_dim)
     return dimensions.add_surrogate_key(keyed, "CustomerKey"), rejected
 
 
@@ -176,7 +188,7 @@ def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Customer dimension rows without generated keys, for the reports below.
-_DUCK_CUSTOMER_DIMENSION = f"""
+DIMENSION_ROWS_SQL = f"""
 SELECT l.CustomerAlternateKey, l.CustomerName, g.GeographyAlternateKey
 FROM (
   SELECT * FROM customer_stage c
@@ -192,7 +204,7 @@ WHERE l.CustomerName IS NOT NULL
 
 CUSTOMERS_PER_CITY_COUNTRY_SQL = f"""
 SELECT d.CustomerName, g.City, g.CountryRegion, COUNT(d.CustomerName) AS d
-FROM (SELECT DISTINCT * FROM ({_DUCK_CUSTOMER_DIMENSION})) d
+FROM (SELECT DISTINCT * FROM ({DIMENSION_ROWS_SQL})) d
 JOIN geography_stage g ON d.GeographyAlternateKey = g.GeographyAlternateKey
 GROUP BY d.CustomerName, g.City, g.CountryRegion
 ORDER BY g.CountryRegion
@@ -200,7 +212,7 @@ ORDER BY g.CountryRegion
 
 CUSTOMERS_PER_COUNTRY_SQL = f"""
 SELECT d.CustomerName, g.CountryRegion, COUNT(*) AS numbe_of_customers
-FROM (SELECT DISTINCT * FROM ({_DUCK_CUSTOMER_DIMENSION})) d
+FROM (SELECT DISTINCT * FROM ({DIMENSION_ROWS_SQL})) d
 JOIN geography_stage g ON d.GeographyAlternateKey = g.GeographyAlternateKey
 GROUP BY d.CustomerName, g.CountryRegion
 ORDER BY g.CountryRegion
@@ -246,40 +258,35 @@ def approx_customers_per_country(spark: SparkSession, folder: str, rsd: float =
 
 # --------------------------------------------------------------------- fact
 
-def order_fact(lines: DataFrame, customer_dim: DataFrame) -> DataFrame:
+def customers_by_name(customer_dim: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the customers whose name, trimmed and in lower case (``_th_name``), no other customer has."""
+    by_name = customer_dim.groupBy(F.lower(F.trim("CustomerName")).alias("_th_name")).agg(
+        F.count(F.lit(1)).alias("_th_n"), F.any_value(F.struct(*columns)).alias("_th_c")
+    )
+    return by_name.where("_th_n = 1").select("_th_name", *[F.col(f"_th_c.{c}").alias(c) for c in columns])
+
+
+def order_fact(lines: DataFrame, customer_dim: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One fact row per distinct order line with customer, geography and date keys.
 
     A line's customer is the dimension row whose name equals the line's
     name after trimming and ignoring case; a name shared by several
     dimension rows identifies no one.  Repeated lines are collapsed on
-    their key with partial aggregation first.
+    their key with partial aggregation first.  Columns of the lines named
+    in ``extra`` follow those of the fact.
     """
     distinct_lines = lines.dropDuplicates(["ORDERNUMBER", "ORDERLINENUMBER"])
-    by_name = customer_dim.groupBy(F.lower(F.trim("CustomerName")).alias("_th_name")).agg(
-        F.count(F.lit(1)).alias("_th_n"),
-        F.any_value(F.struct("CustomerKey", "CustomerAlternateKey", "GeographyKey", "GeographyAlternateKey")).alias(
-            "_th_c"
-        ),
-    )
-    unique_names = by_name.where("_th_n = 1").select(
-        "_th_name",
-        F.col("_th_c.CustomerKey").alias("CustomerKey"),
-        F.col("_th_c.CustomerAlternateKey").alias("CustomerAlternateKey"),
-        F.col("_th_c.GeographyKey").alias("GeographyKey"),
-        F.col("_th_c.GeographyAlternateKey").alias("GeographyAlternateKey"),
-    )
+    keys = ["CustomerKey", "CustomerAlternateKey", "GeographyKey", "GeographyAlternateKey"]
     keyed = distinct_lines.withColumn("_th_name", F.lower(F.trim("CUSTOMERNAME")))
-    joined = dimensions.lookup_join(keyed, unique_names, "_th_name", "left")
+    joined = dimensions.lookup_join(keyed, customers_by_name(customer_dim, keys), "_th_name", "left")
     return joined.select(
         "ORDERNUMBER",
         "ORDERLINENUMBER",
-        "CustomerKey",
-        "CustomerAlternateKey",
-        "GeographyKey",
-        "GeographyAlternateKey",
+        *keys,
         date_key(F.col("ORDERDATE")).alias("DateKey"),
         "QUANTITYORDERED",
         "SALES",
+        *extra,
     )
 
 

@@ -53,6 +53,17 @@ def test_change_history(spark, log):
     assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("versions", [(1, None), (4, 2), (2, 4), (3, 3)])
+def test_changes_between_versions(spark, log, versions):
+    folder, _, states = log
+    want = {}
+    for table, s in states.items():
+        old, new = (Counter(s[max(v for v in s if at is None or v <= at)]) for at in versions)
+        want |= {(table, *row): (old[row], new[row]) for row in old | new if old[row] != new[row]}
+    got = history.changes_between_versions(spark, folder, *versions).collect()
+    assert len(got) == len(want) and {tuple(r[:3]): tuple(r[3:]) for r in got} == want
+
+
 def test_restore_version_records_new_version(spark, log):
     folder, _, states = log
     table = sorted(states)[0]
