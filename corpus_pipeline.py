@@ -19,10 +19,28 @@ from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.session import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in a struct, where no stage can mistake them for its own."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *others).alias("other_columns"))
+
+
+def _as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows``, made from :func:`_apart`, with the columns of ``docs`` again."""
+    own = {c: F.col("other_columns")[c] for c in docs.columns} | {c: F.col(c) for c in ("doc_id", "text")}
+    return rows.select([own[c].alias(c) for c in docs.columns])
+
+
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` after cuts in ``text``, with ``n_chars`` counted again."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    model = train_quality_rules(docs, read_table(spark, folder, "labels"))
-    return judge_quality(docs, model).where("kept").select(docs.columns)
+    rows = _apart(docs)
+    model = train_quality_rules(rows, read_table(spark, folder, "labels"))
+    return _as_before(judge_quality(rows, model).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,19 +48,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return without_near_duplicates(docs)
 
 
-def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` after cuts in ``text``, with ``n_chars`` counted again."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that they share with others."""
-    return _with_length(remove_repeated_passages(docs), docs.columns)
+    return _with_length(_as_before(remove_repeated_passages(_apart(docs)), docs))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return _with_length(remove_benchmark_passages(docs, read_table(spark, folder, "benchmark")), docs.columns)
+    cut = remove_benchmark_passages(_apart(docs), read_table(spark, folder, "benchmark"))
+    return _with_length(_as_before(cut, docs))
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,10 +71,12 @@ def _halves(words: DataFrame) -> DataFrame:
             part = F.substring("word", length - half + 1, half) if backwards else F.substring("word", F.lit(1), half)
             kinds.append(
                 F.struct(
-                    F.lit(shorter).alias("shorter"), F.lit(backwards).alias("backwards"), half.alias("half"),
+                    F.lit(shorter).alias("shorter"),
+                    F.lit(backwards).alias("backwards"),
+                    half.alias("half"),
                     F.xxhash64(least, F.lit(backwards), part).alias("place"),
                 )
-            )
+            )
     return words.select("word", "n", F.explode(F.array(*kinds)).alias("kind")).select("word", "n", "kind.*")
 
 
@@ -165,10 +167,13 @@ def spelling_forms(words: DataFrame) -> DataFrame:
     common = -F.col("best.less") >= TIMES * F.col("n")
     known = stored(
         known.select(
-            "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
-            F.when(common, F.col("best.near")).alias("form"), F.when(common, -F.col("best.less")).alias("form_n"),
+            "word",
+            "n",
+            F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
+            F.when(common, F.col("best.near")).alias("form"),
+            F.when(common, -F.col("best.less")).alias("form_n"),
         )
-    )
+    )
     known = known.join(_roots(known.where("form IS NOT NULL")), "word", "left")
     return known.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
