@@ -409,12 +409,29 @@ def change_counts(history: History) -> DataFrame:
     )
 
 
-def row_counts(history: History, targets: DataFrame) -> DataFrame:
-    """``(table_name, q, row_count)`` for each target, 0 for an empty state."""
-    counted = states(history, targets).groupBy(TABLE, "q").agg(F.count(F.lit(1)).alias("row_count"))
-    return targets.join(counted, [TABLE, "q"], "left").select(
-        TABLE, "q", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+def row_counts(history: History) -> DataFrame:
+    """``(table_name, version, committed_at, row_count)`` of every version of ``history``.
+
+    A table's first version is empty or stored in full; from there on the
+    count is a running sum of rows added less rows removed, so no state is
+    built to be counted.  Sums are taken per chunk of versions first.
+    """
+    stored = history.rows.where("action = 'add'").join(history.versions.where("stored_state"), [TABLE, VERSION], "left_semi")
+    first = history.versions.groupBy(TABLE).agg(F.min(VERSION).alias(VERSION))
+    base = stored.join(first, [TABLE, VERSION], "left_semi").groupBy(TABLE).agg(F.count("*").alias("_th_base"))
+    changes = materialise(
+        change_counts(history).select(
+            TABLE, VERSION, "committed_at", F.floor(F.col(VERSION) / SEGMENT_CHUNK).alias("chunk"),
+            (F.col("rows_added") - F.col("rows_removed")).alias("more"),
+        )
     )
+    upto = Window.partitionBy(TABLE, "chunk").orderBy(VERSION).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(TABLE).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = changes.groupBy(TABLE, "chunk").agg(F.sum("more").alias("more"))
+    carried = chunks.select(TABLE, "chunk", F.sum("more").over(earlier).alias("_th_before"))
+    counted = changes.withColumn("_th_here", F.sum("more").over(upto)).join(carried, [TABLE, "chunk"]).join(base, TABLE, "left")
+    parts = [F.coalesce(c, F.lit(0)) for c in ("_th_base", "_th_before", "_th_here")]
+    return counted.select(TABLE, VERSION, "committed_at", sum(parts[1:], parts[0]).cast("bigint").alias("row_count"))
 
 
 def record_restore(history: History, targets: DataFrame, clock: datetime.datetime) -> History:

@@ -2,16 +2,16 @@
 
 Every rewrite goes through :func:`tallyhouse.operators.catalog.replace_rows`,
 so readers see the old files or the new ones, never a mix, and the rows
-are unchanged.  File counts follow the table's size: ``ceil(bytes /
-target_file_bytes)`` output files, where the byte count comes from the
-Parquet files' own metadata (no data columns are read for it).
+are unchanged.  File counts follow the table's size, which comes from a
+listing of its files: no row is read for it.
 """
 
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog
@@ -21,16 +21,17 @@ DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_sizes(df: DataFrame) -> DataFrame:
-    """``(file_path, file_size, rows)`` per data file behind a file-based DataFrame."""
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.max("_metadata.file_size").alias("file_size"), F.count(F.lit(1)).alias("rows")
-    )
+    """``(file_path, file_size)`` of the data files behind a file-based DataFrame, from a listing."""
+    files = [unquote(f) for f in df.inputFiles()]
+    if not files:
+        return df.sparkSession.createDataFrame([], "file_path string, file_size long")
+    listed = df.sparkSession.read.format("binaryFile").load(files)
+    return listed.select("_metadata.file_path", "_metadata.file_size")
 
 
 def stored_bytes(df: DataFrame) -> int:
     """Total size in bytes of the data files behind ``df``."""
-    total = file_sizes(df).agg(F.sum("file_size")).first()[0]
-    return int(total or 0)
+    return int(file_sizes(df).agg(F.sum("file_size")).first()[0] or 0)
 
 
 def files_for(total_bytes: int, target_file_bytes: int) -> int:
@@ -79,35 +80,47 @@ def cluster_table(
     return out
 
 
+def _folder(path: str) -> Column:
+    """The folder of a data file, which stands for its partition."""
+    return F.regexp_replace(path, "/[^/]*$", "")
+
+
+def _well_filled(sizes: DataFrame, target_file_bytes: int) -> bool:
+    """Whether all files but one for each partition reach half the target, and none is over twice the target."""
+    small, large = F.col("file_size") < target_file_bytes / 2, F.col("file_size") > 2 * target_file_bytes
+    wrong = sizes.groupBy(_folder("file_path")).agg(F.count_if(small).alias("small"), F.count_if(large).alias("large"))
+    return wrong.where("small > 1 OR large > 0").isEmpty()
+
+
 def compact_table(
     spark: SparkSession, table: str, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite ``table``'s many small files as ``ceil(bytes / target)`` evenly filled files.
+    """Rewrite ``table``'s files as files of about ``target_file_bytes``, evenly filled within each partition.
 
-    Partitioned tables are compacted per partition: rows are spread by
-    partition value and a hash salt, so each partition ends up with files
-    near the target size.
+    Rows take less room in a large file than in many small ones.  If files
+    come out too small (or too large) for that reason, their number is
+    taken from what was written, and they are written once more.
     """
-    current = spark.table(table)
-    parts = catalog.partition_columns(spark, table)
-    sizes = file_sizes(current)
-    if not parts:
-        files = files_for(int(sizes.agg(F.sum("file_size")).first()[0] or 0), target_file_bytes)
-        return catalog.replace_rows(spark, table, current.repartition(files))
-    # Files needed per partition, from that partition's bytes; a small table, one row per partition.
-    per_part = (
-        current.select(*parts, F.col("_metadata.file_path").alias("_th_file"), F.col("_metadata.file_size").alias("_th_size"))
-        .dropDuplicates([*parts, "_th_file"])
-        .groupBy(*parts)
-        .agg(F.sum("_th_size").alias("_th_bytes"))
-        .select(*parts, F.greatest(F.lit(1), F.ceil(F.col("_th_bytes") / F.lit(target_file_bytes))).alias("_th_files"))
-    )
-    salted = current.join(bounded_broadcast(per_part), parts).withColumn(
-        "_th_slot", F.pmod(F.xxhash64(*current.columns), F.col("_th_files"))
-    )
-    total = int(per_part.agg(F.sum("_th_files")).first()[0] or 1)
-    spread = salted.repartition(total, *parts, "_th_slot").drop("_th_files", "_th_slot")
-    return catalog.replace_rows(spark, table, spread)
+    for _ in range(2):
+        current = spark.table(table)
+        partitions = (
+            file_sizes(current)
+            .groupBy(_folder("file_path").alias("_th_folder"))
+            .agg(F.greatest(F.lit(1), F.round(F.sum("file_size") / target_file_bytes)).cast("int").alias("_th_files"))
+        )
+        # One row for each partition of the table, which its catalog entry lists as well.
+        before = Window.orderBy("_th_folder").rowsBetween(Window.unboundedPreceding, -1)
+        partitions = partitions.withColumn("_th_first", F.coalesce(F.sum("_th_files").over(before), F.lit(0)))
+        files = partitions.agg(F.sum("_th_files")).first()[0]
+        if not files:
+            return current
+        place = F.col("_th_first") + F.pmod(F.monotonically_increasing_id(), F.col("_th_files"))
+        placed = current.withColumn("_th_folder", _folder("_metadata.file_path")).join(bounded_broadcast(partitions), "_th_folder")
+        spread = placed.withColumn("_th_place", place.cast("int")).repartitionById(int(files), "_th_place")
+        written = catalog.replace_rows(spark, table, spread.select(current.columns))
+        if _well_filled(file_sizes(written), target_file_bytes):
+            break
+    return written
 
 
 def rebalance_table(spark: SparkSession, table: str, files: int) -> DataFrame:

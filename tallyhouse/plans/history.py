@@ -127,8 +127,4 @@ def expire_history(
     h = edit_history(spark, folder)
     expired, _ = hist.expire(h, F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     stored = store_history(open_workspace(spark, "expire_history"), expired)
-    remaining = stored.versions.select(hist.TABLE, F.col(hist.VERSION).alias("q"))
-    counts = hist.row_counts(stored, remaining)
-    return counts.join(
-        stored.versions.select(hist.TABLE, F.col(hist.VERSION).alias("q"), "committed_at"), [hist.TABLE, "q"]
-    ).select(hist.TABLE, F.col("q").alias(hist.VERSION), "committed_at", "row_count")
+    return hist.row_counts(stored)

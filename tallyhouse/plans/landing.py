@@ -230,19 +230,21 @@ LANDING_GLOBAL_VIEW = "sales_data_per"
 LANDING_TABLE = "my_table2"
 
 
-def ingest_landing_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+def ingest_landing_csv(
+    spark: SparkSession, path: str, null_value: str | None = None, database: str | None = None
+) -> DataFrame:
     """Read a headered landing CSV as text and publish it three ways.
 
     Every column is read as a string; nothing is parsed, trimmed or
     dropped.  The rows become the session view ``sales_data``, the
     application-wide view ``global_temp.sales_data_per`` and the managed
-    table ``my_table2`` (replaced) of a fresh workspace, which is returned.
+    table ``my_table2`` of ``database`` (the session's current one if none is
+    named), which is replaced if it exists and is returned.
     """
     rows = files.read_headered_csv(spark, path, null_value=null_value)
     rows.createOrReplaceTempView(LANDING_SESSION_VIEW)
     rows.createOrReplaceGlobalTempView(LANDING_GLOBAL_VIEW)
-    ws = open_workspace(spark, "landing_ingest")
-    table = ws.table(LANDING_TABLE)
+    table = f"{database or spark.catalog.currentDatabase()}.{LANDING_TABLE}"
     rows.write.mode("overwrite").saveAsTable(table)
     return spark.table(table)
 

@@ -168,20 +168,19 @@ def order_date_key(spark: SparkSession, folder: str, days: int = 1) -> DataFrame
 
 # ------------------------------------------------------- views and write-back
 
-def yearly_sales_summary_view(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_sales_summary_view(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Stores the catalog view ``sales_summary`` (yearly totals) and reads it.
 
     The view is defined over the order lines table in the catalog, so it
-    follows later changes to that table.  It is dropped first if present,
-    which is a no-op on a fresh run, then created or replaced.
+    follows later changes to that table.  It is created in ``database`` (the
+    session's current one if none is named) or replaced there.
     """
     ws = open_workspace(spark, "sales_summary")
     source = ws.table("order_lines")
     catalog.create_over_files(
         spark, source, f"{folder.rstrip('/')}/order_lines.parquet", order_lines(spark, folder).schema
     )
-    view = ws.table("sales_summary")
-    spark.sql(f"DROP VIEW IF EXISTS {view}")
+    view = f"{database or spark.catalog.currentDatabase()}.sales_summary"
     spark.sql(
         f"CREATE OR REPLACE VIEW {view} AS "
         f"SELECT YEAR_ID, SUM(SALES) AS total_sales FROM {source} GROUP BY YEAR_ID"

@@ -76,12 +76,12 @@ def test_restore_version_records_new_version(spark, log):
 
 
 def test_restore_worked_example(spark):
-    # made-up edit log: create, insert (1, eli), restore version 0
+    # made-up edit log: create, insert (1, Tamsin), restore version 0
     t0 = datetime.datetime(2024, 1, 1)
     edits = spark.createDataFrame(
         [
             (1, "managed_table", 0, t0, "CREATE TABLE", None, None, None),
-            (2, "managed_table", 1, t0, "INSERT", 1, "eli", None),
+            (2, "managed_table", 1, t0, "INSERT", 1, "Tamsin", None),
         ],
         "edit_id bigint, table_name string, version bigint, committed_at timestamp_ntz, operation string, "
         "id int, name string, restore_version bigint",
@@ -93,7 +93,7 @@ def test_restore_worked_example(spark):
     assert versions == [0, 1, 2]
     at = spark.createDataFrame([("managed_table", 1), ("managed_table", 2)], "table_name string, q bigint")
     rows = [(r["q"], r["id"], r["name"]) for r in hist.states(restored, at).collect()]
-    assert rows == [(1, 1, "eli")]
+    assert rows == [(1, 1, "Tamsin")]
 
 
 @pytest.mark.parametrize("hours_back", [0, 24 * 200, 24 * 400, 24 * 10_000])

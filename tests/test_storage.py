@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,16 +99,19 @@ def test_bucketed_join_needs_no_exchange(spark, small):
     assert files <= 8
 
 
-def test_compaction_merges_small_files(spark, medium):
+@pytest.mark.parametrize("small_files,target,parts", [(40, 200_000, None), (300, 400_000, None), (20, 100_000, ["YEAR_ID"])])
+def test_compaction_merges_small_files(spark, medium, small_files, target, parts):
     ws = open_workspace(spark, "compaction_test")
-    many = read_table(spark, medium, "order_lines").repartition(40)
-    table = catalog.store(ws, "lines", many)
-    before = layout.file_sizes(spark.table(table)).count()
-    out = layout.compact_table(spark, table, target_file_bytes=200_000)
-    sizes = [r["file_size"] for r in layout.file_sizes(out).collect()]
-    assert before == 40 and len(sizes) < before
-    assert max(sizes) < 2 * 200_000 * 1.5
-    assert out.count() == many.count()
+    many = read_table(spark, medium, "order_lines").repartition(small_files)
+    table = catalog.store(ws, "lines", many, partition_by=parts)
+    out = layout.compact_table(spark, table, target_file_bytes=target)
+    folders = defaultdict(list)
+    for row in layout.file_sizes(out).collect():
+        folders[row["file_path"].rpartition("/")[0]].append(row["file_size"])
+    assert len(folders) == (1 if parts is None else many.select(*parts).distinct().count())
+    for sizes in folders.values():
+        assert sum(size < target / 2 for size in sizes) <= 1 and max(sizes) <= 2 * target
+    assert out.exceptAll(many.select(out.columns)).isEmpty() and out.count() == many.count()
 
 
 def test_table_detail_consistent_with_files(spark, small):
@@ -170,7 +174,7 @@ def test_insert_values_and_rebalance(spark, small):
     catalog.insert_values(spark, table, [(1, 2, 3.5, 99_000_001), (7, None, None, 99_000_002)])
     assert spark.table(table).count() == before + 2
     out = layout.rebalance_table(spark, table, 4)
-    counts = [r["rows"] for r in layout.file_sizes(out).collect()]
+    counts = [r["count"] for r in out.groupBy("_metadata.file_path").count().collect()]
     assert len(counts) == 4 and max(counts) - min(counts) <= 1
     assert out.count() == before + 2
 

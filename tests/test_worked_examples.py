@@ -77,23 +77,23 @@ def test_stream_picks_up_five_appended_batches(spark, folder):
     from tallyhouse.session import open_workspace
     from tallyhouse.streaming import feed
 
-    # made-up people rows: two seed rows, then five batches of two (repeats kept)
+    # people made up for the test: two at first, then the same two in each of five batches
     schema = "Name string, Age bigint"
     source = f"{folder}/people"
-    spark.createDataFrame([("Alice", 34), ("Eli", 20)], schema).write.parquet(source)
+    spark.createDataFrame([("Oriel", 51), ("Tamsin", 47)], schema).write.parquet(source)
     ws = open_workspace(spark, "people_stream")
     stream = feed.folder_stream(spark, source, spark.read.parquet(source).schema)
     query = feed.start_copy(stream, ws.path("sink"), ws.path("checkpoint"), available_now=False)
     try:
         query.processAllAvailable()
         for _ in range(5):
-            spark.createDataFrame([("joe", 31), ("jay", 34)], schema).write.mode("append").parquet(source)
+            spark.createDataFrame([("Bertil", 62), ("Wanda", 18)], schema).write.mode("append").parquet(source)
             query.processAllAvailable()
     finally:
         query.stop()
     copied = spark.read.parquet(ws.path("sink"))
     assert copied.count() == 12
-    assert copied.where("Name = 'joe'").count() == 5
+    assert copied.where("Name = 'Bertil'").count() == 5
 
 
 def test_date_dimension_spans_the_order_dates(spark, folder):
