@@ -31,12 +31,10 @@ BUCKET_BYTES = 12 << 20
 MOST = 255
 
 
-#: Session settings while a table is stored: the shuffle files of a query go once it has ended, and
-#: Python gets a few packs at a time.
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+#: Spark's setting that removes the shuffle files of a query once it has ended.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark's limit for the rows that Python gets at once, and what it is set to.
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -44,17 +42,21 @@ def stored(df: DataFrame) -> DataFrame:
 
     Nothing reads the shuffles behind a stored table again, so their files
     go at once instead of when the driver next collects garbage.
+
+    The session's limit for Arrow batches is lowered and stays so, because
+    what follows is often computed after the operator has returned: rows
+    hold megabytes here, and an executor's memory has to hold several
+    batches at a time.
     """
     spark = df.sparkSession
+    spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
     path = f"{scratch_root(spark)}/tallyhouse/{uuid.uuid4().hex}"
-    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
-    for name, value in _WHILE_STORING.items():
-        spark.conf.set(name, value)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
         df.write.parquet(path)
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(_CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
