@@ -38,10 +38,14 @@ def _lower_names(headers: Column) -> Column:
 
 
 def _agree(own: Column, stored: Column) -> Column:
-    """Whether validators agree: the entity tags if both have one, else the dates if both have one, else yes."""
+    """Whether validators agree: the entity tags if both have one, else the dates if both have one.
+
+    An answer without any validator confirms whatever is stored; one whose
+    validators the stored response lacks does not.
+    """
     tag = lambda h: F.regexp_replace(F.trim(h["etag"]), "^W/", "")
     date = lambda h: F.trim(h["last-modified"])
-    return F.coalesce(tag(own) == tag(stored), date(own) == date(stored), F.lit(True))
+    return F.coalesce(tag(own) == tag(stored), date(own) == date(stored), tag(own).isNull() & date(own).isNull())
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -53,24 +57,27 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``response_id``, ``headers`` and ``payload``.  ``resolution`` is
 
     * ``resolved``: headers are merged and the payload is the response's,
-    * ``changed``: the latest earlier response has other validators,
+    * ``changed``: the latest earlier response has other validators, or none of those that the capture names,
     * ``missing``: there is no earlier full response (status 200 with a payload).
 
     Of responses with the same time the largest ``record_id`` counts, and
     one at the very time of the capture is not earlier.  Captures with a
-    NULL address or time are ``missing``; other columns are left out; an
-    empty table gives an empty result.
+    NULL address or time are ``missing``, and no other capture is completed
+    from a response without an address.  A response that is stored twice
+    counts once; other columns are left out; an empty table gives an empty
+    result.
     """
     named = captures.select(
         "record_id", "url", "captured_at", "status",
         _lower_names(F.col("headers")).alias("headers"),
-        canonical_url(F.col("url")).alias("page"),
+        # Captures without an address share none, so each is a page of its own.
+        F.coalesce(canonical_url(F.col("url")), F.concat(F.lit(" "), F.col("record_id").cast("string"))).alias("page"),
         F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"),
         F.col("payload").isNotNull().alias("full"),
     )
     # An address with very many captures is cut into days; the latest response of earlier days is carried over.
     day = F.floor(F.col("at") / 86_400_000_000)
-    response = F.when(F.expr("status = 200 AND full AND at IS NOT NULL"), F.struct("at", "record_id"))
+    response = F.when(F.expr("status = 200 AND full AND at IS NOT NULL AND url IS NOT NULL"), F.struct("at", "record_id"))
     rows = named.where("status IN (200, 304)").withColumn("day", day).withColumn("response", response)
     today = Window.partitionBy("page", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,7 +91,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     )
     responses = captures.where("status = 200 AND payload IS NOT NULL").select(
         F.col("record_id").alias("response_id"), _lower_names(F.col("headers")).alias("stored"), F.col("payload").alias("body")
-    )
+    ).dropDuplicates(["response_id"])
     own, stored = F.col("headers"), F.col("stored")
     updates = F.map_filter(own, lambda k, v: k.isin(*UPDATED_HEADERS))
     kept = F.map_filter(stored, lambda k, v: ~F.map_contains_key(updates, k))

@@ -52,6 +52,20 @@ def test_outcomes(spark):
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_responses_that_must_not_complete_a_capture(spark):
+    at = lambda h: START + timedelta(hours=h)
+    rows = [
+        ("r1", None, at(0), 200, {}, "no address", 0),
+        ("n1", None, at(1), 304, {}, None, 0),
+        ("r2", "http://a.com/x", at(0), 200, {"Last-Modified": "d0"}, "dated", 0),
+        ("r2", "http://a.com/x", at(0), 200, {"Last-Modified": "d0"}, "dated", 0),
+        ("n2", "http://a.com/x", at(1), 304, {"ETag": '"1"'}, None, 0),
+        ("n3", "http://a.com/x", at(1), 304, {"Last-Modified": "d0"}, None, 0),
+    ]
+    got = sorted(tuple(r)[0:1] + (r["resolution"], r["payload"]) for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [("n1", "missing", None), ("n2", "changed", None), ("n3", "resolved", "dated")]
+
+
 def test_many_captures_of_one_page(spark):
     rng = random.Random(3)
     rows = []
