@@ -64,7 +64,7 @@ def test_customer_dimension_matches_duckdb_rows(spark, data_root):
     dim = customers.customer_dimension_load(spark, folder)
     assert dim.select("CustomerKey").distinct().count() == dim.count()
     assert dim.where(F.col("CustomerKey").isNull()).count() == 0
-    expected = duck(folder, f"SELECT DISTINCT * FROM ({customers._DUCK_CUSTOMER_DIMENSION})")
+    expected = duck(folder, f"SELECT DISTINCT * FROM ({customers.DIMENSION_ROWS_SQL})")
     got = dim.select("CustomerAlternateKey", "CustomerName", "GeographyAlternateKey")
     assert_same_rows(got, expected)
 
@@ -109,7 +109,7 @@ def test_fact_rows_match_duckdb(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     fact = customers.order_fact_load(spark, folder)
     sql = f"""
-    WITH dim AS (SELECT DISTINCT * FROM ({customers._DUCK_CUSTOMER_DIMENSION})),
+    WITH dim AS (SELECT DISTINCT * FROM ({customers.DIMENSION_ROWS_SQL})),
          names AS (SELECT lower(trim(CustomerName)) AS nm, MIN(CustomerAlternateKey) AS ak,
                           MIN(GeographyAlternateKey) AS gk
                    FROM dim GROUP BY 1 HAVING COUNT(*) = 1),

@@ -188,8 +188,8 @@ def test_random_logs_match_replay(spark):
 
     cutoff = datetime.datetime(2024, 1, 20)
     kept, bases = hist.expire(h, F.lit(cutoff).cast("timestamp_ntz"))
-    remaining = kept.versions.select("table_name", F.col("version").alias("q"))
-    counts = {(r["table_name"], r["q"]): r["row_count"] for r in hist.row_counts(kept, remaining).collect()}
+    counts = {(r["table_name"], r["version"]): r["row_count"] for r in hist.row_counts(kept).collect()}
+    assert len(counts) == kept.versions.count()
     assert counts == {key: len(states[key[0]][key[1]]) for key in counts}
     with pytest.raises(hist.ExpiredVersionError):
         hist.require_readable(bases, every)
