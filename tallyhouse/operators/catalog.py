@@ -195,3 +195,17 @@ def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> DataFra
     """``INSERT INTO table VALUES ...``: append literal rows, typed by the table's schema."""
     schema = spark.table(table).schema
     return append(spark, table, spark.createDataFrame(rows, schema))
+
+
+def recreate_table(spark: SparkSession, table: str) -> None:
+    """Drop managed ``table`` with its data and create it anew, empty, with the same name and columns.
+
+    Fails, changing nothing, if the table is not a managed one, as the data
+    of other tables outlives them.
+    """
+    kind = spark.catalog.getTable(table).tableType
+    if kind != "MANAGED":
+        raise ValueError(f"table {table} is {kind}, not managed, so dropping it would leave its data")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(table).schema.fields)
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet")

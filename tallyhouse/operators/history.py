@@ -37,7 +37,7 @@ ids are wanted, so no table's log is ever gathered into one task.
 
 Whole states cost the actions on their paths.  The change history avoids
 whole states except around restores: inserts are counted from their own
-actions, and deletes and updates look only at the ids they touch.  Expiry
+actions, and deletes and updates from one pass over the edits of each id.  Expiry
 bounds the length of every path by replacing old versions with a stored
 base.
 """
@@ -45,6 +45,7 @@ base.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -182,21 +183,15 @@ def path_intervals(history: History, targets: DataFrame) -> DataFrame:
     return intervals
 
 
-def chunked_intervals(history: History, targets: DataFrame, intervals: DataFrame | None = None) -> DataFrame:
+def chunked_intervals(history: History, targets: DataFrame) -> DataFrame:
     """``(table_name, q, chunk, lo, hi)``: path intervals cut at version-chunk boundaries.
 
     Joining actions to these on ``(table_name, chunk)`` with a range check
     finds the actions on each path without listing every version, and
     spreads one long interval over as many join keys as it has chunks.
-    ``intervals``, if given, are precomputed path intervals covering the
-    targets (possibly for more versions than requested).
     """
-    if intervals is None:
-        intervals = path_intervals(history, targets)
-    else:
-        intervals = intervals.join(targets.select(TABLE, "q").distinct(), [TABLE, "q"], "left_semi")
     size = F.lit(SEGMENT_CHUNK)
-    cut = intervals.select(
+    cut = path_intervals(history, targets).select(
         TABLE, "q", "lo", "hi",
         F.explode(F.sequence(F.floor(F.col("lo") / size), F.floor(F.col("hi") / size))).alias("chunk"),
     )
@@ -209,46 +204,21 @@ def chunked_intervals(history: History, targets: DataFrame, intervals: DataFrame
     )
 
 
-def states(
-    history: History,
-    targets: DataFrame,
-    ids: DataFrame | None = None,
-    intervals: DataFrame | None = None,
-) -> DataFrame:
+def states(history: History, targets: DataFrame) -> DataFrame:
     """The rows of each target table at its target version ``q``.
 
     Returns ``(table_name, q, row_key, id, name)``, one row per row of the
     state (repeated rows repeated); ``row_key`` is the action id that
-    inserted the row.  With ``ids`` (``table_name, q, id``) only rows with
-    those ids are computed: actions are then found by ``(table, id)`` and
-    checked against the path intervals, so the cost follows the actions of
-    those ids rather than the length of the history.  ``intervals`` may
-    carry precomputed path intervals (see :func:`path_intervals`).
+    inserted the row.
     """
-    acts = history.rows
-
-    if ids is None:
-        pieces = chunked_intervals(history, targets, intervals)
-
-        def on_path(action: str) -> DataFrame:
-            a = acts.where(F.col("action") == action).withColumn(
-                "chunk", F.floor(F.col(VERSION) / F.lit(SEGMENT_CHUNK))
-            )
-            within = a.join(pieces, [TABLE, "chunk"]).where(
-                (F.col(VERSION) >= F.col("lo")) & (F.col(VERSION) <= F.col("hi"))
-            )
-            return within.select(TABLE, "q", VERSION, "edit_id", "id", "name")
-    else:
-        if intervals is None:
-            intervals = path_intervals(history, targets)
-        wanted = ids.select(TABLE, "q", "id").distinct()
-
-        def on_path(action: str) -> DataFrame:
-            a = acts.where(F.col("action") == action).join(wanted, [TABLE, "id"])
-            within = a.join(intervals, [TABLE, "q"]).where(
-                (F.col(VERSION) >= F.col("lo")) & (F.col(VERSION) <= F.col("hi"))
-            )
-            return within.select(TABLE, "q", VERSION, "edit_id", "id", "name")
+    acts = history.rows.withColumn("chunk", F.floor(F.col(VERSION) / F.lit(SEGMENT_CHUNK)))
+    pieces = chunked_intervals(history, targets)
+
+    def on_path(action: str) -> DataFrame:
+        within = acts.where(F.col("action") == action).join(pieces, [TABLE, "chunk"]).where(
+            (F.col(VERSION) >= F.col("lo")) & (F.col(VERSION) <= F.col("hi"))
+        )
+        return within.select(TABLE, "q", VERSION, "edit_id", "id", "name")
 
     added = on_path("add").withColumnRenamed(VERSION, "a")
     key = [TABLE, "q", "id"]
@@ -322,26 +292,91 @@ def _bag_diff(now: DataFrame, before: DataFrame) -> DataFrame:
     )
 
 
+def _with_others(
+    rows: DataFrame, keys: list[str], folds: dict[str, tuple[Callable[[str], Column], str]], later: bool = False
+) -> DataFrame:
+    """``rows`` with aggregates over the earlier rows (or the later ones) with the same ``keys``, by version.
+
+    ``folds`` gives each new column its function and input: ``F.sum``, or
+    ``F.max`` (``F.min`` for later rows) of structs that begin with their
+    version, for the nearest one.  Values are taken per chunk of versions
+    and then carried from chunk to chunk, so an id with very many edits is
+    spread over many tasks.
+    """
+    near_order, far_order = (F.col(c).desc() if later else F.col(c).asc() for c in (VERSION, "_th_chunk"))
+    chunk_keys = [*keys, "_th_chunk"]
+    near = Window.partitionBy(*chunk_keys).orderBy(near_order).rowsBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy(*keys).orderBy(far_order).rowsBetween(Window.unboundedPreceding, -1)
+    chunked = rows.withColumn("_th_chunk", F.floor(F.col(VERSION) / F.lit(SEGMENT_CHUNK)))
+    chunks = chunked.groupBy(*chunk_keys).agg(*[fold(c).alias(name) for name, (fold, c) in folds.items()])
+    carried = chunks.select(*chunk_keys, *[fold(name).over(far).alias(f"_th_{name}") for name, (fold, _) in folds.items()])
+    here = chunked.withColumns({name: fold(c).over(near) for name, (fold, c) in folds.items()})
+    both = {
+        name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_th_{name}", F.lit(0))
+        if fold is F.sum
+        else F.coalesce(name, f"_th_{name}")
+        for name, (fold, _) in folds.items()
+    }
+    return here.join(carried, chunk_keys).withColumns(both).select(*rows.columns, *folds)
+
+
+def edited_rows(actions: DataFrame) -> DataFrame:
+    """``(table_name, version, action, changed)``: rows that each removal or renaming changed.
+
+    ``actions`` holds the actions of straight runs of versions, each run
+    beginning with the rows it starts from: ``table_name, run, version,
+    edit_id, action, id, name``.  Each action is looked at once.  A row
+    that was added meets the next edit of its id under its own name; from
+    then on it shares its name with all rows of the id that are as old, so
+    later edits only need their number.
+    """
+    keys = [TABLE, "run", "id"]
+    known = actions.where("id IS NOT NULL")
+    edit = F.struct(VERSION, "action", F.col("name").alias("to"))
+    added = known.where("action = 'add'").groupBy(*keys, VERSION, "name").agg(F.count("*").alias("n"))
+    # Of several edits of an id in one version the one with the greatest action id counts.
+    edits = known.where("action <> 'add'").groupBy(*keys, VERSION).agg(
+        F.max_by(F.struct("action", "name"), "edit_id").alias("_th_last")
+    )
+    edits = edits.select(*keys, VERSION, "_th_last.*", F.lit(0).cast("bigint").alias("n")).withColumn("edit", edit)
+    removal = F.when(F.col("edit.action") == "remove", F.col("edit"))
+    steps = materialise(added.unionByName(edits.drop("action"), allowMissingColumns=True).withColumn("removal", removal))
+    met = _with_others(steps, keys, {"next_edit": (F.min, "edit"), "next_removal": (F.min, "removal")}, later=True)
+
+    # What each edit meets for the first time; edits up to the same removal share a lifetime.
+    first_met = met.select(
+        *keys,
+        F.coalesce("edit", "next_edit").alias("edit"),
+        F.coalesce("removal.version", "next_removal.version", F.lit(-1)).alias("lifetime"),
+        "name",
+        "n",
+    ).where("edit IS NOT NULL")
+    other_name = F.when(~F.col("name").eqNullSafe(F.col("edit.to")), F.col("n")).otherwise(0)
+    met_once = first_met.groupBy(*keys, "lifetime", "edit").agg(F.sum("n").alias("fresh"), F.sum(other_name).alias("fresh_other"))
+    met_once = materialise(met_once.withColumn(VERSION, F.col("edit.version")))
+    seen = _with_others(met_once, [*keys, "lifetime"], {"held": (F.sum, "fresh"), "last_edit": (F.max, "edit")})
+    renamed = F.when(~F.col("last_edit.to").eqNullSafe(F.col("edit.to")), F.col("held")).otherwise(0) + F.col("fresh_other")
+    changed = F.when(F.col("edit.action") == "remove", F.col("held") + F.col("fresh")).otherwise(renamed)
+    return seen.groupBy(TABLE, VERSION, F.col("edit.action").alias("action")).agg(F.sum(changed).alias("changed"))
+
+
 def change_counts(history: History) -> DataFrame:
     """Per version: rows in its state but not the previous one, and the reverse, as bags.
 
-    Computed from each version's own actions wherever possible:
-
-    * an INSERT adds its rows and removes none;
-    * a DELETE removes the previous state's rows with its ids;
-    * an UPDATE changes the previous state's rows with its ids whose name
-      differs from the new one (each such row is one added and one removed);
-    * a RESTORE, and a version stored in full after an expiry, is the bag
-      difference of its state and the previous one -- the only cases that
-      need whole states.
+    * An INSERT adds its rows and removes none.
+    * A DELETE removes the rows with its ids, and an UPDATE changes those
+      whose name differs from the new one (each is one added and one
+      removed).  Both are counted by :func:`edited_rows`, in proportion to
+      the number of edits.
+    * A RESTORE, and a version stored in full after an expiry, is the bag
+      difference of its state and the previous one.  Only these need whole
+      states.
 
     Each table's first version has no earlier state and counts 0 and 0.
     """
     # The version headers feed every branch below; computed once.
     history = History(materialise(history.versions), history.rows, history.bases)
     v, acts = history.versions, history.rows
-    # Path intervals of every version, found once and shared below.
-    intervals = materialise(path_intervals(history, v.select(TABLE, F.col(VERSION).alias("q"))))
     first = v.groupBy(TABLE).agg(F.min(VERSION).alias("_th_first"))
     stored = v.where(F.col("stored_state")).select(TABLE, VERSION)
     inserted = (
@@ -352,43 +387,34 @@ def change_counts(history: History) -> DataFrame:
         .withColumn("rows_removed", F.lit(0).cast("bigint"))
     )
 
-    # Ids touched by each DELETE or UPDATE, with the name an UPDATE sets
-    # (the greater action id wins within a version).
-    touched = (
-        acts.where(F.col("action").isin("set", "remove") & F.col("id").isNotNull())
-        .groupBy(TABLE, VERSION, "id")
-        .agg(F.max_by("name", "edit_id").alias("new_name"), F.max("action").alias("action"))
-    )
-    previous = touched.select(TABLE, (F.col(VERSION) - 1).alias("q"), "id").distinct()
-    before = states(history, previous.select(TABLE, "q").distinct(), ids=previous, intervals=intervals)
-    hits = before.join(
-        touched.withColumn("q", F.col(VERSION) - 1), [TABLE, "q", "id"]
-    )
-    changed = hits.where((F.col("action") == "remove") | ~F.col("name").eqNullSafe(F.col("new_name")))
-    edited = changed.groupBy(TABLE, VERSION, "action").agg(F.count(F.lit(1)).alias("n")).select(
-        TABLE,
-        VERSION,
-        F.when(F.col("action") == "set", F.col("n")).otherwise(F.lit(0)).alias("rows_added"),
-        F.col("n").alias("rows_removed"),
-    )
-
     # Versions whose change needs whole states: restores, and stored states
     # that have a readable previous version.
     restore = F.col("operation").eqNullSafe(F.lit(RESTORE)) & ~F.col("stored_state")
     later_stored = F.col("stored_state") & (F.col(VERSION) > F.col("_th_first"))
-    whole = v.join(first, TABLE).where(restore | later_stored).select(TABLE, VERSION)
+    whole = v.join(first, TABLE).where(restore | later_stored).select(TABLE, VERSION, restore.alias("restored"))
     wanted = whole.select(TABLE, F.col(VERSION).alias("q")).unionByName(
         whole.select(TABLE, (F.col(VERSION) - 1).alias("q"))
     ).distinct()
-    full = states(history, wanted, intervals=intervals).groupBy(TABLE, "q", "id", "name").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    as_now = full.join(whole.withColumn("q", F.col(VERSION)), [TABLE, "q"]).select(TABLE, VERSION, "id", "name", "c")
-    as_before = full.join(whole.withColumn("q", F.col(VERSION) - 1), [TABLE, "q"]).select(
+    full = materialise(states(history, wanted))
+    copies = full.groupBy(TABLE, "q", "id", "name").agg(F.count(F.lit(1)).alias("c"))
+    as_now = copies.join(whole.withColumn("q", F.col(VERSION)), [TABLE, "q"]).select(TABLE, VERSION, "id", "name", "c")
+    as_before = copies.join(whole.withColumn("q", F.col(VERSION) - 1), [TABLE, "q"]).select(
         TABLE, VERSION, "id", "name", "c"
     )
     restored = _bag_diff(as_now, as_before)
 
+    # A run of versions after a restore starts from the restored rows.
+    starts = full.join(whole.where("restored").select(TABLE, F.col(VERSION).alias("q")), [TABLE, "q"]).select(
+        TABLE, F.col("q").alias(VERSION), F.col("row_key").alias("edit_id"), F.lit("add").alias("action"), "id", "name"
+    )
+    runs = _segments(v).select(TABLE, VERSION, F.col("lo").alias("run"))
+    edited = edited_rows(acts.unionByName(starts).join(runs, [TABLE, VERSION])).select(
+        TABLE,
+        VERSION,
+        F.when(F.col("action") == "set", F.col("changed")).otherwise(F.lit(0)).alias("rows_added"),
+        F.col("changed").alias("rows_removed"),
+    )
+
     deltas = inserted.unionByName(edited).unionByName(restored)
     per_version = deltas.groupBy(TABLE, VERSION).agg(
         F.sum("rows_added").cast("bigint").alias("rows_added"),
@@ -434,6 +460,36 @@ def row_counts(history: History) -> DataFrame:
     return counted.select(TABLE, VERSION, "committed_at", sum(parts[1:], parts[0]).cast("bigint").alias("row_count"))
 
 
+def record_insert(history: History, rows: Sequence[tuple[int | None, str | None]], clock: datetime.datetime) -> History:
+    """Record, for every table, an INSERT of all ``rows`` (id, name) as its next version.
+
+    Nothing is matched: equal rows, NULLs and ids already present are all
+    inserted.  Without rows the history stays as it is.
+    """
+    if not rows:
+        return history
+    next_version = last_versions(history).select(TABLE, (F.col("q") + 1).cast("bigint").alias(VERSION))
+    headers = next_version.select(
+        TABLE,
+        VERSION,
+        F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz").alias("committed_at"),
+        F.lit("INSERT").alias("operation"),
+        F.lit(None).cast("bigint").alias("restore_version"),
+        F.lit(False).alias("stored_state"),
+    )
+    last_edit = history.rows.agg(F.max("edit_id")).first()[0] or 0
+    literals = F.array(*[F.struct(F.lit(i).cast("int").alias("id"), F.lit(n).cast("string").alias("name")) for i, n in rows])
+    inserts = next_version.select(TABLE, VERSION, F.inline(literals)).select(
+        TABLE,
+        VERSION,
+        (F.monotonically_increasing_id() + F.lit(last_edit + 1)).alias("edit_id"),
+        F.lit("add").alias("action"),
+        "id",
+        "name",
+    )
+    return History(history.versions.unionByName(headers), history.rows.unionByName(inserts), history.bases)
+
+
 def record_restore(history: History, targets: DataFrame, clock: datetime.datetime) -> History:
     """Record, per target ``(table_name, q)``, a RESTORE to ``q`` as the table's next version.
 

@@ -1,8 +1,8 @@
-"""Reports that need more than one pass over the order lines: baskets, and sales by place of the customer."""
+"""Reports that need more than one pass over the order lines: baskets, customers, and shares of a country's sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import bounded_broadcast, checked_side, integer_code
@@ -102,3 +102,56 @@ def sales_by_customer_location(spark: SparkSession, folder: str) -> DataFrame:
     located = per_order.join(bounded_broadcast(places.where("code IS NOT NULL")), "code", "left")
     per_order = located.groupBy(*where, "ORDERNUMBER").agg(F.sum("sales").alias("sales"))
     return per_order.groupBy(*where).agg(F.count("*").alias("orders"), F.sum("sales").alias("total_sales"))
+
+
+CUSTOMER_SALES_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT CustomerAlternateKey, CustomerName, lower(trim(CustomerName)) AS name FROM ({DIMENSION_ROWS_SQL})),
+     names AS (SELECT name, MIN(CustomerAlternateKey) AS k FROM d GROUP BY name HAVING COUNT(*) = 1),
+     sold AS (SELECT n.k, l.* FROM (SELECT DISTINCT * FROM order_lines) l JOIN names n ON lower(trim(l.CUSTOMERNAME)) = n.name)
+SELECT d.CustomerAlternateKey, d.CustomerName, COALESCE(SUM(SALES), 0) AS total_sales, COUNT(DISTINCT ORDERNUMBER) AS orders,
+       CAST(MIN(ORDERDATE) AS DATE) AS first_order_date, CAST(MAX(ORDERDATE) AS DATE) AS last_order_date
+FROM d LEFT JOIN sold s ON d.CustomerAlternateKey = s.k
+GROUP BY 1, 2
+"""
+
+
+def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, orders, and first and last order day of every customer of the dimension, with or without orders.
+
+    Order lines belong to the only customer of their name, as in the sales
+    fact.  They are added up by order and by name before customers are
+    looked up, so a customer with very many lines is spread over all tasks.
+    """
+    lines = read_table(spark, folder, "order_lines").dropDuplicates(["ORDERNUMBER", "ORDERLINENUMBER"])
+    named = lines.withColumn("_th_name", F.lower(F.trim("CUSTOMERNAME"))).where("_th_name IS NOT NULL")
+    per_order = named.groupBy("_th_name", "ORDERNUMBER").agg(
+        F.sum("SALES").alias("sales"), F.min("ORDERDATE").alias("first"), F.max("ORDERDATE").alias("last")
+    )
+    per_name = per_order.groupBy("_th_name").agg(
+        F.sum("sales").alias("sales"), F.count("*").alias("orders"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    customers, _ = customer_rows(customer_stage(spark, folder), geography_stage(spark, folder))
+    buyers = customers_by_name(customers, ["CustomerAlternateKey"]).join(per_name, "_th_name")
+    return customers.select("CustomerAlternateKey", "CustomerName").join(buyers, "CustomerAlternateKey", "left").select(
+        "CustomerAlternateKey",
+        "CustomerName",
+        F.coalesce("sales", F.lit(0.0)).alias("total_sales"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.to_date("first").alias("first_order_date"),
+        F.to_date("last").alias("last_order_date"),
+    )
+
+
+PRODUCT_LINE_SHARE_SQL = """
+SELECT COUNTRY, PRODUCTLINE, SUM(SALES) AS total_sales,
+       SUM(SALES) / NULLIF(SUM(SUM(SALES)) OVER (PARTITION BY COUNTRY), 0) AS country_share
+FROM (SELECT DISTINCT * FROM order_lines) GROUP BY COUNTRY, PRODUCTLINE
+"""
+
+
+def product_line_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of each product line in each country, and their share of the country's sales (NULL if those are 0)."""
+    lines = read_table(spark, folder, "order_lines").dropDuplicates(["ORDERNUMBER", "ORDERLINENUMBER"])
+    totals = lines.groupBy("COUNTRY", "PRODUCTLINE").agg(F.sum("SALES").alias("total_sales"))
+    country = F.sum("total_sales").over(Window.partitionBy("COUNTRY"))
+    return totals.withColumn("country_share", F.col("total_sales") / F.nullif(country, F.lit(0.0)))

@@ -19,7 +19,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import catalog, changes, constraints
+from tallyhouse.operators import catalog, changes, constraints, layout
 from tallyhouse.operators.dimensions import checked_side
 from tallyhouse.operators.keys import next_key, with_dense_keys
 from tallyhouse.session import open_workspace, read_table, table_path
@@ -169,6 +169,32 @@ def create_table_as_select(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+STAGE_AS_BOOK_SQL = """
+SELECT ORDERNUMBER AS ordernum, QUANTITYORDERED AS quan, PRICEEACH AS price, Surrogatekey AS surkey FROM order_stage
+"""
+
+
+def recreate_order_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a managed order table, data included, by a new one of the same name that holds the staged orders."""
+    table = open_workspace(spark, "recreate_orders").table("orders")
+    order_book(spark, folder).write.saveAsTable(table)
+    catalog.recreate_table(spark, table)
+    return catalog.append(spark, table, stage_as_book(order_stage(spark, folder)).select(*BOOK_COLUMNS))
+
+
+STAGE_ROWS_SQL = "SELECT * FROM order_stage"
+
+
+def spread_stage_evenly(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
+    """Store the order stage in ``files`` files of about equal row counts, whatever its values or present files."""
+    if files < 1:
+        raise ValueError("files must be at least 1")
+    ws = open_workspace(spark, "spread_stage")
+    stage = order_stage(spark, folder)
+    table = catalog.attach(ws, "stage_orders", table_path(folder, "order_stage"), stage.schema)
+    return layout.rebalance_table(spark, table, files)
+
+
 SCD1_UPDATE_SQL = """
 SELECT b.ordernum, CASE WHEN s.k IS NOT NULL THEN s.q ELSE b.quan END AS quan, b.price, b.surkey
 FROM order_book b

@@ -2,8 +2,8 @@
 
 Each job reads the whole edit log and answers one question a versioned
 table format answers: the current rows of every table, the rows as of a
-version, the rows added and removed by each version, a restore recorded as
-a new version, and the expiry of old versions.  Jobs that change history
+version, the rows added and removed by each version, a restore or an insert
+recorded as a new version, and the expiry of old versions.  Jobs that change history
 store the new log (headers and row actions) as tables of their workspace
 and answer from what they stored.
 """
@@ -11,6 +11,7 @@ and answer from what they stored.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,22 @@ def change_history(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy(F.col(hist.TABLE), F.col(hist.VERSION).desc())
 
 
+def insert_literal_rows(
+    spark: SparkSession,
+    folder: str,
+    rows: Sequence[tuple[int | None, str | None]] = ((1, "sample"),),
+    clock: datetime.datetime | None = None,
+) -> DataFrame:
+    """Insert literal ``rows`` (id, name) into every table as a new version; returns the tables' current rows.
+
+    The rows are added as they are, whatever the tables hold, and earlier
+    versions stay readable.
+    """
+    h = hist.record_insert(edit_history(spark, folder), rows, clock or _now())
+    stored = store_history(open_workspace(spark, "insert_rows"), h)
+    return _rows(hist.states(stored, hist.last_versions(stored)))
+
+
 def restore_version(
     spark: SparkSession,
     folder: str,

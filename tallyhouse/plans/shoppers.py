@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.segments import with_segments
 from tallyhouse.session import Workspace, open_workspace, read_table
 from tallyhouse.sources import files
 
@@ -230,3 +231,20 @@ def inline_people_by_age(spark: SparkSession, folder: str) -> DataFrame:
     shoppers = shopper_profiles(spark, folder)
     joined = shoppers.join(F.broadcast(people), "Age")
     return joined.select("Name", "Age", "CustomerID", "Genre", "Spending_Score")
+
+
+def shopper_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Shoppers in ``k`` segments of similar income and spending score, with the centre of each segment.
+
+    Every distinct combination of id, income and score counts as one
+    shopper; those without income or score belong to no segment.
+    """
+    columns = ["Annual_Income_k", "Spending_Score"]
+    shoppers = shopper_profiles(spark, folder).select("CustomerID", *columns).distinct()
+    return with_segments(shoppers, columns, k).select(
+        "CustomerID",
+        *columns,
+        "segment",
+        F.col("centre_Annual_Income_k").alias("centre_income"),
+        F.col("centre_Spending_Score").alias("centre_score"),
+    )

@@ -14,6 +14,8 @@ from tests.compare import assert_same_rows, duck
 CASES = [
     (analysis.products_bought_together, analysis.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (analysis.sales_by_customer_location, analysis.SALES_BY_CUSTOMER_LOCATION_SQL),
+    (analysis.customer_sales_summary, analysis.CUSTOMER_SALES_SUMMARY_SQL),
+    (analysis.product_line_share_by_country, analysis.PRODUCT_LINE_SHARE_SQL),
 ]
 
 

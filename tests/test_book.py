@@ -7,9 +7,10 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import changes
+from tallyhouse.operators import catalog, changes
 from tallyhouse.operators.keys import with_dense_keys
 from tallyhouse.plans import book
+from tallyhouse.session import is_directory, open_workspace
 from tests.compare import assert_same_rows, duck, rows_of
 
 CASES = [
@@ -19,6 +20,8 @@ CASES = [
     (book.insert_stage_into_book, book.BOOK_PLUS_STAGE_SQL),
     (book.add_column_to_book, book.ADD_COLUMN_TO_BOOK_SQL),
     (book.create_table_as_select, book.CREATE_TABLE_AS_SELECT_SQL),
+    (book.recreate_order_table, book.STAGE_AS_BOOK_SQL),
+    (book.spread_stage_evenly, book.STAGE_ROWS_SQL),
     (book.scd1_update, book.SCD1_UPDATE_SQL),
     (book.scd2_insert, book.SCD2_INSERT_SQL),
     (book.merge_upsert, book.MERGE_UPSERT_SQL),
@@ -133,3 +136,27 @@ def test_unique_by_key_detects_conflicts_with_nulls(spark):
     mixed = spark.createDataFrame([(1, None), (1, 5)], "k bigint, v bigint")
     with pytest.raises(Exception, match="several different source rows"):
         changes.unique_by_key(mixed, "k").collect()
+
+
+def test_recreated_table_loses_its_data(spark):
+    ws = open_workspace(spark, "recreate")
+    table = ws.table("numbers")
+    spark.range(100).write.saveAsTable(table)
+    files = spark.table(table).inputFiles()
+    assert files and all(spark.read.parquet(f).count() for f in files)
+    catalog.recreate_table(spark, table)
+    assert spark.table(table).dtypes == [("id", "bigint")] and spark.table(table).isEmpty()
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    assert not any(hadoop(f).getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop(f)) for f in files)
+
+    outside = catalog.store(ws, "outside", spark.range(3))
+    with pytest.raises(ValueError, match="not managed"):
+        catalog.recreate_table(spark, outside)
+    assert spark.table(outside).count() == 3 and is_directory(spark, catalog.table_location(spark, outside))
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_stage_is_spread_evenly(spark, medium, files):
+    stored = book.spread_stage_evenly(spark, medium, files)
+    rows = [r[1] for r in stored.groupBy("_metadata.file_path").count().collect()]
+    assert len(rows) == files and max(rows) - min(rows) <= max(10, sum(rows) / files / 10)

@@ -75,6 +75,31 @@ def test_restore_version_records_new_version(spark, log):
         history.restore_version(spark, folder, version=max(max(s) for s in log[2].values()))
 
 
+def test_literal_rows_become_a_new_version(spark, log):
+    folder, _, states = log
+    rows = [(1, "it's \\ \"quoted\" "), (1, "it's \\ \"quoted\" "), (None, "Zoë"), (7, None)]
+    want = Counter((t, i, n) for t, s in states.items() for i, n in [*s[max(s)], *rows])
+    assert _bag(history.insert_literal_rows(spark, folder, rows)) == want
+    h = hist.record_insert(history.edit_history(spark, folder), rows, datetime.datetime(2025, 1, 1))
+    added = h.versions.join(hist.last_versions(h), "table_name").where("version = q").select("table_name", "version", "operation")
+    assert {tuple(r) for r in added.collect()} == {(t, max(s) + 1, "INSERT") for t, s in states.items()}
+    assert _bag(hist.read_as_of(h, 1)) == Counter((t, i, n) for t, s in states.items() for i, n in (s[1] if 1 in s else [*s[0], *rows]))
+
+
+def test_edits_of_one_id_are_each_looked_at_once(spark, monkeypatch):
+    # made-up log that adds, renames and removes one id again and again, cut into short chunks
+    monkeypatch.setattr(hist, "SEGMENT_CHUNK", 4)
+    t0 = datetime.datetime(2024, 1, 1)
+    cycle = [("INSERT", "a"), ("INSERT", "b"), ("UPDATE", "b"), ("INSERT", "c"), ("UPDATE", "b"), ("UPDATE", "d"), ("DELETE", None)]
+    edits = [(0, "t", 0, t0, "CREATE TABLE", None, None, None)]
+    edits += [(v, "t", v, t0, *[(op, 1, name) for op, name in cycle][(v - 1) % 7], None) for v in range(1, 43)]
+    log = spark.createDataFrame(edits, "edit_id bigint, table_name string, version bigint, committed_at timestamp_ntz, "
+                                "operation string, id int, name string, restore_version bigint")
+    got = {r["version"]: (r["rows_added"], r["rows_removed"]) for r in hist.change_counts(hist.from_edit_log(log)).collect()}
+    each = [(1, 0), (1, 0), (1, 1), (1, 0), (1, 1), (3, 3), (0, 3)]
+    assert got == {0: (0, 0)} | {v: each[(v - 1) % 7] for v in range(1, 43)}
+
+
 def test_restore_worked_example(spark):
     # made-up edit log: create, insert (1, Tamsin), restore version 0
     t0 = datetime.datetime(2024, 1, 1)
