@@ -155,3 +155,43 @@ def product_line_share_by_country(spark: SparkSession, folder: str) -> DataFrame
     totals = lines.groupBy("COUNTRY", "PRODUCTLINE").agg(F.sum("SALES").alias("total_sales"))
     country = F.sum("total_sales").over(Window.partitionBy("COUNTRY"))
     return totals.withColumn("country_share", F.col("total_sales") / F.nullif(country, F.lit(0.0)))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT lower(trim(CUSTOMERNAME)) AS name, CAST(date_trunc('month', ORDERDATE) AS DATE) AS m
+                FROM order_lines WHERE trim(CUSTOMERNAME) <> ''),
+     firsts AS (SELECT name, MIN(m) AS cohort FROM active GROUP BY name),
+     cohorts AS (SELECT cohort, COUNT(*) AS customers, (SELECT MAX(m) FROM active) AS last FROM firsts GROUP BY cohort),
+     months AS (SELECT cohort, customers, CAST(t.m AS DATE) AS m
+                FROM cohorts, generate_series(cohort, last, INTERVAL 1 MONTH) AS t(m)),
+     counts AS (SELECT cohort, m, COUNT(*) AS n FROM active JOIN firsts USING (name) GROUP BY cohort, m)
+SELECT cohort AS cohort_month, CAST(datediff('month', cohort, m) AS INTEGER) AS months_since,
+       COALESCE(n, 0) AS active_customers, COALESCE(n, 0) / customers AS retention
+FROM months LEFT JOIN counts USING (cohort, m)
+"""
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month of first order are active in every month from then on.
+
+    A customer is a name, whatever its case and outer blanks, and is active
+    in the months of its order lines.  Months up to the last one with any
+    active customer are listed, those without customers of the cohort with 0.
+    """
+    name, month = F.lower(F.trim("CUSTOMERNAME")), F.to_date(F.date_trunc("month", "ORDERDATE"))
+    active = read_table(spark, folder, "order_lines").select(name.alias("name"), month.alias("month")).where("name <> ''")
+    last = F.lit(active.agg(F.max("month")).first()[0]).cast("date")
+    # A customer has at most one entry for each calendar month.
+    customers = active.distinct().groupBy("name").agg(F.min("month").alias("cohort_month"), F.collect_list("month").alias("months"))
+    counts = customers.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(
+        F.count("*").alias("active")
+    )
+    cohorts = customers.groupBy("cohort_month").agg(F.count("*").alias("customers"))
+    listed = cohorts.withColumn("month", F.explode(F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))))
+    found = F.coalesce("active", F.lit(0)).cast("bigint")
+    return listed.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        found.alias("active_customers"),
+        (found / F.col("customers")).alias("retention"),
+    )

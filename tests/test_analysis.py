@@ -16,6 +16,7 @@ CASES = [
     (analysis.sales_by_customer_location, analysis.SALES_BY_CUSTOMER_LOCATION_SQL),
     (analysis.customer_sales_summary, analysis.CUSTOMER_SALES_SUMMARY_SQL),
     (analysis.product_line_share_by_country, analysis.PRODUCT_LINE_SHARE_SQL),
+    (analysis.customer_retention, analysis.CUSTOMER_RETENTION_SQL),
 ]
 
 
