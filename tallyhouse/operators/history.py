@@ -297,9 +297,9 @@ def _with_others(
 ) -> DataFrame:
     """``rows`` with aggregates over the earlier rows (or the later ones) with the same ``keys``, by version.
 
-    ``folds`` gives each new column its function and input: ``F.sum``, or
-    ``F.max`` (``F.min`` for later rows) of structs that begin with their
-    version, for the nearest one.  Values are taken per chunk of versions
+    ``folds`` gives each new column its function and input: ``F.sum``,
+    ``F.max`` or ``F.min``.  The greatest (for later rows, least) of structs
+    that begin with their version is the nearest one.  Values are taken per chunk of versions
     and then carried from chunk to chunk, so an id with very many edits is
     spread over many tasks.
     """
@@ -314,7 +314,7 @@ def _with_others(
     both = {
         name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_th_{name}", F.lit(0))
         if fold is F.sum
-        else F.coalesce(name, f"_th_{name}")
+        else (F.greatest if fold is F.max else F.least)(name, f"_th_{name}")
         for name, (fold, _) in folds.items()
     }
     return here.join(carried, chunk_keys).withColumns(both).select(*rows.columns, *folds)
@@ -435,6 +435,72 @@ def change_counts(history: History) -> DataFrame:
     )
 
 
+def _presences(history: History) -> DataFrame:
+    """``(table_name, entry, version, until)``: stretches of versions whose states hold ``entry`` (id, name).
+
+    Together they cover every version that holds the entry; they may
+    overlap or follow one another without a gap.  Within a straight run of
+    versions an added row keeps its name until the next edit of its id, and
+    a renaming holds until the one after it, if it met any row.  A run after
+    a restore begins with the restored rows.
+    """
+    versions = history.versions
+    runs = _segments(versions).select(TABLE, VERSION, F.col("lo").alias("run"))
+    ends = runs.groupBy(TABLE, "run").agg(F.max(VERSION).alias("end"))
+    restored = versions.where((F.col("operation") == RESTORE) & ~F.col("stored_state")).select(TABLE, F.col(VERSION).alias("q"))
+    starts = states(history, restored).select(
+        TABLE, F.col("q").alias(VERSION), F.col("row_key").alias("edit_id"), F.lit("add").alias("action"), "id", "name"
+    )
+    actions = materialise(history.rows.unionByName(starts).join(runs, [TABLE, VERSION]))
+
+    keys = [TABLE, "run", "id"]
+    added = actions.where("action = 'add'").select(*keys, VERSION, "name").distinct()
+    # Of several edits of an id in one version the one with the greatest action id counts.
+    edits = actions.where("action <> 'add' AND id IS NOT NULL").groupBy(*keys, VERSION).agg(
+        F.max_by(F.struct("action", "name"), "edit_id").alias("_th_last")
+    )
+    steps = added.where("id IS NOT NULL").withColumn("action", F.lit("add")).unionByName(edits.select(*keys, VERSION, "_th_last.*"))
+    at = F.col(VERSION)
+    steps = materialise(
+        steps.withColumns(
+            {
+                "edited": F.when(F.col("action") != "add", at),
+                "filled": F.when(F.col("action") == "add", at),
+                "emptied": F.when(F.col("action") == "remove", at),
+            }
+        )
+    )
+    met = _with_others(steps, keys, {"next_edit": (F.min, "edited")}, later=True)
+    met = _with_others(met, keys, {"last_filled": (F.max, "filled"), "last_emptied": (F.max, "emptied")})
+    renamed_some = (F.col("action") == "set") & (F.col("last_filled") > F.coalesce("last_emptied", F.lit(-1)))
+    held = met.where((F.col("action") == "add") | renamed_some).select(*keys, VERSION, "name", "next_edit")
+    # Rows without an id are never edited.
+    held = held.unionByName(added.where("id IS NULL").withColumn("next_edit", F.lit(None).cast("bigint")))
+    return held.join(ends, [TABLE, "run"]).select(
+        TABLE, F.struct("id", "name").alias("entry"), VERSION, F.coalesce(F.col("next_edit") - 1, "end").alias("until")
+    )
+
+
+def version_ranges(history: History) -> DataFrame:
+    """``(table_name, id, name, first_version, last_version)``: unbroken runs of versions that hold a row.
+
+    Equal rows of a state count as one, and NULLs are equal.  Each edit is
+    looked at once and no state is built except after restores, so this
+    grows with the edits and not with rows times versions.
+    """
+    history = History(materialise(history.versions), history.rows, history.bases)
+    keys = [TABLE, "entry"]
+    held = _presences(history).groupBy(*keys, VERSION).agg(F.max("until").alias("until"))
+    reached = _with_others(materialise(held), keys, {"reach": (F.max, "until")})
+    begins = F.when(F.col("reach").isNull() | (F.col(VERSION) > F.col("reach") + 1), 1).otherwise(0)
+    begun = materialise(reached.withColumn("begins", begins))
+    numbered = _with_others(begun, keys, {"begun": (F.sum, "begins")})
+    runs = numbered.groupBy(*keys, (F.col("begun") + F.col("begins")).alias("run"))
+    return runs.agg(F.min(VERSION).alias("first_version"), F.max("until").alias("last_version")).select(
+        TABLE, "entry.id", "entry.name", "first_version", "last_version"
+    )
+
+
 def row_counts(history: History) -> DataFrame:
     """``(table_name, version, committed_at, row_count)`` of every version of ``history``.
 

@@ -77,6 +77,26 @@ def changes_between_versions(
     return changed.select(hist.TABLE, F.col("id").cast("int").alias("id"), "name", "copies_before", "copies_after")
 
 
+def row_version_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """In which versions of its table each row existed, to find the version to restore when a row is missed.
+
+    One row per row content (id and name) and unbroken run of versions that
+    hold it, however many copies each holds.  A row that went and came back
+    has one run for each stay; ``is_current`` marks those that last until
+    the table's latest version.
+    """
+    h = edit_history(spark, folder)
+    ranges = hist.version_ranges(h).join(hist.last_versions(h), hist.TABLE)
+    return ranges.select(
+        hist.TABLE,
+        F.col("id").cast("int").alias("id"),
+        "name",
+        "first_version",
+        "last_version",
+        (F.col("last_version") == F.col("q")).alias("is_current"),
+    )
+
+
 def change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every table, newest first, with rows added and removed."""
     h = edit_history(spark, folder)

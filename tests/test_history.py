@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 from collections import Counter
 
 import pytest
@@ -64,6 +65,44 @@ def test_changes_between_versions(spark, log, versions):
     assert len(got) == len(want) and {tuple(r[:3]): tuple(r[3:]) for r in got} == want
 
 
+def runs_of_rows(states):
+    """Unbroken runs of versions that hold a row, from the replayed states."""
+    runs = Counter()
+    for table, s in states.items():
+        last = max(s)
+        for row in {row for rows in s.values() for row in rows}:
+            held = [v for v in sorted(s) if row in set(s[v])]
+            first = held[0]
+            for v, after in zip(held, [*held[1:], None]):
+                if after != v + 1:
+                    runs[(table, *row, first, v, v == last)] += 1
+                    first = after
+    return runs
+
+
+def test_row_version_ranges(spark, log):
+    folder, _, states = log
+    assert Counter(map(tuple, history.row_version_ranges(spark, folder).collect())) == runs_of_rows(states)
+
+
+def test_row_version_ranges_over_chunks_and_restores(spark, monkeypatch):
+    # made-up log with few ids and names, so that rows often go and come back, cut into short chunks
+    monkeypatch.setattr(hist, "SEGMENT_CHUNK", 3)
+    chance, t0 = random.Random(5), datetime.datetime(2024, 1, 1)
+    edits = [dict(edit_id=0, table_name="t", version=0, operation="CREATE TABLE", id=None, name=None, restore_version=None)]
+    for v in range(1, 60):
+        op = chance.choice(["INSERT", "INSERT", "UPDATE", "DELETE", "RESTORE"])
+        for _ in range(1 if op == "RESTORE" else chance.randint(1, 3)):
+            row = dict(id=chance.choice([1, 2, None]), name=chance.choice(["a", "b", None]), restore_version=None)
+            if op == "RESTORE":
+                row = dict(id=None, name=None, restore_version=chance.randrange(v))
+            edits.append(dict(edit_id=len(edits), table_name="t", version=v, operation=op, **row))
+    schema = "edit_id bigint, table_name string, version bigint, operation string, id int, name string, restore_version bigint"
+    log = spark.createDataFrame(edits, schema).withColumn("committed_at", F.lit(t0).cast("timestamp_ntz"))
+    got = Counter(map(tuple, hist.version_ranges(hist.from_edit_log(log)).collect()))
+    assert got == Counter(run[:-1] for run in runs_of_rows(replay(edits)))
+
+
 def test_restore_version_records_new_version(spark, log):
     folder, _, states = log
     table = sorted(states)[0]
