@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import bounded_broadcast, checked_side, integer_code
 from tallyhouse.operators.neighbours import as_of_join
+from tallyhouse.operators.profile import running_totals
 from tallyhouse.plans.customers import (
     DIMENSION_ROWS_SQL,
     code_sql,
@@ -15,7 +16,7 @@ from tallyhouse.plans.customers import (
     customers_by_name,
     geography_stage,
 )
-from tallyhouse.session import read_table
+from tallyhouse.session import materialise, read_table
 
 #: Products of an order whose pairs one row yields at most (twice as many for a pair of blocks).
 BASKET_BLOCK = 256
@@ -142,6 +143,51 @@ def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH s AS (SELECT *, CAST(round(total_sales * 100) AS BIGINT) AS cents FROM ({CUSTOMER_SALES_SUMMARY_SQL}) WHERE orders > 0)
+SELECT CustomerAlternateKey,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY cents) - 1) // COUNT(*) OVER () AS INTEGER) AS value_score
+FROM s
+"""
+
+
+def fifth_of(df: DataFrame, column: str, rows: int) -> Column:
+    """A score from 1 to 5 by the share of the ``rows`` rows of ``df`` whose ``column`` is lower.
+
+    Equal values get equal scores.  Rows are counted per value and ranked by
+    range, so no task sorts them all.  Only the least value of each score,
+    five at most, comes back to build the expression.
+    """
+    counts = materialise(df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n")))
+    # Whole-number division: a quotient just below a whole number must not be rounded up to it.
+    score_of = F.expr(f"1 + 5 * (upto - n) DIV {max(rows, 1)}")
+    ranked = running_totals(counts, "value", "n").withColumn("score", score_of)
+    score = F.lit(1)
+    for row in sorted(ranked.groupBy("score").agg(F.min("value").alias("start")).collect()):
+        score = F.when(F.col(column) >= row["start"], row["score"]).otherwise(score)
+    return score.cast("int")
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from 1 to 5 (best) for how recently, how often and for how much each customer ordered.
+
+    A score tells which share of the customers with orders is strictly
+    worse, in fifths.  Customers without orders have no scores.
+    """
+    buyers = customer_sales_summary(spark, folder).where("orders > 0").select(
+        "CustomerAlternateKey",
+        F.datediff("last_order_date", F.lit("1970-01-01").cast("date")).alias("day"),
+        "orders",
+        F.round(F.col("total_sales") * 100).cast("bigint").alias("cents"),
+    )
+    buyers = materialise(buyers)
+    customers = buyers.count()
+    scores = {"recency_score": "day", "frequency_score": "orders", "value_score": "cents"}
+    return buyers.select("CustomerAlternateKey", *[fifth_of(buyers, c, customers).alias(s) for s, c in scores.items()])
+
+
 PRODUCT_LINE_SHARE_SQL = """
 SELECT COUNTRY, PRODUCTLINE, SUM(SALES) AS total_sales,
        SUM(SALES) / NULLIF(SUM(SUM(SALES)) OVER (PARTITION BY COUNTRY), 0) AS country_share

@@ -15,6 +15,7 @@ CASES = [
     (analysis.products_bought_together, analysis.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (analysis.sales_by_customer_location, analysis.SALES_BY_CUSTOMER_LOCATION_SQL),
     (analysis.customer_sales_summary, analysis.CUSTOMER_SALES_SUMMARY_SQL),
+    (analysis.customer_value_scores, analysis.CUSTOMER_VALUE_SCORES_SQL),
     (analysis.product_line_share_by_country, analysis.PRODUCT_LINE_SHARE_SQL),
     (analysis.customer_retention, analysis.CUSTOMER_RETENTION_SQL),
 ]
