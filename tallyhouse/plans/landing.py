@@ -10,7 +10,7 @@ that quarantines what does not convert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_parts
@@ -22,7 +22,8 @@ from tallyhouse.functions.parse import (
     parse_long,
     parse_timestamp,
 )
-from tallyhouse.session import open_workspace, read_table
+from tallyhouse.operators import catalog
+from tallyhouse.session import materialise, open_workspace, read_table
 from tallyhouse.sources import files, loads
 from tallyhouse.sources.tables import declare_external, typed_csv_view
 
@@ -161,7 +162,7 @@ LANDING_COLUMNS = [
 ]
 
 
-def _landing_conversions() -> dict:
+def _landing_conversions() -> dict[str, Column]:
     return {
         "ORDERNUMBER": parse_long("ORDERNUMBER"),
         "ORDERLINENUMBER": parse_int("ORDERLINENUMBER"),
@@ -174,6 +175,12 @@ def _landing_conversions() -> dict:
     }
 
 
+def _landing_failure(conv: dict[str, Column]) -> Column:
+    """The first landing column that keeps a row from being loaded, else NULL."""
+    checks = [(c, fails(c, conv[c])) for c in LANDING_COLUMNS[1:]]
+    return loads.first_failure([("ORDERNUMBER", conv["ORDERNUMBER"].isNull()), *checks])
+
+
 _DUCK_CONVERTED = f"""
 SELECT {_DUCK_LONG.format(c='ORDERNUMBER')} AS ORDERNUMBER,
        CAST({_DUCK_LONG.format(c='ORDERLINENUMBER')} AS INTEGER) AS ORDERLINENUMBER,
@@ -205,11 +212,8 @@ WHERE ORDERNUMBER IS NOT NULL
 def quarantine_landing(spark: SparkSession, folder: str) -> loads.QuarantineLoad:
     """Load the landing lines, returning the loaded and the quarantine table names."""
     conv = _landing_conversions()
-    checks = [("ORDERNUMBER", conv["ORDERNUMBER"].isNull())] + [
-        (c, fails(c, conv[c])) for c in LANDING_COLUMNS[1:]
-    ]
     ws = open_workspace(spark, "landing_quarantine")
-    return loads.load_with_quarantine(ws, landing_lines(spark, folder), conv, loads.first_failure(checks))
+    return loads.load_with_quarantine(ws, landing_lines(spark, folder), conv, _landing_failure(conv))
 
 
 def landing_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,6 +227,73 @@ def landing_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(quarantine_landing(spark, folder).loaded)
 
 
+MISSING_MARKERS = ["n/a", "nan", "--"]
+
+
+def _without_common_faults() -> dict[str, Column]:
+    """The landing columns as text, with the faults mended that leave no doubt about the value."""
+    text = {c: F.trim(c) for c in LANDING_COLUMNS}
+    mended = dict(text)
+    for c in ("ORDERNUMBER", "ORDERLINENUMBER", "QUANTITYORDERED"):
+        mended[c] = F.regexp_replace(F.regexp_replace(text[c], "^#", ""), r"\.0\z", "")
+    for c in ("PRICEEACH", "SALES"):
+        # One comma and no point: a decimal comma.
+        mended[c] = F.regexp_replace(F.regexp_replace(text[c], r"^\$", ""), r"^([^.,]*),([^.,]*)\z", "$1.$2")
+    day = F.regexp_replace(text["ORDERDATE"], r"^([0-9-]{10})T([0-9:]{8})\z", "$1 $2")
+    day = F.regexp_replace(day, r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) ([0-9]:[0-9]{2})\z", "$1 0$2")
+    mended["ORDERDATE"] = F.regexp_replace(
+        day, r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$1-$2 $4:00"
+    )
+    for c in LANDING_COLUMNS[:6]:
+        mended[c] = F.when(~F.lower(text[c]).isin(MISSING_MARKERS), mended[c])
+    return mended
+
+
+def repair_quarantine(spark: SparkSession, load: loads.QuarantineLoad) -> DataFrame:
+    """Mend quarantined landing rows, load those that convert now and return them.
+
+    The others stay in quarantine with their original text and the column
+    that still fails, so repairing again loads nothing more.  Rows are
+    loaded before they leave the quarantine: a run that stops in between
+    loses none, but its rows must be taken from the typed table before the
+    next one.
+    """
+    held = spark.table(load.quarantined)
+    raw = [c for c in held.columns if c.startswith("raw_")]
+    text = held.select(*raw, *[F.col(f"raw_{c}").alias(c) for c in LANDING_COLUMNS])
+    mended = text.select(*raw, *[value.alias(c) for c, value in _without_common_faults().items()])
+    conv = _landing_conversions()
+    judged = mended.select(*raw, *[value.alias(c) for c, value in conv.items()], _landing_failure(conv).alias("failed_column"))
+    judged = materialise(judged)
+    good = judged.where("failed_column IS NULL").select(*LANDING_COLUMNS)
+    catalog.append(spark, load.loaded, good)
+    catalog.replace_rows(spark, load.quarantined, judged.where("failed_column IS NOT NULL").select(*held.columns))
+    return good
+
+
+def _duck_mended(c: str) -> str:
+    mended = {
+        "PRICEEACH": "regexp_replace(regexp_replace(trim({c}), '^[$]', ''), '^([^.,]*),([^.,]*)$', '\\1.\\2')",
+        "ORDERDATE": "COALESCE(strftime(COALESCE(try_strptime(trim({c}), '%Y-%m-%dT%H:%M:%S'), "
+        "try_strptime(trim({c}), '%m/%d/%Y %H:%M')), '%Y-%m-%d %H:%M:%S'), {c})",
+    }
+    mended["SALES"] = mended["PRICEEACH"]
+    integer = "regexp_replace(regexp_replace(trim({c}), '^#', ''), '[.]0$', '')"
+    return f"CASE WHEN lower(trim({c})) NOT IN ('n/a', 'nan', '--') THEN {mended.get(c, integer).format(c=c)} END AS {c}"
+
+
+# Mending changes no row that loads at once, so the repaired rows are those that load only after it.
+REPAIRED_ROWS_SQL = f"""
+WITH mended AS (SELECT * REPLACE ({", ".join(map(_duck_mended, LANDING_COLUMNS[:6]))}) FROM landing_lines)
+{LANDING_LOADED_ROWS_SQL.replace("FROM landing_lines", "FROM mended")} EXCEPT ALL {LANDING_LOADED_ROWS_SQL}
+"""
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing lines, then mend what was quarantined; returns the rows that this adds."""
+    return repair_quarantine(spark, quarantine_landing(spark, folder))
+
+
 # ------------------------------------------------------------ landing files
 
 LANDING_SESSION_VIEW = "sales_data"
