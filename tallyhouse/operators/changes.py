@@ -185,3 +185,33 @@ def merge_upsert(
     # A NULL key matches nothing, so its source rows are inserted as they are.
     unkeyed = source.where(F.col(source_key).isNull()).select(*[F.col(mapping[c]).alias(c) for c in target.columns])
     return kept.unionByName(new).unionByName(unkeyed)
+
+
+def merge_versions(
+    target: DataFrame, source: DataFrame, key: str, tracked: str, current: str
+) -> tuple[DataFrame, DataFrame]:
+    """MERGE that keeps what ``tracked`` was: the target's rows after it, and the rows to add.
+
+    ``source`` has ``key``, ``tracked`` and other columns of ``target``.
+    Only target rows with ``current`` true are matched.  If the source has
+    another value of ``tracked``, the row stays as it is but is not current
+    any more, and the source row is added.  Else the source's values
+    overwrite the row's, except that a missing ``tracked`` value leaves the
+    known one.  Source rows without a match are added; added rows are
+    current.  Merging the same source again changes and adds nothing.
+    """
+    src = unique_by_key(source, key)
+    values = {c: F.col(f"_th_s_{c}") for c in source.columns}
+    src = checked_side(src.select(*[F.col(c).alias(f"_th_s_{c}") for c in values], F.lit(True).alias(_MATCHED)))
+    matches = (F.col(key) == values[key]) & F.col(current)
+    changed = _is_true(F.col(tracked) != values[tracked])
+
+    overwritten = F.col(_MATCHED).isNotNull() & ~changed
+    after = {c: F.when(overwritten, values[c]).otherwise(F.col(c)) for c in values}
+    after |= {tracked: F.when(overwritten, F.coalesce(values[tracked], tracked)).otherwise(F.col(tracked))}
+    after |= {current: F.col(current) & ~changed}
+    kept = target.join(src, matches, "left").select(*[after.get(c, F.col(c)).alias(c) for c in target.columns])
+
+    known = target.where(current).select(key, tracked, current)
+    added = src.join(known, matches, "left").where(F.col(key).isNull() | changed)
+    return kept, added.select(*[value.alias(c) for c, value in values.items()], F.lit(True).alias(current)).distinct()

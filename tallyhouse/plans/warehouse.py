@@ -1,90 +1,64 @@
-"""End-to-end warehouse runs: staging to target, and the date dimension.
-
-:func:`warehouse_stage_to_target_load` runs a whole staging-to-target
-warehouse load as one job over the stored tables of its workspace:
-
-1. the landing text is converted and its convertible rows staged
-   (rows that do not convert are quarantined, not loaded);
-2. the stage gains an identity key;
-3. the target is created, gains its key column and takes its first load
-   from the stage;
-4. type 1 changes from the order stage overwrite quantities;
-5. type 2 changes append changed rows;
-6. the order stage is merged in on the surrogate key;
-7. the price column's statistics are refreshed and profiled;
-8. the target is re-clustered by quantity (the index rebuild).
-
-It returns the final target rows.
+"""End-to-end warehouse runs: CSV deliveries to a versioned target, and the date dimension.
+
+:func:`load_deliveries` takes headered CSV files of orders from landing to
+a target table that keeps every price an order has had:
+
+1. each delivery's text is converted and staged; rows that do not convert
+   are quarantined, not loaded;
+2. the first delivery fills the target, and each row gets a generated key;
+3. of later ones, a row of a known order overwrites the order's number and
+   quantity (type 1) and its price starts a new version (type 2), and rows
+   of new orders are inserted;
+4. the price column's statistics are refreshed and profiled;
+5. the target is re-clustered by quantity (the index rebuild).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parse import fails, parse_double, parse_long
 from tallyhouse.operators import catalog, changes, layout, profile
 from tallyhouse.operators.dimensions import date_attributes, date_spine
-from tallyhouse.operators.keys import with_dense_keys
-from tallyhouse.functions.parse import fails, parse_double, parse_long
-from tallyhouse.plans import book
-from tallyhouse.plans.landing import landing_lines
-from tallyhouse.session import open_workspace, read_table
-from tallyhouse.sources import loads
+from tallyhouse.operators.keys import next_key, with_dense_keys
+from tallyhouse.session import Workspace, open_workspace, read_table
+from tallyhouse.sources import files, loads
 
+TARGET_SCHEMA = "version_key bigint, surkey bigint, ordernum bigint, quan bigint, price double, is_current boolean"
 
-def warehouse_stage_to_target_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing text to staging to target, then type 1, type 2, merge, statistics and re-clustering."""
-    ws = open_workspace(spark, "warehouse_run")
 
-    # 1. CSV text to a typed stage; rows that do not convert are set aside.
+def stage_delivery(ws: Workspace, path: str, name: str) -> loads.QuarantineLoad:
+    """Stage a headered CSV of orders under ``name``; rows without a key or with text that does not convert are set aside."""
     conv = {
-        "ORDERNUMBER": parse_long("ORDERNUMBER"),
-        "QUANTITYORDERED": parse_long("QUANTITYORDERED"),
-        "PRICEEACH": parse_double("PRICEEACH"),
+        "surkey": parse_long("Surrogatekey"),
+        "ordernum": parse_long("ORDERNUMBER"),
+        "quan": parse_long("QUANTITYORDERED"),
+        "price": parse_double("PRICEEACH"),
     }
-    reason = loads.first_failure(
-        [("ORDERNUMBER", conv["ORDERNUMBER"].isNull())]
-        + [(c, fails(c, conv[c])) for c in ("QUANTITYORDERED", "PRICEEACH")]
-    )
-    landed = loads.load_with_quarantine(
-        ws, landing_lines(spark, folder).select(*conv), conv, reason, name="stage_text"
-    )
-
-    # 2. The stage gains its identity key.
-    stage = catalog.store(ws, "stage_orders", spark.table(landed.loaded))
-    catalog.add_column(spark, stage, "Surrogatekey", "bigint")
-    catalog.replace_rows(spark, stage, with_dense_keys(spark.table(stage).drop("Surrogatekey"), "Surrogatekey"))
-
-    # 3. Target created, key column added, first load by position.
-    target = ws.table("target_orders")
-    spark.sql(f"CREATE TABLE {target} (ordernum bigint, quan bigint, price double) USING parquet "
-              f"LOCATION '{ws.path('tables', 'target_orders', 'v-initial')}'")
-    catalog.add_column(spark, target, "surkey", "bigint")
-    catalog.append(spark, target, spark.table(stage))
-
-    incoming = book.order_stage(spark, folder)
-    # 4. Type 1: overwrite quantities from staged rows with the same key.
-    catalog.replace_rows(
-        spark,
-        target,
-        changes.scd1_update(spark.table(target), incoming, "surkey", "Surrogatekey", {"quan": "QUANTITYORDERED"}),
-    )
-    # 5. Type 2: append staged rows whose price differs (quantities now agree).
-    catalog.append(
-        spark,
-        target,
-        changes.scd2_new_rows(
-            spark.table(target), incoming, "surkey", "Surrogatekey", "price", "PRICEEACH", book.STAGE_TO_BOOK
-        ),
-    )
-    # 6. Merge the stage on the surrogate key.  Every row holding a matched
-    # key (type 2 rows repeat keys) takes the staged values.
-    catalog.replace_rows(
-        spark,
-        target,
-        changes.merge_upsert(spark.table(target), incoming, "surkey", "Surrogatekey", book.STAGE_TO_BOOK),
-    )
-    # 7. Statistics, 8. index rebuild.
+    checks = [("Surrogatekey", conv["surkey"].isNull()), ("ORDERNUMBER", fails("ORDERNUMBER", conv["ordernum"]))]
+    checks += [("QUANTITYORDERED", fails("QUANTITYORDERED", conv["quan"])), ("PRICEEACH", fails("PRICEEACH", conv["price"]))]
+    text = files.read_headered_csv(ws.spark, path)
+    return loads.load_with_quarantine(ws, text, conv, loads.first_failure(checks), name=name)
+
+
+def load_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Load the CSV deliveries at ``paths`` one after the other; returns the target with all versions of every order.
+
+    Orders are known by ``surkey``.  Loading a delivery again changes
+    nothing.  Several different rows with one ``surkey`` in a delivery are
+    an error, and the target keeps what it held.
+    """
+    ws = open_workspace(spark, "warehouse_run")
+    target = catalog.store(ws, "target_orders", spark.createDataFrame([], TARGET_SCHEMA))
+    for n, path in enumerate(paths):
+        stage = spark.table(stage_delivery(ws, path, f"delivery_{n}").loaded)
+        held = spark.table(target)
+        kept, new = changes.merge_versions(held, stage, "surkey", "price", "is_current")
+        keyed = with_dense_keys(new, "version_key", start=next_key(held, "version_key"))
+        catalog.replace_rows(spark, target, kept.unionByName(keyed))
     spark.sql(f"ANALYZE TABLE {target} COMPUTE STATISTICS FOR COLUMNS price")
     profile.column_statistics(spark.table(target), "price").write.saveAsTable(ws.table("price_statistics"))
     return layout.cluster_table(spark, target, "quan")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import date_attributes, date_spine
@@ -34,16 +36,36 @@ def test_fiscal_year_named_for_its_end(spark):
     assert got == [(2025, 1), (2024, 4)]
 
 
-def test_warehouse_run_end_to_end(spark, small):
-    out = warehouse.warehouse_stage_to_target_load(spark, small)
-    assert out.columns == ["ordernum", "quan", "price", "surkey"]
-    assert out.count() > 0
-    assert out.where(F.col("surkey").isNull()).count() == 0
+HEADER = "ORDERNUMBER,QUANTITYORDERED,PRICEEACH,Surrogatekey"
 
 
-def test_warehouse_run_is_repeatable(spark, small):
-    from tests.compare import rows_of
+def deliver(folder, name, *rows):
+    path = folder / name
+    path.write_text("\n".join([HEADER, *rows]))
+    return str(path)
 
-    first = warehouse.warehouse_stage_to_target_load(spark, small)
-    second = warehouse.warehouse_stage_to_target_load(spark, small)
-    assert rows_of(first) == rows_of(second)
+
+def test_deliveries_keep_every_price(spark, tmp_path):
+    # made-up deliveries: order number, quantity, price, key
+    first = deliver(tmp_path, "first.csv", "10,1,5.0,1", "20,2,,2", "30,3,7.5,3", "30,4,8,4", "40,x,1,5", "50,1,1,", HEADER)
+    second = deliver(tmp_path, "second.csv", "10,9,5.0,1", "20,2,6.5,2", "31,,9.5,3", "30,4,,4", "60,1,2.0,6", "60,1,2.0,6")
+    out = warehouse.load_deliveries(spark, [first, second])
+    orders = Counter(map(tuple, out.select("surkey", "ordernum", "quan", "price", "is_current").collect()))
+    assert orders == Counter(
+        [
+            (1, 10, 9, 5.0, True),  # quantity overwritten
+            (2, 20, 2, 6.5, True),  # a price that was missing is no new version
+            (3, 30, 3, 7.5, False),
+            (3, 31, None, 9.5, True),  # new price, new version
+            (4, 30, 4, 8.0, True),  # a missing price leaves the known one
+            (6, 60, 1, 2.0, True),
+        ]
+    )
+    assert sorted(r.version_key for r in out.collect()) == list(range(1, 7))
+    again = warehouse.load_deliveries(spark, [first, second, second])
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, out.collect()))
+
+
+def test_contradicting_rows_of_a_delivery_fail(spark, tmp_path):
+    with pytest.raises(Exception, match="several different source rows"):
+        warehouse.load_deliveries(spark, [deliver(tmp_path, "twice.csv", "10,1,5.0,1", "10,2,5.0,1")])
