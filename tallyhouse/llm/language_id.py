@@ -5,7 +5,8 @@ on labelled texts (prediction by partial matching).  A byte is predicted
 in the longest context known; a byte that was never seen there costs an
 escape and is predicted in the next shorter context.  Once training ends
 the counts are frozen, so the exact code length of a text is a sum of
-table entries, one for each byte.
+table entries.  Every context and byte of the training texts has its entry,
+and others take no room, so a language loses nothing to larger ones.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,6 @@ from tallyhouse.session import read_table
 
 #: Labelled texts per language that the models are fitted on, at most (about).
 TRAINING_ROWS = 400
-#: Contexts of three bytes kept, the most frequent first.
-LONGEST_CONTEXTS = 1 << 15
 #: What a text without letters is given.
 UNDETERMINED = "und"
 
@@ -60,83 +60,78 @@ def _with_context(symbols: np.ndarray, bounds: np.ndarray, width: int) -> np.nda
     return out
 
 
+@dataclass(frozen=True)
+class Order:
+    """What one language knows of contexts of one length: sorted runs of a context and a byte, and sorted contexts."""
+
+    runs: np.ndarray
+    run_bits: np.ndarray
+    contexts: np.ndarray
+    escape_bits: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Code lengths in bits for each language, byte and context.
+    """Code lengths in bits: ``orders`` has, for each language, contexts of 0, 1, 2 and 3 bytes.
 
-    ``symbol`` numbers the bytes seen in training; ``node`` gives the number of the longest known context
-    for three numbered bytes; ``bits`` has a row for each context and byte, and a column for each language.
+    ``other_bits`` is the cost of a byte that the language never saw, after its escapes.
     """
 
     languages: list[str]
-    symbol: np.ndarray
-    node: np.ndarray
-    bits: np.ndarray
+    orders: list[list[Order]]
+    other_bits: float
+
+
+def _order(runs: np.ndarray, counts: np.ndarray, width: int) -> Order:
+    runs, where = np.unique(runs & (1 << 8 * (width + 1)) - 1, return_inverse=True)
+    n = np.bincount(where, counts, len(runs))
+    contexts, where = np.unique(runs >> 8, return_inverse=True)
+    total, kinds = np.bincount(where, n, len(contexts)), np.bincount(where, minlength=len(contexts))
+    return Order(runs, np.log2((total + kinds)[where] / n), contexts, np.log2((total + kinds) / kinds))
 
 
 def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
     """Fit from the counts of four-byte runs: ``{language: (runs, counts)}``."""
     languages = sorted(counts)
     seen = np.unique(np.concatenate([g for g, _ in counts.values()] + [np.array([_BLANK])]) & 0xFF)
-    symbol = np.full(256, len(seen), np.int64)
-    symbol[seen] = np.arange(len(seen))
-    size = len(seen) + 1
-
-    def numbered(runs: np.ndarray) -> np.ndarray:
-        digits = [symbol[(runs >> shift) & 0xFF] for shift in (24, 16, 8, 0)]
-        return ((digits[0] * size + digits[1]) * size + digits[2]) * size + digits[3]
-
-    runs = {k: (numbered(g), n) for k, (g, n) in counts.items()}
-    # Contexts are numbered by length, and by their bytes within a length.
-    known = [np.zeros(1, np.int64)]
-    for width in (1, 2, 3):
-        found = np.concatenate([g // size % size**width for g, _ in runs.values()] or [known[0]])
-        weight = np.concatenate([n for _, n in runs.values()] or [known[0]])
-        found, where = np.unique(found, return_inverse=True)
-        often = np.argsort(-np.bincount(where, weight, len(found)), kind="stable")[:LONGEST_CONTEXTS]
-        known.append(np.sort(found[often]))
-    first = np.concatenate([[0], np.cumsum([len(k) for k in known])])
-
-    node = np.zeros(size**3, np.int32)
-    for width in (1, 2, 3):
-        every = node.reshape(-1, size**width)
-        every[:, known[width]] = first[width] + np.arange(len(known[width]))
-
-    bits = np.zeros((first[-1], size, len(languages)), np.float32)
-    for column, language in enumerate(languages):
-        own, n = runs[language]
-        shorter = np.full((1, size), np.log2(size))
-        for width, contexts in enumerate(known):
-            table = np.zeros((len(contexts), size))
-            at = np.searchsorted(contexts, own // size % size**width)
-            at = np.minimum(at, len(contexts) - 1)
-            fits = contexts[at] == own // size % size**width
-            np.add.at(table, (at[fits], own[fits] % size), n[fits])
-            total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-            if width:
-                before = contexts % size ** (width - 1)
-                shorter = below[np.searchsorted(known[width - 1], before)]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                seen_here = -np.log2(table / (total + kinds))
-                escape = -np.log2(kinds / (total + kinds)) + shorter
-            below = np.where(total == 0, shorter, np.where(table > 0, seen_here, escape))
-            bits[first[width] : first[width + 1], :, column] = below
-    return LanguageModel(languages, symbol, node, bits)
+    orders = [[_order(*counts[k], width) for width in range(4)] for k in languages]
+    return LanguageModel(languages, orders, float(np.log2(len(seen) + 1)))
+
+
+def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in sorted ``table`` each wanted number stands, and whether it does."""
+    if not len(table):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    return at, table[at] == wanted
+
+
+def _run_bits(orders: list[Order], runs: np.ndarray, other_bits: float) -> np.ndarray:
+    """Bits for the last byte of each four-byte run, from the longest context down."""
+    bits, left = np.zeros(len(runs)), np.arange(len(runs))
+    for width in (3, 2, 1, 0):
+        order, own = orders[width], runs[left] & (1 << 8 * (width + 1)) - 1
+        at, seen = _find(order.runs, own)
+        bits[left[seen]] += order.run_bits[at[seen]]
+        left, own = left[~seen], own[~seen]
+        at, known = _find(order.contexts, own >> 8)
+        bits[left[known]] += order.escape_bits[at[known]]
+    bits[left] += other_bits
+    return bits
 
 
 def code_lengths(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bits that each language's model needs for each row, one column for each language."""
     symbols, bounds = _spelling(data, bounds)
-    size = model.bits.shape[1]
     out = np.zeros((len(bounds) - 1, len(model.languages)))
     runs = _with_context(symbols, bounds, 3)
     for at in range(0, len(runs), _PIECE):
-        part = runs[at : at + _PIECE]
-        a, b, c, d = (model.symbol[(part >> shift) & 0xFF] for shift in (24, 16, 8, 0))
-        bits = model.bits[model.node[(a * size + b) * size + c], d]
-        total = np.concatenate([np.zeros((1, bits.shape[1])), np.cumsum(bits, axis=0, dtype=np.float64)])
-        inside = np.clip(bounds - at, 0, len(part))
-        out += total[inside[1:]] - total[inside[:-1]]
+        # Text repeats its runs, so each different one is looked up once.
+        place, different = pd.factorize(runs[at : at + _PIECE])
+        inside = np.clip(bounds - at, 0, len(place))
+        for column, orders in enumerate(model.orders):
+            total = np.concatenate([[0.0], np.cumsum(_run_bits(orders, different, model.other_bits)[place])])
+            out[:, column] += total[inside[1:]] - total[inside[:-1]]
     return out
 
 
@@ -180,6 +175,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    flag = "_lettered" + "_" * max(map(len, docs.columns))  # longer than any column's name
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
@@ -191,15 +187,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                 if own.languages:
                     bits = code_lengths(own, data, bounds)
                     excess = (bits - bits.min(axis=1, keepdims=True)) / np.maximum(1, np.diff(bounds) / 100)[:, None]
-                    lettered = piece.column("_lettered").to_numpy(zero_copy_only=False)
+                    lettered = piece.column(flag).to_numpy(zero_copy_only=False)
                     best = np.where(lettered, bits.argmin(axis=1), best)
                     score = np.where(lettered, 1 / np.exp2(-np.minimum(excess, 500)).sum(axis=1), 0)
-                yield with_columns(piece.drop_columns(["_lettered"]), {"lang_pred": names.take(pa.array(best)), "score": pa.array(score)})
+                yield with_columns(piece.drop_columns([flag]), {"lang_pred": names.take(pa.array(best)), "score": pa.array(score)})
 
     rows = docs.drop("lang_pred", "score")
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     lettered = F.coalesce(F.col(text).rlike(_LETTER), F.lit(False))
-    return rows.withColumn("_lettered", lettered).mapInArrow(run, T.StructType([*rows.schema.fields, *added]))
+    return rows.withColumn(flag, lettered).mapInArrow(run, T.StructType([*rows.schema.fields, *added]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from math import isclose, log2
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.language_id import UNDETERMINED, code_lengths, document_languages, fit
+from tallyhouse.llm.language_id import UNDETERMINED, code_lengths, document_languages, fit, identify_language
 from tallyhouse.llm.text import text_bytes
 
 
@@ -68,3 +68,20 @@ def test_code_lengths_equal_a_direct_prediction():
         runs = [padded[k : k + 4] for k in range(len(text.encode()))]
         for column, language in enumerate(model.languages):
             assert isclose(got[row, column], sum(bits(language, r) for r in runs), abs_tol=1e-3)
+
+
+def test_rare_languages_keep_their_contexts():
+    """A language with few texts is told apart by its longest contexts beside one with very many."""
+    rng = np.random.default_rng(3)
+    large = np.unique(rng.integers(97, 123, (200_000, 4)) @ (1 << np.array([24, 16, 8, 0])))
+    small = {k: _counts(t) for k, t in {"ab": "abcabcabc", "ba": "acbacbacb"}.items()}
+    counts = {k: (np.array([int.from_bytes(r, "big") for r in c]), np.array(list(c.values()))) for k, c in small.items()}
+    alone, beside = fit(counts), fit(counts | {"large": (large, np.full(len(large), 1000))})
+    text = text_bytes(pa.array(["abcabc", "acbacb"]))
+    assert np.allclose(code_lengths(alone, *text), code_lengths(beside, *text)[:, :2])
+
+
+def test_columns_of_the_table_stay(spark):
+    docs = spark.createDataFrame([("abc", "mine", 1.5)], "text string, _lettered string, score double")
+    row = identify_language(docs, fit({"xx": (np.array([0x20202061]), np.array([1]))})).first()
+    assert (row["_lettered"], row["lang_pred"], row["score"]) == ("mine", "xx", 1.0)
