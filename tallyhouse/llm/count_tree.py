@@ -44,14 +44,17 @@ class CountTree:
         """Every pair of points (by number, each once) whose sets may have a Jaccard similarity of ``share``.
 
         Pairs of points with equal ``parts`` are known to belong together and are left out.
+        One point of each other pair is outside the largest part, so only those points search.
         """
         points, sizes = self.levels[0]
-        parts = self.order if parts is None else parts[self.order]
+        parts = np.unique(self.order if parts is None else parts[self.order], return_inverse=True)[1]
+        asks = parts != np.bincount(parts).argmax()
+        asking = np.flatnonzero(asks)
         together = max(1, _TOGETHER // points.shape[1])
-        firsts, seconds = [], []
-        for begin in range(0, len(points), together):
+        firsts, seconds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for begin in range(0, len(asking), together):
             top = len(self.levels[-1][0])
-            query = np.repeat(np.arange(begin, min(begin + together, len(points))), top)
+            query = np.repeat(asking[begin : begin + together], top)
             node = np.tile(np.arange(top), len(query) // top)
             for depth in reversed(range(len(self.levels))):
                 corner, least = self.levels[depth]
@@ -64,7 +67,7 @@ class CountTree:
                     query = np.repeat(query, FANOUT)
                     node = (node[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                     query, node = query[node < below], node[node < below]
-            once = (query < node) & (parts[query] != parts[node])
+            once = ((query < node) | ~asks[node]) & (parts[query] != parts[node])
             firsts.append(self.order[query[once]])
             seconds.append(self.order[node[once]])
         return np.concatenate(firsts), np.concatenate(seconds)

@@ -15,7 +15,9 @@ expanded into all its pairs:
 4. In cells whose sets are not yet connected, the group counts are indexed
    in an R-tree (see :mod:`tallyhouse.llm.count_tree`), which bounds the
    overlap of sets and of whole boxes of sets.  Surviving pairs are
-   verified on the full sets.
+   verified on the full sets: first the likeliest pair of each set, which
+   connects most of what is linked, then all pairs between sets that are
+   still apart.  So a large group is not verified pair by pair.
 """
 
 from __future__ import annotations
@@ -181,8 +183,8 @@ def _folded(vectors: list[bytes], size: int) -> np.ndarray:
     return np.stack([np.frombuffer(v, np.uint8).reshape(-1, size).sum(axis=0, dtype=np.uint16) for v in vectors])
 
 
-def _similar(vectors: list[bytes], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of vectors with different ``parts`` whose sets may link.
+def _similar(vectors: list[bytes], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of vectors with different ``parts`` whose sets may link, and the most that their similarity can be.
 
     The tree searches coarse points, as its cost follows their length; the
     pairs that it finds are then bounded with all coordinates they share.
@@ -194,13 +196,15 @@ def _similar(vectors: list[bytes], parts: np.ndarray) -> tuple[np.ndarray, np.nd
         coarse *= 2
     tree = CountTree(points.reshape(len(points), -1, coarse).sum(axis=1, dtype=np.int32))
     one, other = tree.pairs(LEAST_SHARED / 100, parts)
-    fits = np.zeros(len(one), bool)
+    likeness = np.zeros(len(one))
     step = max(1, _TOGETHER // shortest)
     for at in range(0, len(one), step):
         a, b = one[at : at + step], other[at : at + step]
         most = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64)
-        fits[at : at + step] = 100 * most >= LEAST_SHARED * (sizes[a] + sizes[b] - most)
-    return one[fits], other[fits]
+        union = sizes[a] + sizes[b] - most
+        likeness[at : at + step] = np.where(100 * most >= LEAST_SHARED * union, most / union, 0)
+    fits = likeness > 0
+    return one[fits], other[fits], likeness[fits]
 
 
 def _sharing_sets(texts: DataFrame) -> DataFrame:
@@ -311,9 +315,21 @@ def _found_before(one: np.ndarray, other: np.ndarray, cell: int) -> np.ndarray:
     return before
 
 
-def _search_cells(rows: pa.Table) -> pa.Table:
+def _likeliest(pairs: np.ndarray, likeness: np.ndarray) -> np.ndarray:
+    """Which ``pairs`` are the likeliest one of either of their sets."""
+    ends, pair = pairs.T.ravel(), np.tile(np.arange(len(pairs)), 2)
+    order = np.lexsort((-likeness[pair], ends))
+    chosen = np.zeros(len(pairs), bool)
+    chosen[pair[order[np.unique(ends[order], return_index=True)[1]]]] = True
+    return chosen
+
+
+def _search_cells(rows: pa.Table, every: bool) -> pa.Table:
     """Pairs of sets of one cell and pair of blocks that may link and are not in one component yet.
 
+    Without ``every``, only the likeliest pair of each set is returned, and
+    a row for each ``cell`` of which pairs were left out.
+
     A pair that shares many cells is reported by the smallest of them, which
     always reports it, and by others only if that one is not among the first
     cells of both sets.
@@ -327,21 +343,31 @@ def _search_cells(rows: pa.Table) -> pa.Table:
     blocks, cells = rows.column("block").to_numpy(), rows.column("cell").to_numpy()
     order = np.lexsort((blocks, cells))
     cuts = np.flatnonzero(np.append(True, (np.diff(cells[order]) != 0) | (np.diff(blocks[order]) != 0)))
-    found = []
+    found, scores, sources = [], [], []
     for at in np.split(order, cuts[1:]):
-        one, other = _similar([counts[k] for k in at], parts[at])
+        one, other, likeness = _similar([counts[k] for k in at], parts[at])
         if own[at].min() < own[at].max():  # pairs within one block are found where it meets itself
             across = own[at[one]] != own[at[other]]
-            one, other = one[across], other[across]
+            one, other, likeness = one[across], other[across], likeness[across]
         new = ~_found_before(first[at[one]], first[at[other]], cells[at[0]])
         one, other = one[new], other[new]
         found.append(np.sort(np.stack([ids[at[one]], ids[at[other]]], axis=1), axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        scores.append(likeness[new])
+        sources.append(np.full(len(one), cells[at[0]]))
+    pairs, first, place = np.unique(np.concatenate(found), axis=0, return_index=True, return_inverse=True)
+    chosen = np.ones(len(pairs), bool) if every else _likeliest(pairs, np.concatenate(scores)[first])
+    unfinished = np.unique(np.concatenate(sources)[~chosen[place.ravel()]])
+    none, nothing = pa.nulls(len(unfinished), pa.int64()), pa.nulls(int(chosen.sum()), pa.int64())
+    ends = [pa.chunked_array([pairs[chosen, k], none]) for k in (0, 1)]
+    return pa.table({"a": ends[0], "b": ends[1], "cell": pa.chunked_array([nothing, unfinished])})
 
 
-def _open_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs that may link, from the cells of ``rows (cell, set_id, part)`` that hold more than one component."""
+def _open_pairs(rows: DataFrame, sets: DataFrame, every: bool) -> tuple[DataFrame, DataFrame]:
+    """Pairs that may link, from the cells of ``rows (cell, set_id, part)`` that hold more than one component.
+
+    Without ``every``, these are the likeliest pairs of each set; the second
+    table has each ``cell`` of which others were left out.
+    """
     open_cells = (
         rows.groupBy("cell")
         .agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size"))
@@ -360,7 +386,10 @@ def _open_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
         .join(sets.select("set_id", "counts").join(first, "set_id"), "set_id")
     )
     tasks = placed.withColumn("task", F.pmod(F.xxhash64("cell", "block"), F.lit(1 + searched // TASK_SETS)))
-    return tasks.groupBy("task").applyInArrow(_search_cells, "a long, b long").distinct().withColumn("part", F.lit(0).cast("long"))
+    found = tasks.groupBy("task").applyInArrow(lambda rows: _search_cells(rows, every), "a long, b long, cell long")
+    found = stored(found.distinct())
+    pairs = found.where("cell IS NULL").select("a", "b", F.lit(0).cast("long").alias("part"))
+    return pairs, found.where("cell IS NOT NULL").select("cell")
 
 
 def _components(texts: DataFrame) -> DataFrame:
@@ -368,7 +397,11 @@ def _components(texts: DataFrame) -> DataFrame:
     sets = _sharing_sets(texts)
     members = _members(sets)
     links = _settled(members, sets)
-    links = links.union(_linked(_open_pairs(_labelled(members, links), sets), sets))
+    likeliest, unfinished = _open_pairs(_labelled(members, links), sets, every=False)
+    links = links.union(_linked(likeliest, sets))
+    if not unfinished.isEmpty():
+        rest = _labelled(members.join(unfinished, "cell", "left_semi"), links)
+        links = links.union(_linked(_open_pairs(rest, sets, every=True)[0], sets))
     return connected_components(links).select(F.col("id").alias("set_id"), "component")
 
 

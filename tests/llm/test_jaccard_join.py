@@ -11,6 +11,7 @@ from brute import components
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.count_tree import CountTree
 from tallyhouse.llm.jaccard_join import _cells, document_near_duplicates, near_duplicates, without_near_duplicates
@@ -39,6 +40,20 @@ def test_sets_around_the_bound(spark):
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == components(sorted(rows))
 
 
+def test_large_group_is_not_linked_pair_by_pair(spark, monkeypatch):
+    """Made-up near copies: most link only with the tenth of them that has few changes, each with all of those."""
+    rng, texts, links = random.Random(3), [], []
+    for k in range(400):
+        words = [f"w{at}" for at in range(200)]
+        for at in rng.sample(range(200), 3 if k % 10 else 1):
+            words[at] = f"e{rng.random()}"
+        texts.append((k, " ".join(words)))
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda x: links.append(x.count()) or connected_components(x))
+    got = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == components(texts)
+    assert max(links) <= 8 * len(texts)
+
+
 def test_null_and_repeated_ids(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame(
