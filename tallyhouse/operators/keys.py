@@ -18,6 +18,9 @@ small aggregations instead:
    ``chunk_rows`` are cut into chunks that are re-spread across tasks
    before expansion, so a hot row does not land in one task.
 
+The counted rows are stored once after step 2, as steps 3 and 4 read them
+several times; otherwise each read would compute the input anew.
+
 The numbering depends only on the row values, never on file splits or
 task order, so a re-run stage after a lost executor yields the same keys.
 """
@@ -27,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialise
+
 _COPIES = "_th_copies"
 _BUCKET = "_th_bucket"
 _FIRST = "_th_first"
@@ -58,7 +63,7 @@ def with_dense_keys(
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     counted = counted.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
     within = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = counted.withColumn("_th_upto", F.sum(_COPIES).over(within))
+    counted = materialise(counted.withColumn("_th_upto", F.sum(_COPIES).over(within)))
 
     totals = counted.groupBy(_BUCKET).agg(F.sum(_COPIES).alias("_th_rows"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -36,7 +36,8 @@ def with_neighbour(
         raise ValueError("direction must be 'previous' or 'next'")
     forward = direction == "previous"
     payload = F.struct(*[F.col(v) for v in values])
-    chunked = df.withColumn("_th_chunk", chunk).withColumn("_th_payload", payload)
+    # Dealt once for both the windows and the summaries, and before the payload repeats columns.
+    chunked = df.withColumn("_th_chunk", chunk).repartition(key, "_th_chunk").withColumn("_th_payload", payload)
 
     inside = Window.partitionBy(key, "_th_chunk").orderBy(order)
     near = F.lag("_th_payload", 1) if forward else F.lead("_th_payload", 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import dimensions
 from tallyhouse.plans import customers
 from tests.compare import assert_same_rows, duck
 
@@ -122,3 +123,11 @@ def test_fact_rows_match_duckdb(spark, data_root, folder_name):
     got = fact.select("ORDERNUMBER", "ORDERLINENUMBER", "CustomerAlternateKey", "GeographyAlternateKey", "DateKey",
                       "QUANTITYORDERED", "SALES")
     assert_same_rows(got, duck(folder, sql))
+
+
+def test_numbering_reads_stored_versions(spark, small):
+    versions = customers.customer_versions(customers.customer_stage(spark, small))
+    keyed = dimensions.add_surrogate_key(versions, "CustomerKey")
+    # Numbering reads its rows several times, which must not search the versions anew.
+    assert "FileScan" not in keyed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.CustomerKey for r in keyed.collect()) == list(range(1, versions.count() + 1))
