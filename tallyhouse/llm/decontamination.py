@@ -23,6 +23,7 @@ from tallyhouse.llm.fm_index import FmIndex
 from tallyhouse.llm.text import (
     LETTERS_AND_DIGITS,
     LOWER,
+    ROW_BYTES,
     Words,
     covered,
     find_words,
@@ -141,7 +142,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text):
+            for piece in pieces(batch, text, ROW_BYTES):
                 words, hashes = _words_of(piece.column(text))
                 hit = np.zeros(len(words), bool)
                 items: list[set] = [set() for _ in range(piece.num_rows)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.text import (
     NOT_SPACE,
-    PIECE_BYTES,
+    ROW_BYTES,
     find_words,
     per_row,
     pieces,
@@ -116,7 +116,7 @@ def examples(sample: DataFrame, extractors: list[Extractor], size: int) -> list[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text", PIECE_BYTES):
+            for piece in pieces(batch, "text", ROW_BYTES):
                 data, bounds = text_bytes(piece.column("text"))
                 found = [extract(data, bounds) for extract in extractors]
                 index, value = [], []

@@ -34,7 +34,17 @@ from tallyhouse.llm import packs
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.count_tree import CountTree
 from tallyhouse.llm.packs import stored
-from tallyhouse.llm.text import LOWER, find_words, mix, pieces, span_hashes, text_bytes, whole_windows, window_hashes
+from tallyhouse.llm.text import (
+    LOWER,
+    ROW_BYTES,
+    find_words,
+    mix,
+    pieces,
+    span_hashes,
+    text_bytes,
+    whole_windows,
+    window_hashes,
+)
 from tallyhouse.session import read_table
 
 #: Words in a shingle; a shorter text is one shingle.
@@ -154,7 +164,7 @@ def _with_sets(docs: DataFrame, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text):
+            for piece in pieces(batch, text, ROW_BYTES):
                 hashes, first = _shingle_sets(piece.column(text))
                 sizes, ids = np.diff(first), _set_ids(hashes, first).view(np.int64)
                 yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,8 @@ import pyarrow.compute
 
 #: Bytes of text handled at a time by the vectorised steps (a longer single row is handled whole).
 PIECE_BYTES = 4 << 20
+#: The same for steps that look at each row alone; their arrays take up to 40 times the text, in every task at once.
+ROW_BYTES = 1 << 20
 
 _BLOCK = 1 << 16
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -225,10 +227,14 @@ def without_words(column: pa.Array, words: Words, gone: np.ndarray) -> pa.Array:
     until = np.append(words.starts[1:], len(data))
     full = words.counts > 0
     until[words.first[1:][full] - 1] = bounds[1:][full]
-    change = np.bincount(words.starts[gone], minlength=len(data) + 1)
-    change -= np.bincount(until[gone], minlength=len(data) + 1)
-    kept = np.cumsum(change[:-1]) == 0
-    left = text_column(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds])
+    starts, until = words.starts[gone], until[gone]
+    # The removed spans do not overlap, so small numbers do for each byte.
+    change = np.zeros(len(data) + 1, np.int8)
+    change[starts] += 1
+    change[until] -= 1
+    kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    removed = np.concatenate([[0], np.cumsum(until - starts)])
+    left = text_column(data[kept], bounds - removed[np.searchsorted(until, bounds, side="right")])
     return pa.compute.if_else(column.is_null(), column, left)
 
 
