@@ -61,7 +61,7 @@ SEARCHED = 1024
 #: Sets of a cell that are indexed together; larger cells are searched in pairs of blocks.
 CELL_BLOCK = 1024
 #: Sets that one search task holds, about.
-TASK_SETS = 20_000
+TASK_SETS = 5_000
 #: Turns of comparing with one other set, before whole cells are searched.
 TURNS = 4
 
@@ -142,6 +142,18 @@ def _cells(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(cells), np.concatenate(holders)
 
 
+def _sets_with_cells(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The results of :func:`_shingle_sets` and :func:`_cells` for the ``text`` of ``rows``, found for a part at a time."""
+    found, done = [], 0
+    for piece in pieces(rows, "text", ROW_BYTES):
+        hashes, first = _shingle_sets(piece.column("text"))
+        cells, holders = _cells(hashes, first)
+        found.append((hashes, np.diff(first), cells, holders + 2 * done))
+        done += piece.num_rows
+    hashes, sizes, cells, holders = map(np.concatenate, zip(*found, strict=True))
+    return hashes, np.concatenate([[0], np.cumsum(sizes)]), cells, holders
+
+
 def _may_link(sizes: np.ndarray, holders: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """Which holders share enough of their cells for a link in that band."""
     filled = np.bincount(holders, minlength=2 * len(sizes))
@@ -221,12 +233,11 @@ def _sharing_sets(texts: DataFrame) -> DataFrame:
     """The sets of ``texts`` that may link with another one: ``set_id``, ``cells``, ``counts`` and ``shingles``."""
 
     def keys_of(rows: pa.RecordBatch) -> np.ndarray:
-        hashes, first = _shingle_sets(rows.column("text"))
-        return np.concatenate([_cells(hashes, first)[0], _set_ids(hashes, first)])
+        hashes, first, cells, _ = _sets_with_cells(rows)
+        return np.concatenate([cells, _set_ids(hashes, first)])
 
     def use(rows: pa.RecordBatch, counts: np.ndarray, _: int) -> pa.RecordBatch:
-        hashes, first = _shingle_sets(rows.column("text"))
-        cells, holders = _cells(hashes, first)
+        hashes, first, cells, holders = _sets_with_cells(rows)
         # A cell that only copies of the set hold leads nowhere; counts beyond their bound may hide others.
         counts, copies = counts[: len(cells)], counts[len(cells) :]
         shared = (counts > copies[holders // 2]) | (counts == packs.MOST)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm.jaccard_join import _cells, _sets_with_cells, _shingle_sets
 from tallyhouse.llm.quality_rules import EXTRACTORS, FEATURES, QualityModel, _judged
 from tallyhouse.llm.text import find_words, text_bytes, without_words
 
@@ -46,3 +47,13 @@ def test_removing_words(texts):
     flags = iter(gone)
     want = [None if t is None else [w for w in t.split() if not next(flags)] for t in texts.to_pylist()]
     assert [None if t is None else t.split() for t in left[0].to_pylist()] == want
+
+
+def test_cells_of_shingle_sets(texts):
+    rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+    found = []
+    assert peak(lambda: found.extend(_sets_with_cells(rows))) < 10 * texts.nbytes
+    hashes, first = _shingle_sets(texts)
+    cells, holders = _cells(hashes, first)
+    assert np.array_equal(found[0], hashes) and np.array_equal(found[1], first)
+    assert sorted(zip(found[3], found[2], strict=True)) == sorted(zip(holders, cells, strict=True))
